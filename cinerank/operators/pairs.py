@@ -2,11 +2,11 @@
 
 Both are quadratic in their inputs, so they are computed block against block rather
 than row against row. Rows are hashed into blocks; a small table of block pairs is
-exploded with ``sequence`` (no cross join) and equi-joined to both sides, so each
-block is replicated once per partner block. ``cogroup().applyInPandas`` then hands
-each task one block pair, multiplied with NumPy (BLAS), and only rows that pass the
-threshold (or the per-row top-k) leave the task. No pair is ever materialized as a
-Spark row unless it can be in the answer.
+built with ``sequence`` (no cross join) and equi-joined to each side, so a block is
+replicated once per partner block. ``cogroup().applyInPandas`` then hands each task one
+block pair, multiplied with NumPy (BLAS), and only rows that pass the threshold (or the
+per-row top-k) leave the task. No pair becomes a Spark row unless it can be in the
+answer, and no task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -31,41 +31,50 @@ def block_count(df: DataFrame, block_size: int) -> int:
     return max(1, math.ceil(df.count() / block_size))
 
 
-def _blocked(df: DataFrame, key: str, n_blocks: int, name: str) -> DataFrame:
-    return df.withColumn(name, F.pmod(F.xxhash64(F.col(key)), F.lit(n_blocks)).cast("int"))
+def _block_of(col: str, n_blocks: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(n_blocks)).cast("int")
 
 
 def _stack(values) -> np.ndarray:
-    if len(values) == 0:
-        return np.zeros((0, 0))
     return np.vstack([np.asarray(v, dtype=np.float64) for v in values])
 
 
 def unit_vectors(vectors: DataFrame, key: str, vec: str) -> DataFrame:
-    """Vectors scaled to length 1; zero-length and non-finite vectors are dropped."""
-    length = norm(F.col(vec))
-    scaled = vectors.select(F.col(key).alias("_id"), F.col(vec).alias("_v"), length.alias("_len"))
+    """(_id, _v): vectors scaled to length 1; zero-length and non-finite ones are dropped."""
+    length = norm(F.col(vec).cast("array<double>"))
+    scaled = vectors.select(F.col(key).alias("_id"), F.col(vec).cast("array<double>").alias("_v"),
+                            length.alias("_len"))
     kept = scaled.where((F.col("_len") > 0) & ~F.isnan("_len") & (F.col("_len") < float("inf")))
     return kept.select("_id", F.transform("_v", lambda x: x / F.col("_len")).alias("_v"))
 
 
-def _pair_scores(threshold: float):
+def _side(df: DataFrame, grid: DataFrame, block_col: str, prefix: str, n_blocks: int) -> DataFrame:
+    """Rows of ``df`` (_id, _v, ...) tagged with their block and replicated to every
+    block pair of ``grid`` whose ``block_col`` is that block; columns get ``prefix``."""
+    tagged = df.withColumn(block_col, _block_of("_id", n_blocks))
+    joined = tagged.join(grid, block_col, "inner")
+    return joined.select(*[F.col(c).alias(c if c.startswith("_b") else prefix + c) for c in joined.columns])
+
+
+def _pair_kernel(threshold: float):
     cut = threshold - _MARGIN
 
     def kernel(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"a": pd.Series(dtype="int64"), "b": pd.Series(dtype="int64"),
-                              "score": pd.Series(dtype="float64")})
         if left.empty or right.empty:
-            return empty
+            return pd.DataFrame({"a": pd.Series(dtype="int64"), "b": pd.Series(dtype="int64"),
+                                 "score": pd.Series(dtype="float64")})
         same = int(left["_bi"].iloc[0]) == int(left["_bj"].iloc[0])
-        a_ids = left["_id"].to_numpy(np.int64)
-        b_ids = right["_id"].to_numpy(np.int64)
-        sims = _stack(left["_v"]) @ _stack(right["_v"]).T
+        a_ids = left["l_id"].to_numpy(np.int64)
+        b_ids = right["r_id"].to_numpy(np.int64)
+        sims = _stack(left["l_v"]) @ _stack(right["r_v"]).T
+        if same:
+            # Within one block each unordered pair is seen twice: keep both directions
+            # from the full square, minus the diagonal.
+            ia, ib = np.nonzero(sims > cut)
+            keep = a_ids[ia] != b_ids[ib]
+            return pd.DataFrame({"a": a_ids[ia][keep], "b": b_ids[ib][keep], "score": sims[ia, ib][keep]})
         ia, ib = np.nonzero(sims > cut)
         a, b, s = a_ids[ia], b_ids[ib], sims[ia, ib]
-        if same:
-            keep = a != b
-            return pd.DataFrame({"a": a[keep], "b": b[keep], "score": s[keep]})
         return pd.DataFrame({"a": np.concatenate([a, b]), "b": np.concatenate([b, a]),
                              "score": np.concatenate([s, s])})
     return kernel
@@ -81,13 +90,12 @@ def cosine_pairs(vectors: DataFrame, key: str = "mid", vec: str = "features", th
     unit = unit_vectors(vectors, key, vec)
     nb = block_count(unit, block_size)
     spark = vectors.sparkSession
-    block_pairs = spark.range(nb).select(F.col("id").cast("int").alias("_bi"),
-                                         F.explode(F.sequence(F.col("id"), F.lit(nb - 1))).cast("int").alias("_bj"))
-    blocked = _blocked(unit, "_id", nb, "_b")
-    left = blocked.join(block_pairs, blocked["_b"] == block_pairs["_bi"]).drop("_b")
-    right = blocked.join(block_pairs, blocked["_b"] == block_pairs["_bj"]).drop("_b")
+    grid = spark.range(nb).select(F.col("id").cast("int").alias("_bi"),
+                                  F.explode(F.sequence(F.col("id").cast("int"), F.lit(nb - 1))).alias("_bj"))
+    left = _side(unit, grid, "_bi", "l", nb)
+    right = _side(unit, grid, "_bj", "r", nb)
     raw = (left.groupBy("_bi", "_bj").cogroup(right.groupBy("_bi", "_bj"))
-           .applyInPandas(_pair_scores(threshold), "a long, b long, score double"))
+           .applyInPandas(_pair_kernel(threshold), "a long, b long, score double"))
     return (raw.where(F.round("score", SCORE_DECIMALS) > threshold)
             .select(F.col("a").alias(out_key), F.col("b").alias(out_other), "score"))
 
@@ -98,20 +106,20 @@ def _top_kernel(k: int, min_score: float):
     def kernel(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"uid": pd.Series(dtype="int64"), "mid": pd.Series(dtype="int64"),
                               "score": pd.Series(dtype="float64")})
-        users = left[left["_v"].notna()]
+        users = left[left["l_v"].notna()]
         if users.empty or right.empty:
             return empty
-        uids = users["_id"].to_numpy(np.int64)
-        mids = right["_id"].to_numpy(np.int64)
-        scores = _stack(users["_v"]) @ _stack(right["_v"]).T
-        excluded = left[left["_v"].isna()]
+        uids = users["l_id"].to_numpy(np.int64)
+        mids = right["r_id"].to_numpy(np.int64)
+        scores = _stack(users["l_v"]) @ _stack(right["r_v"]).T
+        excluded = left[left["l_v"].isna()]
         if not excluded.empty:
-            u_pos = pd.Index(uids).get_indexer(excluded["_id"].to_numpy(np.int64))
-            m_pos = pd.Index(mids).get_indexer(excluded["_x"].to_numpy(np.int64))
+            u_pos = pd.Index(uids).get_indexer(excluded["l_id"].to_numpy(np.int64))
+            m_pos = pd.Index(mids).get_indexer(excluded["l_x"].to_numpy(np.int64))
             ok = (u_pos >= 0) & (m_pos >= 0)
             scores[u_pos[ok], m_pos[ok]] = -np.inf
         scores[scores <= cut] = -np.inf
-        if scores.shape[1] > k:
+        if k is not None and scores.shape[1] > k:
             kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
             scores[scores < (kth - _MARGIN)[:, None]] = -np.inf
         iu, im = np.nonzero(np.isfinite(scores))
@@ -119,36 +127,30 @@ def _top_kernel(k: int, min_score: float):
     return kernel
 
 
-def top_products(users: DataFrame, items: DataFrame, k: int = 20, min_score: float = 0.6,
+def top_products(users: DataFrame, items: DataFrame, k: int | None = 20, min_score: float = 0.6,
                  exclude: DataFrame | None = None, user_key: str = "uid", item_key: str = "mid",
                  vec: str = "features", user_block: int = 2048, item_block: int = 4096) -> DataFrame:
     """Per user, the k items with the highest dot product whose rounded value exceeds
-    ``min_score``; ranks by rounded score, then item key. ``exclude`` holds (uid, mid)
-    pairs removed before ranking.
+    ``min_score``; ranks by rounded score, then item key. ``exclude`` holds (user, item)
+    pairs removed before ranking; ``k=None`` keeps every passing item.
 
     Each (user block, item block) task keeps at most k candidates per user (plus ties
-    within the rounding margin); the final rank window sees at most k per user per
-    item block.
+    within the rounding margin), so the final rank window sees at most k rows per user
+    per item block. An excluded pair is routed only to the one block pair that holds it.
     """
     spark = users.sparkSession
     u = users.select(F.col(user_key).alias("_id"), F.col(vec).cast("array<double>").alias("_v"))
     i = items.select(F.col(item_key).alias("_id"), F.col(vec).cast("array<double>").alias("_v"))
     nu, ni = block_count(u, user_block), block_count(i, item_block)
-    grid_u = spark.range(nu).select(F.col("id").cast("int").alias("_bu"),
-                                    F.explode(F.sequence(F.lit(0), F.lit(ni - 1))).cast("int").alias("_bi"))
-    grid_i = spark.range(ni).select(F.col("id").cast("int").alias("_bi"),
-                                    F.explode(F.sequence(F.lit(0), F.lit(nu - 1))).cast("int").alias("_bu"))
-    ub = _blocked(u, "_id", nu, "_b")
-    left = (ub.join(grid_u, ub["_b"] == grid_u["_bu"]).drop("_b")
-            .withColumn("_x", F.lit(None).cast("long")))
+    grid = spark.range(nu).select(F.col("id").cast("int").alias("_bu"),
+                                  F.explode(F.sequence(F.lit(0), F.lit(ni - 1))).alias("_bi"))
+    left = _side(u.withColumn("_x", F.lit(None).cast("long")), grid, "_bu", "l", nu)
     if exclude is not None:
-        ex = (exclude.select(F.col(user_key).alias("_id"), F.col(item_key).alias("_x")).distinct()
-              .withColumn("_bu", F.pmod(F.xxhash64("_id"), F.lit(nu)).cast("int"))
-              .withColumn("_bi", F.pmod(F.xxhash64("_x"), F.lit(ni)).cast("int"))
-              .withColumn("_v", F.lit(None).cast("array<double>")))
+        ex = (exclude.select(F.col(user_key).alias("l_id"), F.col(item_key).alias("l_x")).distinct()
+              .select(_block_of("l_id", nu).alias("_bu"), _block_of("l_x", ni).alias("_bi"),
+                      "l_id", F.lit(None).cast("array<double>").alias("l_v"), "l_x"))
         left = left.unionByName(ex)
-    ib = _blocked(i, "_id", ni, "_b")
-    right = ib.join(grid_i, ib["_b"] == grid_i["_bi"]).drop("_b")
+    right = _side(i, grid, "_bi", "r", ni)
     raw = (left.groupBy("_bu", "_bi").cogroup(right.groupBy("_bu", "_bi"))
            .applyInPandas(_top_kernel(k, min_score), "uid long, mid long, score double"))
     passing = raw.where(F.round("score", SCORE_DECIMALS) > min_score)
