@@ -48,4 +48,47 @@ def movie_search_documents(spark: SparkSession, root: str) -> DataFrame:
     return catalog.movies_with_tags(t.movies, t.tags)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F",)]
+
+
+# Reference SQL (DuckDB dialect) of the lookups.
+
+_BY_NAME = "(SELECT username, min(uid) AS uid, arg_min(first, uid) AS first FROM users GROUP BY username)"
+_AVERAGES = "(SELECT mid, avg(score) AS avg FROM ratings GROUP BY mid)"
+
+MOVIE_DETAILS_SQL = f"""
+SELECT m.mid, m.name, m.descri, m.timelong, m.issue, m.shoot, m.language, m.genres, m.actors, m.directors,
+       coalesce(a.avg, 0.0) AS avg_score
+FROM movies m SEMI JOIN rating_requests k ON k.mid = m.mid LEFT JOIN {_AVERAGES} a ON a.mid = m.mid
+"""
+
+RATING_EXISTS_SQL = f"""
+SELECT r.request_id, u.uid, r.mid,
+       EXISTS (SELECT 1 FROM ratings x WHERE x.uid = u.uid AND x.mid = r.mid) AS rated
+FROM rating_requests r LEFT JOIN {_BY_NAME} u ON u.username = r.username
+"""
+
+MOVIE_TAGS_LOOKUP_SQL = "SELECT t.uid, t.mid, t.tag, t.timestamp FROM tags t SEMI JOIN rating_requests k ON k.mid = t.mid"
+
+USER_MOVIE_TAGS_SQL = f"""
+SELECT t.uid, t.mid, t.tag, t.timestamp FROM tags t
+SEMI JOIN (SELECT u.uid, r.mid FROM rating_requests r JOIN {_BY_NAME} u ON u.username = r.username) k
+  ON k.uid = t.uid AND k.mid = t.mid
+"""
+
+FIND_USERS_SQL = f"""
+SELECT k.username, u.uid IS NOT NULL AS found, u.uid, u.first
+FROM (SELECT DISTINCT username FROM rating_requests) k LEFT JOIN {_BY_NAME} u ON u.username = k.username
+"""
+
+USER_RATED_MOVIES_SQL = """
+WITH r AS (SELECT uid, mid, score, CASE WHEN timestamp >= 100000000000 THEN timestamp // 1000 ELSE timestamp END AS t
+           FROM ratings SEMI JOIN movies USING (mid))
+SELECT r.uid, r.mid, m.name, r.score FROM r JOIN movies m USING (mid)
+QUALIFY row_number() OVER (PARTITION BY r.uid, r.mid ORDER BY r.t DESC, r.score DESC) = 1
+"""
+
+MOVIE_SEARCH_DOCUMENTS_SQL = """
+SELECT m.mid, m.name, m.descri, m.timelong, m.issue, m.shoot, m.language, m.genres, m.actors, m.directors, t.tags
+FROM movies m LEFT JOIN (SELECT mid, string_agg(tag, '|' ORDER BY tag) AS tags FROM (SELECT DISTINCT mid, tag FROM tags)
+                         GROUP BY mid) t USING (mid)
+"""

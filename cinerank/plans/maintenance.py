@@ -87,4 +87,3 @@ def ratings_json_exchange(spark: SparkSession, root: str, folder: str | None = N
     return json_exchange.read_json(spark, folder, RATINGS)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F",)]

@@ -94,4 +94,94 @@ def cold_start_recs(spark: SparkSession, root: str) -> DataFrame:
     return genres.cold_start_recs(t.users, genres.genre_top_movies(t.movies, t.ratings), seed=0)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F",)]
+
+
+# Reference SQL (DuckDB dialect) of the statistics queries, over tables registered as
+# views under their names.
+
+GENRE_VALUES = ("(VALUES ('Action'), ('Adventure'), ('Animation'), ('Comedy'), ('Crime'), ('Documentary'), "
+                "('Drama'), ('Family'), ('Fantasy'), ('Foreign'), ('History'), ('Horror'), ('Music'), "
+                "('Mystery'), ('Romance'), ('Science'), ('Tv'), ('Thriller'), ('War'), ('Western')) AS g(genre)")
+
+RATING_COUNTS_SQL = "SELECT mid, count(*) AS count FROM ratings GROUP BY mid"
+
+MONTHLY_RATING_COUNTS_SQL = """
+SELECT CAST(year(t) * 100 + month(t) AS INTEGER) AS yearmonth, mid, count(*) AS count
+FROM (SELECT mid, epoch_ms(CASE WHEN timestamp >= 100000000000 THEN timestamp // 1000 ELSE timestamp END * 1000) AS t
+      FROM ratings)
+GROUP BY ALL
+"""
+
+AVERAGE_SCORES_SQL = "SELECT mid, avg(score) AS avg FROM ratings GROUP BY mid"
+
+TAGS_PER_MOVIE_SQL = """
+SELECT mid, string_agg(tag, '|' ORDER BY tag) AS tags FROM (SELECT DISTINCT mid, tag FROM tags) GROUP BY mid
+"""
+
+DISTINCT_RATERS_SQL = "SELECT DISTINCT uid FROM ratings"
+
+RATING_HISTOGRAM_SQL = """
+SELECT u.uid, CAST(b.bucket AS INTEGER) AS bucket, b.bucket / 2.0 AS score, count(r.uid) AS count
+FROM (SELECT DISTINCT uid FROM users) u
+CROSS JOIN range(1, 11) AS b(bucket)
+LEFT JOIN ratings r ON r.uid = u.uid AND r.score = b.bucket / 2.0
+GROUP BY u.uid, b.bucket
+"""
+
+GENRE_MEMBERSHIP_SQL = f"""
+SELECT g.genre, m.mid FROM movies m JOIN {GENRE_VALUES} ON contains(lower(m.genres), lower(g.genre))
+"""
+
+MOVIES_WITH_AVERAGE_SQL = """
+SELECT m.mid, m.name, m.genres, a.avg
+FROM movies m JOIN (SELECT mid, avg(score) AS avg FROM ratings GROUP BY mid) a USING (mid)
+"""
+
+GENRE_TOP_MOVIES_SQL = f"""
+WITH a AS (SELECT mid, avg(score) AS s FROM ratings GROUP BY mid),
+mem AS (SELECT g.genre, m.mid, a.s FROM movies m JOIN a USING (mid)
+        JOIN {GENRE_VALUES} ON contains(lower(m.genres), lower(g.genre))),
+ranked AS (SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY round(s, 6) DESC, mid) AS INTEGER) AS rank,
+                  mid, s AS score FROM mem)
+SELECT genre, rank, mid, score FROM ranked WHERE rank <= 10
+"""
+
+STATISTICS_REFRESH_SQL = f"""
+SELECT genre AS genres, list({{'mid': mid, 'score': score}} ORDER BY rank) AS recs
+FROM ({GENRE_TOP_MOVIES_SQL}) GROUP BY genre
+"""
+
+MOST_RATED_MOVIES_SQL = """
+WITH c AS (SELECT mid, count(*) AS count FROM ratings GROUP BY mid),
+r AS (SELECT CAST(row_number() OVER (ORDER BY count DESC, mid) AS INTEGER) AS rank, mid, count FROM c),
+a AS (SELECT mid, avg(score) AS avg FROM ratings GROUP BY mid)
+SELECT r.rank, r.mid, r.count, m.name, m.genres, a.avg AS avg_score
+FROM r JOIN movies m USING (mid) JOIN a USING (mid) WHERE r.rank <= 6
+"""
+
+HOT_MOVIES_SQL = f"""
+WITH mc AS ({MONTHLY_RATING_COUNTS_SQL}),
+head AS (SELECT row_number() OVER (ORDER BY yearmonth DESC, count DESC, mid) AS rank, yearmonth, mid, count FROM mc),
+firsts AS (SELECT * FROM head WHERE rank <= 6 QUALIFY row_number() OVER (PARTITION BY mid ORDER BY rank) = 1),
+a AS (SELECT mid, avg(score) AS avg FROM ratings GROUP BY mid)
+SELECT CAST(f.rank AS INTEGER) AS rank, f.yearmonth, f.mid, f.count, m.name, coalesce(a.avg, 0.0) AS avg_score
+FROM firsts f JOIN movies m USING (mid) LEFT JOIN a USING (mid)
+"""
+
+NEWEST_MOVIES_SQL = """
+WITH d AS (SELECT mid, name, issue,
+                  CASE WHEN regexp_full_match(issue, '(January|February|March|April|May|June|July|August|September|October|November|December) [0-9]{1,2}, [0-9]{4}')
+                       THEN try_strptime(issue, '%B %d, %Y') END AS day
+           FROM movies),
+r AS (SELECT CAST(row_number() OVER (ORDER BY day DESC NULLS LAST, mid) AS INTEGER) AS rank, mid, name, issue FROM d),
+a AS (SELECT mid, avg(score) AS avg FROM ratings GROUP BY mid)
+SELECT r.rank, r.mid, r.name, r.issue, coalesce(a.avg, 0.0) AS avg_score
+FROM r LEFT JOIN a USING (mid) WHERE r.rank <= 6
+"""
+
+COLD_START_RECS_SQL = f"""
+WITH top AS ({GENRE_TOP_MOVIES_SQL}),
+picked AS (SELECT uid, split_part(prefgenres[((uid % len(prefgenres)) + len(prefgenres)) % len(prefgenres) + 1], ' ', 1) AS genre
+           FROM users WHERE prefgenres IS NOT NULL AND len(prefgenres) > 0)
+SELECT p.uid, t.rank, t.mid, t.score, t.genre FROM picked p JOIN top t ON t.genre = p.genre
+"""

@@ -47,3 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/cinerank/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Writes ``df`` below the shared work folder and returns the re-read table.
+
+    Used for a result that several later steps read (a similarity table), so that its
+    lineage is cut on shared storage rather than recomputed or kept on one machine.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,0 +1,43 @@
+"""A keyed table kept as one Parquet folder per committed micro-batch.
+
+Version ``v`` holds the full new rows of every key touched by batch ``v``; the current
+table is, per key, the rows of its highest version. A batch reads only versions below
+its own, so a replayed batch computes the same rows and overwrites its own folder with
+them: the table never changes on replay and no job overwrites a path it is reading.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+VERSION = "version"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType):
+        self.spark, self.root, self.keys, self.schema = spark, root.rstrip("/"), keys, schema
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/{VERSION}={version}"
+
+    def create(self) -> None:
+        """Writes the empty version 0, so that the folder can always be read."""
+        self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self.path(0))
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))
+
+    def all_versions(self) -> DataFrame:
+        full = T.StructType(self.schema.fields + [T.StructField(VERSION, T.LongType())])
+        return self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """Rows of each key's highest version (below ``before`` when given)."""
+        rows = self.all_versions()
+        if before is not None:
+            rows = rows.where(F.col(VERSION) < before)
+        last = rows.groupBy(*self.keys).agg(F.max(VERSION).alias("_last"))
+        return (rows.join(last, self.keys, "inner").where(F.col(VERSION) == F.col("_last"))
+                .select(*self.schema.fieldNames()))

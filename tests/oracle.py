@@ -6,53 +6,46 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ["movies", "ratings", "tags", "users", "file_lines", "app_log", "rating_requests",
           "account_changes", "search_requests"]
 
 
-def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
+def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows (plain Python values) of ``sql`` over the folder's tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _normal(value):
+    if value is None:
+        return None
     if isinstance(value, float):
-        return round(value, 6) if not math.isnan(value) else "nan"
+        return None if math.isnan(value) else round(value, 6)
     if isinstance(value, dict):
         return tuple((k, _normal(v)) for k, v in value.items())
     if hasattr(value, "asDict"):
         return tuple((k, _normal(v)) for k, v in value.asDict().items())
-    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and not isinstance(value, str)):
-        items = value.tolist() if hasattr(value, "tolist") else value
-        return tuple(_normal(v) for v in items)
-    if value is None or (isinstance(value, float) and math.isnan(value)):
-        return None
-    if hasattr(value, "item"):
-        return _normal(value.item())
+    if isinstance(value, (list, tuple)):
+        return tuple(_normal(v) for v in value)
     return value
 
 
-def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in frame[columns].itertuples(index=False, name=None):
-        out.append(tuple(None if (isinstance(v, float) and math.isnan(v)) else _normal(v) for v in rec))
-    return sorted(out, key=repr)
-
-
 def assert_same_rows(spark_df, sql: str, folder: str, tolerance: float = 1e-6) -> int:
     """The Spark result equals the SQL result as a multiset of rows (floats within
     ``tolerance``); returns the row count."""
     columns = spark_df.columns
-    got = [tuple(_normal(v) for v in row) for row in spark_df.collect()]
-    got = sorted(got, key=repr)
-    want = rows_of(duckdb_frame(sql, folder), columns)
+    got = sorted((tuple(_normal(v) for v in row) for row in spark_df.collect()), key=repr)
+    names, raw = duckdb_rows(sql, folder)
+    order = [names.index(c) for c in columns]
+    want = sorted((tuple(_normal(r[i]) for i in order) for r in raw), key=repr)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         if g != w:
