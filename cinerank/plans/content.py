@@ -45,3 +45,24 @@ def run_content(spark: SparkSession, root: str, out: Store | str) -> str:
                                 tie="_other")
     packed = ranking.pack_recs(ranked, "mid", mid="_other")
     return write_table(packed, out, "content_movie_recs")
+
+
+# Reference SQL (DuckDB dialect). The hashed variants need Spark's Murmur3 and have none.
+
+_WORDS = r"list_filter(regexp_split_to_array(lower(replace(coalesce(genres, ''), '|', ' ')), '[ \t\n\x0B\f\r]+'), lambda w: w <> '')"
+
+GENRE_TOKENS_SQL = f"SELECT mid, {_WORDS} AS words FROM movies"
+
+CONTENT_SIMILARITY_EXACT_SQL = f"""
+WITH tok AS (SELECT mid, unnest({_WORDS}) AS term FROM movies),
+tf AS (SELECT mid, term, count(*) AS tf FROM tok GROUP BY ALL),
+n AS (SELECT count(*) AS n FROM movies),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+w AS (SELECT tf.mid, tf.term, tf.tf * ln((n.n + 1) / (df.df + 1)) AS w FROM tf JOIN df USING (term) CROSS JOIN n),
+nrm AS (SELECT mid, sqrt(sum(w * w)) AS len FROM w GROUP BY mid HAVING sum(w * w) > 0),
+dots AS (SELECT a.mid, b.mid AS sim_mid, sum(a.w * b.w) AS dot FROM w a JOIN w b ON a.term = b.term AND a.mid <> b.mid
+         GROUP BY ALL)
+SELECT d.mid, d.sim_mid, d.dot / (na.len * nb.len) AS score
+FROM dots d JOIN nrm na ON na.mid = d.mid JOIN nrm nb ON nb.mid = d.sim_mid
+WHERE round(d.dot / (na.len * nb.len), 6) > 0.6
+"""

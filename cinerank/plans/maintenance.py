@@ -87,3 +87,128 @@ def ratings_json_exchange(spark: SparkSession, root: str, folder: str | None = N
     return json_exchange.read_json(spark, folder, RATINGS)
 
 
+
+
+# Reference SQL (DuckDB dialect) of the loaders and table updates.
+
+_TRIM = r"lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+_WHOLE = r"'[+-]?[0-9]+'"
+_DECIMAL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _whole(f: str) -> str:
+    return f"(CASE WHEN regexp_full_match({f}, {_WHOLE}) THEN try_cast({f} AS BIGINT) END)"
+
+
+def _decimal(f: str) -> str:
+    value = f"(CASE WHEN regexp_full_match({f}, {_DECIMAL}) THEN try_cast({f} AS DOUBLE) END)"
+    return f"(CASE WHEN isfinite({value}) THEN {value} END)"
+
+
+def _split(file: str, delimiter: str) -> str:
+    return (f"SELECT line_id, file, line, list_transform(string_split(line, '{delimiter}'), {_TRIM}) AS f "
+            f"FROM file_lines WHERE file = '{file}'")
+
+
+_MOVIE_FIELDS = ", ".join(f"f[{i + 2}] AS {c}" for i, c in enumerate(
+    ["name", "descri", "timelong", "issue", "shoot", "language", "genres", "actors", "directors"]))
+
+_MOVIES_JUDGED = f"""
+SELECT line_id, file, line, {_whole('f[1]')} AS mid, {_MOVIE_FIELDS},
+       CASE WHEN len(f) < 10 THEN 'fewer than 10 fields'
+            WHEN {_whole('f[1]')} IS NULL THEN 'movie id is not a whole number' END AS reason
+FROM ({_split('movies.csv', '^')})
+"""
+
+_RATINGS_JUDGED = f"""
+SELECT line_id, file, line, {_whole('f[1]')} AS uid, {_whole('f[2]')} AS mid, {_decimal('f[3]')} AS score,
+       {_whole('f[4]')} AS timestamp,
+       CASE WHEN len(f) < 4 THEN 'fewer than 4 fields'
+            WHEN {_whole('f[1]')} IS NULL THEN 'user id is not a whole number'
+            WHEN {_whole('f[2]')} IS NULL THEN 'movie id is not a whole number'
+            WHEN {_decimal('f[3]')} IS NULL THEN 'score is not a finite number'
+            WHEN {_whole('f[4]')} IS NULL THEN 'timestamp is not a whole number' END AS reason
+FROM ({_split('ratings.csv', ',')})
+"""
+
+_TAGS_JUDGED = f"""
+SELECT line_id, file, line, {_whole('f[1]')} AS uid, {_whole('f[2]')} AS mid, f[3] AS tag, {_whole('f[4]')} AS timestamp,
+       CASE WHEN len(f) < 4 THEN 'fewer than 4 fields'
+            WHEN {_whole('f[1]')} IS NULL THEN 'user id is not a whole number'
+            WHEN {_whole('f[2]')} IS NULL THEN 'movie id is not a whole number'
+            WHEN {_whole('f[4]')} IS NULL THEN 'timestamp is not a whole number' END AS reason
+FROM ({_split('tags.csv', ',')})
+"""
+
+LOAD_MOVIE_FILE_SQL = f"""
+SELECT line_id, mid, name, descri, timelong, issue, shoot, language, genres, actors, directors
+FROM ({_MOVIES_JUDGED}) WHERE reason IS NULL
+"""
+
+LOAD_RATING_FILE_SQL = f"SELECT line_id, uid, mid, score, timestamp FROM ({_RATINGS_JUDGED}) WHERE reason IS NULL"
+
+LOAD_TAG_FILE_SQL = f"SELECT line_id, uid, mid, tag, timestamp FROM ({_TAGS_JUDGED}) WHERE reason IS NULL"
+
+FILE_LINE_REJECTS_SQL = f"""
+SELECT line_id, file, line, reason FROM ({_MOVIES_JUDGED}) WHERE reason IS NOT NULL
+UNION ALL SELECT line_id, file, line, reason FROM ({_RATINGS_JUDGED}) WHERE reason IS NOT NULL
+UNION ALL SELECT line_id, file, line, reason FROM ({_TAGS_JUDGED}) WHERE reason IS NOT NULL
+UNION ALL SELECT line_id, file, line, 'unknown file' FROM file_lines
+          WHERE file IS NULL OR file NOT IN ('movies.csv', 'ratings.csv', 'tags.csv')
+"""
+
+CATALOG_LOAD_AND_INDEX_SQL = f"""
+WITH m AS ({LOAD_MOVIE_FILE_SQL}),
+t AS (SELECT mid, string_agg(tag, '|' ORDER BY tag) AS tags
+      FROM (SELECT DISTINCT mid, tag FROM ({LOAD_TAG_FILE_SQL})) GROUP BY mid)
+SELECT m.*, t.tags FROM m LEFT JOIN t USING (mid)
+"""
+
+_BY_NAME = "(SELECT username, min(uid) AS uid FROM users GROUP BY username)"
+
+RATING_UPSERT_SQL = f"""
+WITH c AS (SELECT u.uid, r.mid, CAST(r.ui_score AS DOUBLE) / 2 AS score,
+                  CAST(floor(epoch(r.requested_at)) AS BIGINT) AS ts, r.request_id AS seq
+           FROM rating_requests r JOIN {_BY_NAME} u USING (username) WHERE r.ui_score BETWEEN 1 AND 10),
+t AS (SELECT uid, mid, arg_max(score, seq) AS score, arg_min(ts, seq) AS first_ts FROM c GROUP BY uid, mid),
+s AS (SELECT uid, mid, min(timestamp) AS st FROM ratings GROUP BY uid, mid)
+SELECT r.uid, r.mid, r.score, r.timestamp FROM ratings r ANTI JOIN t USING (uid, mid)
+UNION ALL
+SELECT t.uid, t.mid, t.score, coalesce(s.st, t.first_ts) AS timestamp FROM t LEFT JOIN s USING (uid, mid)
+"""
+
+RATING_REQUESTS_TO_LOG_SQL = f"""
+WITH e AS (SELECT r.request_id AS seq, u.uid, r.mid, round(CAST(r.ui_score AS DOUBLE) / 2, 2) AS score,
+                  CAST(floor(epoch(r.requested_at)) AS BIGINT) AS timestamp
+           FROM rating_requests r JOIN {_BY_NAME} u USING (username) WHERE r.ui_score IS NOT NULL)
+SELECT seq, uid, mid, score, timestamp,
+       'MOVIE_RATING_PREFIX:' || CAST(uid AS VARCHAR) || '|' || CAST(mid AS VARCHAR) || '|' || CAST(score AS VARCHAR)
+       || '|' || CAST(timestamp AS VARCHAR) AS line
+FROM e
+"""
+
+PREFERENCE_UPDATE_SQL = f"""
+WITH e AS (SELECT u.uid, c.change_id,
+                  CASE WHEN c.genres IS NULL OR regexp_full_match(c.genres, ',+') THEN []::VARCHAR[]
+                       ELSE string_split(regexp_replace(c.genres, ',+$', ''), ',') END AS items
+           FROM account_changes c JOIN {_BY_NAME} u USING (username) WHERE c.kind = 'pref'),
+a AS (SELECT uid, flatten(list(items ORDER BY change_id)) AS added FROM e GROUP BY uid)
+SELECT x.uid, x.username, false AS first, list_concat(coalesce(x.prefgenres, []::VARCHAR[]), a.added) AS prefgenres
+FROM users x JOIN a USING (uid)
+"""
+
+_JAVA_HASH = """(SELECT CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END FROM (SELECT
+  list_reduce(list_prepend(0::BIGINT, flatten(list_transform(string_split(NAME, ''), lambda c:
+      CASE WHEN unicode(c) > 65535 THEN [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)]
+           ELSE [unicode(c)] END))), lambda h, u: (h * 31 + u) % 4294967296) AS h))"""
+
+USER_REGISTRATION_SQL = f"""
+WITH s AS (SELECT * FROM account_changes WHERE kind = 'register' AND username NOT IN (SELECT username FROM users)
+           QUALIFY row_number() OVER (PARTITION BY username ORDER BY change_id) = 1),
+h AS (SELECT change_id, username, changed_at, {_JAVA_HASH.replace('NAME', 'username')} AS uid FROM s)
+SELECT change_id, uid, username, true AS first, epoch_ms(changed_at) AS timestamp, []::VARCHAR[] AS prefgenres,
+       (count(*) OVER (PARTITION BY uid) > 1 OR uid IN (SELECT uid FROM users)) AS collides
+FROM h
+"""
+
+RATINGS_JSON_EXCHANGE_SQL = "SELECT uid, mid, score, timestamp FROM ratings"
