@@ -2,8 +2,9 @@
 top lists and item similarity over factor tables.
 
 Factor tables are ``(id, features array<double>)``. Exhaustive scoring and all-pairs
-similarity go through the blocked products of ``pairs``; the approximate variants use
-random-projection LSH from ``pyspark.ml`` and re-score every candidate exactly.
+similarity go through the blocked products of ``pairs``. The approximate item similarity
+multiplies only vectors that share a random-hyperplane band key; the approximate user
+lists use random-projection LSH from ``pyspark.ml``. Both score every pair exactly.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions import cosine, dot
-from cinerank.operators.pairs import cosine_pairs, top_products, unit_vectors
+from cinerank.operators.pairs import (bands_for_recall, cosine_pairs, grouped_cosine_pairs,
+                                      hyperplane_bands, top_products, unit_vectors)
 from cinerank.operators.ranking import SCORE_DECIMALS, top_scored
 
 # Offline training settings of the recommender: rank, alternating iterations, regularization.
@@ -71,31 +73,32 @@ def item_similarity(item_factors: DataFrame, threshold: float = MIN_SCORE) -> Da
     return cosine_pairs(item_factors, key="mid", vec="features", threshold=threshold)
 
 
-def approx_item_similarity(item_factors: DataFrame, threshold: float = MIN_SCORE,
-                           bucket_length: float = 2.0, num_tables: int = 8, seed: int = 7) -> DataFrame:
+def approx_item_similarity(item_factors: DataFrame, threshold: float = MIN_SCORE, bits: int | None = None,
+                           recall: float = 0.97, seed: int = 7, block_size: int = 2048) -> DataFrame:
     """Approximate ``item_similarity`` for large catalogues.
 
-    Unit vectors are hashed by random projections (``BucketedRandomProjectionLSH``);
-    ``approxSimilarityJoin`` pairs vectors that share a bucket in some table and whose
-    Euclidean distance is within ``sqrt(2 - 2 * threshold)``, which on unit vectors is
-    the cosine cut-off. Each candidate is then re-scored with the exact cosine of the
-    original factors, so a returned pair is never false; some true pairs may be missed.
+    Unit vectors are banded by random-hyperplane signatures (``hyperplane_bands``); only
+    vectors sharing a band key are multiplied, in the same blocked NumPy product as the
+    exact join, so a pair is scored by the exact cosine and a returned pair is never
+    false. With ``bits`` hyperplanes per band there are 2 ** bits keys per band, and the
+    number of bands is chosen so that a pair at the threshold is found with probability
+    ``recall``. A pair found in several bands is kept once.
+
+    By default ``bits`` grows with the catalogue so that a band key holds about one
+    block (``log2(n / block_size)``, kept within 4..12): more bits mean fewer products
+    per band but more bands, each a full copy of the vectors in the shuffle.
     """
-    unit = unit_vectors(item_factors, "mid", "features").select(
-        F.col("_id").alias("mid"), array_to_vector("_v").alias("vec"))
-    lsh = BucketedRandomProjectionLSH(inputCol="vec", outputCol="hashes", bucketLength=bucket_length,
-                                      numHashTables=num_tables, seed=seed)
-    model = lsh.fit(unit)
-    radius = math.sqrt(max(0.0, 2.0 - 2.0 * threshold)) + 1e-9
-    joined = model.approxSimilarityJoin(unit, unit, radius, distCol="_dist")
-    found = joined.select(F.col("datasetA.mid").alias("a"), F.col("datasetB.mid").alias("b")).where(
-        F.col("a") != F.col("b"))
-    both = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    fa = item_factors.select(F.col("mid").alias("a"), F.col("features").alias("_fa"))
-    fb = item_factors.select(F.col("mid").alias("b"), F.col("features").alias("_fb"))
-    scored = both.join(fa, "a", "inner").join(fb, "b", "inner").select(
-        F.col("a").alias("mid"), F.col("b").alias("sim_mid"), cosine(F.col("_fa"), F.col("_fb")).alias("score"))
-    return scored.where(F.round("score", SCORE_DECIMALS) > threshold)
+    unit = unit_vectors(item_factors, "mid", "features")
+    stats = unit.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_v")).alias("d")).first()
+    if not stats["n"]:
+        return item_factors.sparkSession.createDataFrame([], "mid long, sim_mid long, score double")
+    if bits is None:
+        bits = min(12, max(4, round(math.log2(max(1.0, stats["n"] / block_size)))))
+    bands = bands_for_recall(threshold, bits, recall)
+    banded = hyperplane_bands(unit, int(stats["d"]), bands, bits, seed)
+    pairs = grouped_cosine_pairs(banded, ["_band", "_key"], threshold, block_size)
+    found = pairs.groupBy("a", "b").agg(F.max("score").alias("score"))
+    return found.select(F.col("a").alias("mid"), F.col("b").alias("sim_mid"), "score")
 
 
 def approx_user_recs(user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_K,

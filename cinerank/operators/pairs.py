@@ -80,6 +80,37 @@ def _pair_kernel(threshold: float):
     return kernel
 
 
+def grouped_cosine_pairs(unit: DataFrame, groups: list[str], threshold: float = 0.6,
+                         block_size: int = 2048) -> DataFrame:
+    """(a, b, score): ordered pairs of different rows of the same group whose cosine,
+    rounded, exceeds ``threshold``. ``unit`` holds ``groups``, ``_id`` and unit ``_v``.
+
+    Each group is cut into hash blocks of about ``block_size`` rows, so a group holding a
+    large share of the rows becomes many block pairs (i <= j) rather than one task. The
+    per-group block counts are one row per group; the block-pair grid is built from them
+    with ``sequence``, never by a cross join.
+    """
+    # Re-aliasing gives the per-group side its own column ids, so that joining it back
+    # to the rows it was counted from is not an ambiguous self-join.
+    sizes = unit.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).select(
+        *[F.col(g).alias(g) for g in groups],
+        F.ceil(F.col("_n") / F.lit(block_size)).cast("int").alias("_nb"))
+    firsts = sizes.select(*groups, "_nb", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_bi"))
+    grid = firsts.select(*groups, "_bi", F.explode(F.sequence(F.col("_bi"), F.col("_nb") - 1)).alias("_bj"))
+    tagged = unit.join(sizes, groups, "inner").select(
+        *groups, "_id", "_v", F.pmod(F.xxhash64("_id"), F.col("_nb")).cast("int").alias("_blk"))
+    keys = [*groups, "_bi", "_bj"]
+    # Each side re-aliases every column, so the two sides of the cogroup do not share
+    # column ids although they come from the same rows.
+    left = tagged.withColumnRenamed("_blk", "_bi").join(grid, [*groups, "_bi"], "inner").select(
+        *[F.col(k).alias(k) for k in keys], F.col("_id").alias("l_id"), F.col("_v").alias("l_v"))
+    right = tagged.withColumnRenamed("_blk", "_bj").join(grid, [*groups, "_bj"], "inner").select(
+        *[F.col(k).alias(k) for k in keys], F.col("_id").alias("r_id"), F.col("_v").alias("r_v"))
+    raw = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
+           .applyInPandas(_pair_kernel(threshold), "a long, b long, score double"))
+    return raw.where(F.round("score", SCORE_DECIMALS) > threshold)
+
+
 def cosine_pairs(vectors: DataFrame, key: str = "mid", vec: str = "features", threshold: float = 0.6,
                  block_size: int = 2048, out_key: str = "mid", out_other: str = "sim_mid") -> DataFrame:
     """Every ordered pair of different rows whose cosine, rounded, exceeds ``threshold``.
@@ -87,17 +118,44 @@ def cosine_pairs(vectors: DataFrame, key: str = "mid", vec: str = "features", th
     Both directions are returned and there is no cap per row. Zero vectors take no
     part. Blocks i <= j are paired, so each unordered block pair is computed once.
     """
-    unit = unit_vectors(vectors, key, vec)
-    nb = block_count(unit, block_size)
-    spark = vectors.sparkSession
-    grid = spark.range(nb).select(F.col("id").cast("int").alias("_bi"),
-                                  F.explode(F.sequence(F.col("id").cast("int"), F.lit(nb - 1))).alias("_bj"))
-    left = _side(unit, grid, "_bi", "l", nb)
-    right = _side(unit, grid, "_bj", "r", nb)
-    raw = (left.groupBy("_bi", "_bj").cogroup(right.groupBy("_bi", "_bj"))
-           .applyInPandas(_pair_kernel(threshold), "a long, b long, score double"))
-    return (raw.where(F.round("score", SCORE_DECIMALS) > threshold)
-            .select(F.col("a").alias(out_key), F.col("b").alias(out_other), "score"))
+    unit = unit_vectors(vectors, key, vec).withColumn("_g", F.lit(0))
+    pairs = grouped_cosine_pairs(unit, ["_g"], threshold, block_size)
+    return pairs.select(F.col("a").alias(out_key), F.col("b").alias(out_other), "score")
+
+
+def hyperplane_bands(unit: DataFrame, dim: int, bands: int, bits: int, seed: int) -> DataFrame:
+    """(_band, _key, _id, _v): each unit vector once per band, keyed by the signs of its
+    projections on that band's ``bits`` random hyperplanes (Charikar's SimHash).
+
+    Two vectors at angle t share a band key with probability (1 - t / pi) ** bits. The
+    hyperplanes come from ``seed`` alone: their number is fixed by the parameters, not
+    by the data, and each task builds them itself.
+    """
+    weights = (1 << np.arange(bits)).astype(np.int64)
+
+    def sign_keys(batches):
+        planes = np.random.default_rng(seed).standard_normal((bands * bits, dim))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            signs = (_stack(pdf["_v"]) @ planes.T > 0).reshape(len(pdf), bands, bits)
+            keys = signs.astype(np.int64) @ weights
+            yield pd.DataFrame({
+                "_band": np.tile(np.arange(bands, dtype=np.int32), len(pdf)),
+                "_key": keys.reshape(-1).astype(np.int32),
+                "_id": np.repeat(pdf["_id"].to_numpy(np.int64), bands),
+                "_v": np.repeat(pdf["_v"].to_numpy(object), bands),
+            })
+
+    return unit.mapInPandas(sign_keys, "_band int, _key int, _id long, _v array<double>")
+
+
+def bands_for_recall(threshold: float, bits: int, recall: float) -> int:
+    """Bands of ``bits`` hyperplanes each so that a pair exactly at cosine ``threshold``
+    shares at least one band key with probability ``recall``; pairs above it do more."""
+    agree = 1.0 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi
+    hit = agree ** bits
+    return max(1, math.ceil(math.log(1.0 - recall) / math.log(1.0 - hit)))
 
 
 def _top_kernel(k: int, min_score: float):

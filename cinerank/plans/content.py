@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators import content, ranking
 from cinerank.plans.inputs import Tables
+from cinerank.session import materialize, work_folder
 from cinerank.sources.tables import Store, write_table
 
 
@@ -24,11 +25,18 @@ def genre_tfidf(spark: SparkSession, root: str) -> DataFrame:
     return content.tfidf(tf, movies.count())
 
 
-def content_similarity_hashed(spark: SparkSession, root: str) -> DataFrame:
-    """Movie pairs whose 20-bucket hashed TF-IDF genre vectors have cosine above 0.6."""
+def content_similarity_hashed(spark: SparkSession, root: str, out: Store | str | None = None) -> DataFrame:
+    """Movie pairs whose 20-bucket hashed TF-IDF genre vectors have cosine above 0.6.
+
+    The pairs are computed once and stored; the per-movie similarity lists are written
+    from the stored pairs below ``out`` (or a fresh work folder), and the stored pairs
+    are returned.
+    """
     movies = Tables(spark, root).movies
     tf = content.term_frequencies(content.genre_tokens(movies))
-    return content.hashed_similarity(tf, movies.count())
+    pairs = materialize(content.hashed_similarity(tf, movies.count()), "content_pairs")
+    write_lists(pairs, out if out is not None else work_folder(spark, "content"))
+    return pairs
 
 
 def content_similarity_exact(spark: SparkSession, root: str) -> DataFrame:
@@ -38,15 +46,21 @@ def content_similarity_exact(spark: SparkSession, root: str) -> DataFrame:
     return content.exact_similarity(tf, movies.count())
 
 
-def run_content(spark: SparkSession, root: str, out: Store | str) -> str:
-    """The content job: per-movie similarity lists, best first, replacing the table."""
-    pairs = content_similarity_hashed(spark, root)
+def write_lists(pairs: DataFrame, out: Store | str) -> str:
+    """Per-movie similarity lists, best first, no cap, replacing the stored table."""
     ranked = ranking.top_scored(pairs.withColumnRenamed("sim_mid", "_other"), ["mid"], None,
                                 tie="_other")
     packed = ranking.pack_recs(ranked, "mid", mid="_other")
     return write_table(packed, out, "content_movie_recs")
 
 
+def run_content(spark: SparkSession, root: str, out: Store | str) -> str:
+    """The content job: per-movie similarity lists, best first, replacing the table."""
+    movies = Tables(spark, root).movies
+    tf = content.term_frequencies(content.genre_tokens(movies))
+    return write_lists(content.hashed_similarity(tf, movies.count()), out)
+
+
 # Reference SQL (DuckDB dialect). The hashed variants need Spark's Murmur3 and have none.
 
 _WORDS = r"list_filter(regexp_split_to_array(lower(replace(coalesce(genres, ''), '|', ' ')), '[ \t\n\x0B\f\r]+'), lambda w: w <> '')"
