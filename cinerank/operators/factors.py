@@ -17,7 +17,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.functions import cosine, dot
+from cinerank.functions import dot
 from cinerank.operators.pairs import (bands_for_recall, cosine_pairs, grouped_cosine_pairs,
                                       hyperplane_bands, top_products, unit_vectors)
 from cinerank.operators.ranking import SCORE_DECIMALS, top_scored
