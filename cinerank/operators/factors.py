@@ -49,6 +49,36 @@ def rmse(actual: DataFrame, predicted: DataFrame) -> DataFrame:
                       F.count(F.lit(1)).alias("n"))
 
 
+def ranking_quality(recs: DataFrame, held_out: DataFrame, k: int = TOP_K) -> DataFrame:
+    """(uid, n_recs, n_relevant, hits, precision, recall): each held-out user's list
+    judged against the movies that user rated in the held-out part.
+
+    ``recs`` is a long-form list (uid, rank, mid), cut to rank <= k here; ``held_out``
+    holds (uid, mid) rows, repeats counted once. ``precision = hits / k`` and
+    ``recall = hits / n_relevant``; a user without a list scores 0 on both. Hits and
+    sizes are join and count aggregates, so no user's items are gathered into one row.
+    """
+    relevant = held_out.select("uid", "mid").distinct()
+    head = recs.where(F.col("rank") <= k).select("uid", "mid")
+    n_relevant = relevant.groupBy("uid").agg(F.count(F.lit(1)).alias("n_relevant"))
+    n_recs = head.groupBy("uid").agg(F.count(F.lit(1)).alias("n_recs"))
+    hits = head.join(relevant, ["uid", "mid"], "inner").groupBy("uid").agg(F.count(F.lit(1)).alias("hits"))
+    per_user = (n_relevant.join(n_recs, "uid", "left").join(hits, "uid", "left")
+                .select("uid", F.coalesce("n_recs", F.lit(0)).alias("n_recs"), "n_relevant",
+                        F.coalesce("hits", F.lit(0)).alias("hits")))
+    return per_user.select("uid", "n_recs", "n_relevant", "hits",
+                           (F.col("hits") / F.lit(k)).alias("precision"),
+                           (F.col("hits") / F.col("n_relevant")).alias("recall"))
+
+
+def quality_summary(per_user: DataFrame, k: int = TOP_K) -> DataFrame:
+    """One row (k, users, hits, precision_at_k, recall_at_k): the user means of
+    ``ranking_quality``; no users gives NULL means."""
+    return per_user.agg(F.lit(k).alias("k"), F.count(F.lit(1)).alias("users"),
+                        F.coalesce(F.sum("hits"), F.lit(0)).alias("hits"),
+                        F.avg("precision").alias("precision_at_k"), F.avg("recall").alias("recall_at_k"))
+
+
 def split_ratings(ratings: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
     """Every rating row with ``part`` 'train' or 'test'.
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cinerank.operators import factors
 from cinerank.plans import offline
 
 
@@ -117,3 +118,54 @@ def test_tuning_grid(spark, sf0001):
     scored = (test.join(train.select("uid").distinct(), "uid", "left_semi")
               .join(train.select("mid").distinct(), "mid", "left_semi").count())
     assert grid["n_test"].iloc[0] == scored
+
+
+def test_ranking_quality_matches_brute_force(spark):
+    # Small lists and held-out rows built for the test, with odd cases: a user without
+    # a list, a repeated held-out row, a list entry beyond k, a list user with nothing
+    # held out, and a user whose list hits nothing.
+    k = 3
+    recs = [(1, 1, 10), (1, 2, 11), (1, 3, 12), (1, 4, 13),
+            (2, 1, 20), (2, 2, 21),
+            (4, 1, 40),
+            (5, 1, 50), (5, 2, 51)]
+    held = [(1, 10), (1, 13), (1, 14), (1, 14),
+            (2, 21),
+            (3, 30), (3, 31),
+            (5, 59)]
+    got = factors.ranking_quality(spark.createDataFrame(recs, "uid long, rank int, mid long"),
+                                  spark.createDataFrame(held, "uid long, mid long"), k).toPandas()
+    expected = {}
+    for uid in {u for u, _ in held}:
+        relevant = {m for u, m in held if u == uid}
+        head = [m for u, r, m in recs if u == uid and r <= k]
+        hits = sum(m in relevant for m in head)
+        expected[uid] = (len(head), len(relevant), hits, hits / k, hits / len(relevant))
+    assert set(got["uid"]) == set(expected)
+    for row in got.itertuples():
+        n_recs, n_rel, hits, precision, recall = expected[row.uid]
+        assert (row.n_recs, row.n_relevant, row.hits) == (n_recs, n_rel, hits)
+        assert math.isclose(row.precision, precision) and math.isclose(row.recall, recall)
+    summary = factors.quality_summary(
+        factors.ranking_quality(spark.createDataFrame(recs, "uid long, rank int, mid long"),
+                                spark.createDataFrame(held, "uid long, mid long"), k), k).first()
+    assert summary["users"] == len(expected) and summary["k"] == k
+    assert summary["hits"] == sum(v[2] for v in expected.values())
+    assert math.isclose(summary["precision_at_k"], np.mean([v[3] for v in expected.values()]))
+    assert math.isclose(summary["recall_at_k"], np.mean([v[4] for v in expected.values()]))
+
+
+def test_als_ranking_quality_laws(spark, sf0001):
+    rows = offline.als_ranking_quality(spark, sf0001).collect()
+    assert len(rows) == 1
+    row = rows[0]
+    assert row["k"] == 20
+    split = offline.holdout_split(spark, sf0001)
+    train_users = split.where("part = 'train'").select("uid").distinct()
+    movies = spark.read.parquet(os.path.join(sf0001, "movies.parquet")).select("mid")
+    judged = (split.where("part = 'test'").join(train_users, "uid", "left_semi")
+              .join(movies, "mid", "left_semi").select("uid").distinct().count())
+    assert row["users"] == judged > 0
+    assert 0.0 <= row["precision_at_k"] <= 1.0 and 0.0 <= row["recall_at_k"] <= 1.0
+    assert 0 <= row["hits"] <= 20 * row["users"]
+    assert math.isclose(row["precision_at_k"], row["hits"] / (20 * row["users"]))
