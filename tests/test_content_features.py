@@ -140,3 +140,24 @@ def test_hashed_similarity(spark, root):
     assert got.keys() == want.keys()
     for key, s in want.items():
         assert got[key] == pytest.approx(s, abs=1e-9)
+
+
+@pytest.mark.parametrize("root", folders(), ids=["sf0.01", "odd"])
+def test_similarity_with_hot_bags_split(spark, root):
+    """Splitting every bag into sub-blocks of a few movies gives the same pairs as the
+    unsplit expansion, with no pair repeated."""
+    from cinerank.operators import content as ops
+    from cinerank.plans.inputs import Tables
+
+    movies = Tables(spark, root).movies
+    n = movies.count()
+    for features in (20, None):
+        tf = ops.term_frequencies(ops.genre_tokens(movies), num_features=features)
+        run = ops.hashed_similarity if features else ops.exact_similarity
+        whole = {(r["mid"], r["sim_mid"]): r["score"] for r in run(tf, n, expand_block=1 << 30).collect()}
+        split_rows = run(tf, n, expand_block=3).collect()
+        split = {(r["mid"], r["sim_mid"]): r["score"] for r in split_rows}
+        assert len(split) == len(split_rows)
+        assert split.keys() == whole.keys() and len(whole) > 0
+        for key, s in whole.items():
+            assert split[key] == pytest.approx(s, abs=1e-12)
