@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.operators.joins import split_join
 from cinerank.operators.pairs import cosine_pairs
 from cinerank.operators.ranking import SCORE_DECIMALS
 from cinerank.session import materialize
@@ -82,34 +83,11 @@ def token_bags(tf: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bags, members
 
 
-def _split_join(left: DataFrame, right: DataFrame, key: str, left_hash: str, right_hash: str,
-                left_counts: DataFrame, right_counts: DataFrame, block_size: int) -> DataFrame:
-    """Inner equi-join on ``key`` with every key's rows cut into hash sub-blocks.
-
-    Per key, left rows fall into ceil(n_left / block_size) sub-blocks by ``left_hash``
-    and right rows into ceil(n_right / block_size) by ``right_hash``; each row is copied
-    to every partner sub-block and the join runs on (key, left block, right block). A key
-    held by a large share of the rows thus becomes many tasks of at most about
-    block_size x block_size output rows. ``*_counts`` are (key, _n) row counts per key.
-    """
-    grid = left_counts.select(key, F.col("_n").alias("_nl")).join(
-        right_counts.select(key, F.col("_n").alias("_nr")), key, "inner").select(
-        key, F.ceil(F.col("_nl") / block_size).cast("int").alias("_sl"),
-        F.ceil(F.col("_nr") / block_size).cast("int").alias("_sr"))
-    lt = left.join(grid, key, "inner").select(
-        *left.columns, F.pmod(F.xxhash64(left_hash), F.col("_sl")).cast("int").alias("_i"),
-        F.explode(F.sequence(F.lit(0), F.col("_sr") - 1)).alias("_j"))
-    rt = right.join(grid, key, "inner").select(
-        *right.columns, F.pmod(F.xxhash64(right_hash), F.col("_sr")).cast("int").alias("_j"),
-        F.explode(F.sequence(F.lit(0), F.col("_sl") - 1)).alias("_i"))
-    return lt.join(rt, [key, "_i", "_j"], "inner").drop("_i", "_j")
-
-
 def _expand(bag_pairs: DataFrame, members: DataFrame, block_size: int = EXPAND_BLOCK) -> DataFrame:
     """Movie pairs of scored bag pairs ``(b1, b2, score)``; a movie is never its own pair.
 
     Many movies can share one bag, whose movie pairs grow with the square of its size,
-    so both joins split hot bags into sub-blocks (see ``_split_join``). Row counts per
+    so both joins split hot bags into sub-blocks (see ``split_join``). Row counts per
     key come from the bag-level tables, not from the joined rows. The bag pairs, which
     three steps read, are written once below the shared work folder, so the blocked
     product behind them runs once.
@@ -117,12 +95,12 @@ def _expand(bag_pairs: DataFrame, members: DataFrame, block_size: int = EXPAND_B
     bag_pairs = materialize(bag_pairs, "content_bag_pairs")
     sizes = members.groupBy("bid").agg(F.count(F.lit(1)).alias("_n"))
     per_b1 = bag_pairs.groupBy("b1").agg(F.count(F.lit(1)).alias("_n"))
-    left = _split_join(bag_pairs, members.select(F.col("bid").alias("b1"), "mid"), "b1", "b2", "mid",
+    left = split_join(bag_pairs, members.select(F.col("bid").alias("b1"), "mid"), "b1", "b2", "mid",
                        per_b1, sizes.withColumnRenamed("bid", "b1"), block_size)
     per_b2 = (bag_pairs.join(sizes.withColumnRenamed("bid", "b1"), "b1", "inner")
               .groupBy("b2").agg(F.sum("_n").alias("_n")))
     right = members.select(F.col("bid").alias("b2"), F.col("mid").alias("sim_mid"))
-    both = _split_join(left, right, "b2", "mid", "sim_mid", per_b2, sizes.withColumnRenamed("bid", "b2"),
+    both = split_join(left, right, "b2", "mid", "sim_mid", per_b2, sizes.withColumnRenamed("bid", "b2"),
                        block_size)
     return both.where(F.col("mid") != F.col("sim_mid")).select("mid", "sim_mid", "score")
 

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions import java_trim, parse_decimal, parse_whole, split_keep_empty
+from cinerank.operators.joins import split_join
 from cinerank.operators.ranking import SCORE_DECIMALS, top_k_per_group, top_scored
 
 RATING_MARKER = "MOVIE_RATING_PREFIX:"
 # History kept per user, history read when scoring, candidates per trigger, cut-off.
 HISTORY_KEPT, HISTORY_USED, CANDIDATES, MIN_SIM = 40, 20, 20, 0.6
+# Users (and neighbours) per sub-block of one trigger movie in the candidate join.
+NEIGHBOUR_BLOCK = 1024
 
 
 def log_payloads(log: DataFrame) -> DataFrame:
@@ -74,12 +77,19 @@ def latest_events(events: DataFrame) -> DataFrame:
     return last.select("uid", "_e.mid", "_e.seq")
 
 
-def stream_candidates(triggers: DataFrame, sim: DataFrame, rated: DataFrame, k: int = CANDIDATES) -> DataFrame:
+def stream_candidates(triggers: DataFrame, sim: DataFrame, rated: DataFrame, k: int = CANDIDATES,
+                      block_size: int = NEIGHBOUR_BLOCK) -> DataFrame:
     """(uid, mid, sim): the k most similar neighbours of each trigger's movie that the
-    user has not rated (removed *before* the top k), ties to the smaller mid."""
-    neighbours = triggers.select("uid", F.col("mid").alias("_src")).join(
-        sim.select(F.col("mid").alias("_src"), F.col("sim_mid").alias("mid"), F.col("score").alias("sim")),
-        "_src", "inner")
+    user has not rated (removed *before* the top k), ties to the smaller mid.
+
+    Many users can share one trigger movie, so the trigger-neighbour join cuts a hot
+    movie's users and neighbours into sub-blocks (``split_join``) instead of emitting
+    all of their pairs from one task."""
+    trig = triggers.select("uid", F.col("mid").alias("_src"))
+    nbrs = sim.select(F.col("mid").alias("_src"), F.col("sim_mid").alias("mid"), F.col("score").alias("sim"))
+    neighbours = split_join(trig, nbrs, "_src", "uid", "mid",
+                            trig.groupBy("_src").agg(F.count(F.lit(1)).alias("_n")),
+                            nbrs.groupBy("_src").agg(F.count(F.lit(1)).alias("_n")), block_size)
     unrated = neighbours.join(rated.select("uid", "mid").distinct(), ["uid", "mid"], "left_anti")
     ranked = top_scored(unrated, ["uid"], k, score="sim")
     return ranked.select("uid", "mid", "sim")
