@@ -57,21 +57,17 @@ def cut_documents(docs: DataFrame, encoder: Encoder, capacity: int, id_col: str,
 
     A document longer than ``capacity`` is cut so that all pieces but the first are full.
     """
-    def make():
+    def convert(rows):
         encode = encoder.start()
-
-        def convert(rows):
-            for key, text in rows:
-                ids = encode(text or "")
-                first = (len(ids) - 1) % capacity + 1
-                edges = [0, *range(first, len(ids) + 1, capacity)]
-                for piece, (start, end) in enumerate(itertools.pairwise(edges)):
-                    yield key, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())
-
-        return convert
+        for key, text in rows:
+            ids = encode(text or "")
+            first = (len(ids) - 1) % capacity + 1
+            edges = [0, *range(first, len(ids) + 1, capacity)]
+            for piece, (start, end) in enumerate(itertools.pairwise(edges)):
+                yield key, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_rows(docs.select(id_col, text_col), make,
+    return map_rows(docs.select(id_col, text_col), convert,
                     f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long")
 
 

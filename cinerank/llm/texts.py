@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Callable, Iterable, Iterator
 
@@ -29,24 +30,23 @@ def text_slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
     yield text[start:] if start else text
 
 
-def map_rows(df: DataFrame, make: Callable[[], Callable[[Iterable[tuple]], Iterable[tuple]]],
-             schema: str) -> DataFrame:
-    """Applies a row function to Arrow batches of ``df``.
+def map_rows(df: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str,
+             chunk: int = 1024) -> DataFrame:
+    """Runs ``convert`` once per partition, from an iterator of its rows to output rows.
 
-    ``make()`` runs once per task and returns a function from the rows of one batch to
-    output rows; what it caches lives as long as the task.
+    Rows arrive as plain tuples in Arrow batches and leave in batches of ``chunk`` rows, so
+    a partition is never held as a whole.
     """
     struct = StructType.fromDDL(schema)
 
     def run(batches):
-        convert = make()
         arrow = to_arrow_schema(struct)
-        for batch in batches:
-            columns = [column.to_pylist() for column in batch.columns]
-            rows = list(convert(zip(*columns, strict=True)))
-            arrays = zip(*rows, strict=True) if rows else [[] for _ in arrow]
+        rows = (row for batch in batches
+                for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        for part in itertools.batched(convert(rows), chunk):
+            columns = zip(*part, strict=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(values, type=field.type) for values, field in zip(arrays, arrow, strict=True)],
+                [pa.array(values, type=field.type) for values, field in zip(columns, arrow, strict=True)],
                 schema=arrow)
 
     return df.mapInArrow(run, struct)

@@ -8,6 +8,7 @@ known pair is left; what survives is the count.
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import unicodedata
@@ -161,19 +162,15 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     with open(vocabulary, encoding="utf-8") as file:
         merger = RankMerger(file.read())
 
-    def make():
+    def convert(rows):
         counter = TokenCounter(merger)
-
-        def convert(rows):
-            ids, texts = zip(*rows, strict=True) if (rows := list(rows)) else ((), ())
-            texts = [text or "" for text in texts]
-            for key, text, tokens in zip(ids, texts, counter.count(texts), strict=True):
+        for part in itertools.batched(rows, 1024):
+            texts = [text or "" for _, text in part]
+            for (key, _), text, tokens in zip(part, texts, counter.count(texts), strict=True):
                 yield key, len(text.encode()), tokens, tokens > limit
 
-        return convert
-
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_rows(docs.select(id_col, text_col), make,
+    return map_rows(docs.select(id_col, text_col), convert,
                     f"`{id_col}` {kind}, n_bytes long, n_tokens long, over_limit boolean")
 
 
