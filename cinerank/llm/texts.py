@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +31,13 @@ def text_slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
     yield text[start:] if start else text
 
 
+@lru_cache(maxsize=4)
+def worker_memory(name: str) -> dict:
+    """A dictionary that lives as long as the Python process, so that tasks which follow each
+    other on a worker share what they have computed. Callers bound its size."""
+    return {}
+
+
 def map_rows(df: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str,
              chunk: int = 1024) -> DataFrame:
     """Runs ``convert`` once per partition, from an iterator of its rows to output rows.

@@ -17,11 +17,11 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.llm.texts import map_rows, text_slices
+from cinerank.llm.texts import map_rows, text_slices, worker_memory
 
 NO_RANK = np.iinfo(np.int32).max
-# Pre-tokens remembered per task before the memory starts anew.
-CACHE_WORDS = 400_000
+# Pre-tokens remembered per worker before the memory starts anew.
+CACHE_WORDS = 1_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -142,7 +142,7 @@ class TokenCounter:
     def _settle(self, pending: list[tuple[int, list[str]]], totals: list[int]) -> None:
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
-        new = list({word for _, words in pending for word in words} - self.known.keys())
+        new = list({word for _, words in pending for word in words if word not in self.known})
         if new:
             self.known.update(zip(new, self.merger.counts(new).tolist(), strict=True))
         lookup = self.known.__getitem__
@@ -164,6 +164,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
 
     def convert(rows):
         counter = TokenCounter(merger)
+        counter.known = worker_memory(vocabulary)
         for part in itertools.batched(rows, 1024):
             texts = [text or "" for _, text in part]
             for (key, _), text, tokens in zip(part, texts, counter.count(texts), strict=True):
