@@ -55,19 +55,11 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
                                               - ln((b.raw + 1) / (raws + {BUCKETS}))) as ratios"""))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``id_col``, counts, base_failed, log_ratio, kept.
-
-    Words are runs without ASCII white space. n_symbols counts the characters ``#*$%&|<>``;
-    n_dup_lines the lines with a word that repeat an earlier line; n_repeat_words the words
-    inside three-word windows that occur more than once in the text. A null text counts as
-    empty, has a null log_ratio and fails. Without trusted documents every ratio measures
-    only distance from an even spread, and still has a value. Null ids and repeated rows are
-    judged row by row.
-    """
+def _judge(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every row of ``docs`` as a struct ``_row``, with its counts and verdict."""
     ratios = bucket_ratios(docs, trusted_ids(labels, id_col), id_col, text_col).scalar()
     blank = r"'[^\\x20\\x09-\\x0D]'"
-    split = docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("_text")) \
+    split = docs.select(F.struct("*").alias("_row"), F.coalesce(text_col, F.lit("")).alias("_text")) \
         .withColumns({
             "_words": F.expr(WORDS.format(text="_text")),
             "_lines": F.expr(f"filter(split(_text, '\\n'), line -> line rlike {blank})")})
@@ -84,7 +76,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
              filter(_placed, (x, k) -> x.w <=> get(_placed, k - 1).w or x.w <=> get(_placed, k + 1).w),
              x -> x.i))"""))
     return repeated.withColumn("_ratios", ratios).select(
-        F.col(id_col),
+        "_row",
         F.expr("cast(size(_words) as long)").alias("n_words"),
         F.expr("cast(length(array_join(_words, '')) as long)").alias("word_chars"),
         F.expr("cast(length(_text) - length(translate(_text, '#*$%&|<>', '')) as long)").alias("n_symbols"),
@@ -98,6 +90,26 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         .withColumn("kept", F.expr(f"not base_failed and coalesce(log_ratio >= {MIN_RATIO}, false)"))
 
 
+def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: ``id_col``, counts, base_failed, log_ratio, kept.
+
+    Words are runs without ASCII white space. n_symbols counts the characters ``#*$%&|<>``;
+    n_dup_lines the lines with a word that repeat an earlier line; n_repeat_words the words
+    inside three-word windows that occur more than once in the text. A null text counts as
+    empty, has a null log_ratio and fails. Without trusted documents every ratio measures
+    only distance from an even spread, and still has a value. Null ids and repeated rows are
+    judged row by row.
+    """
+    return _judge(docs, labels, id_col, text_col).select(F.col(f"_row.{id_col}"), "n_words", "word_chars", "n_symbols",
+                                                         "n_dup_lines", "n_repeat_words", "log_ratio", "base_failed",
+                                                         "kept")
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass the quality rules, with all their columns."""
+    return _judge(docs, labels, id_col, text_col).where("kept").select("_row.*")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return score_quality(spark.read.parquet(f"{root}/documents.parquet"),

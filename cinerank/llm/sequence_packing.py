@@ -170,8 +170,12 @@ def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = 2048, id_c
     return part.groupBy("_group").applyInPandas(pack, full.schema).unionByName(full)
 
 
+def byte_encoder(folder: str) -> Encoder:
+    """Encoder of the byte-level vocabulary in a folder of tokenizer files."""
+    return Encoder(f"{folder}/byte_bpe_50k.tiktoken", {"<|endoftext|>": 50256})
+
+
 def document_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into sequences of 2048 byte-level tokens."""
-    folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    encoder = Encoder(f"{folder}/byte_bpe_50k.tiktoken", {"<|endoftext|>": 50256})
-    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"), encoder)
+    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"),
+                          byte_encoder(tokenizers or os.environ["TOKENIZER_DIR"]))
