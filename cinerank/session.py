@@ -31,7 +31,7 @@ def build_session(master: str = "local[*]", app_name: str = "cinerank", shuffle_
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, else the session's warehouse.
 
     Jobs write intermediate tables, stream checkpoints and exchange folders below it,
     so that lineage is cut on storage every executor can reach.
@@ -39,9 +39,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
