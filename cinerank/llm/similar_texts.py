@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
@@ -28,6 +28,8 @@ HASHES_PER_TREE = 3
 LEAF = 16
 # Sets in a tree; larger groups are dealt into parts, and every two parts share a tree.
 TREE_SETS = 4096
+# Bits of the filter for documents that share a tree: 4 MB at any number of documents.
+FILTER_BITS = 1 << 25
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 
@@ -66,6 +68,23 @@ def tree_keys(grams: np.ndarray, count: int) -> list[int]:
     return [xxhash.xxh3_64_intdigest(group.tobytes(), seed=i) - 2**63 for i, group in enumerate(groups)]
 
 
+def probably_in(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is in ``members``, and a few others.
+
+    The ids are hashed into a bitmap of FILTER_BITS bits, which is broadcast, so no text is
+    shuffled to find out that it is not needed.
+    """
+    def place(id_col: str) -> Column:
+        return F.pmod(F.xxhash64(id_col), F.lit(FILTER_BITS))
+
+    bitmaps = (members.groupBy(F.bitmap_bucket_number(place("id")).alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place("id"))).alias("bitmap")))
+    bit = F.bitmap_bit_position(place("id"))
+    byte = F.conv(F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.withColumn("bucket", F.bitmap_bucket_number(place("id"))).join(F.broadcast(bitmaps), "bucket")
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select("id", "text"))
+
+
 class SignatureTree:
     """Binary tree over sets: nodes hold combined bitmaps, size ranges and hash collisions."""
 
@@ -179,8 +198,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
         for key, text in rows:
             yield key, ngram_set(text or "", words).tobytes()
 
-    sets = map_rows(texts.join(placed.select("id").distinct(), "id", "left_semi"), gather,
-                    f"id {kind}, grams binary", chunk=256)
+    sets = map_rows(probably_in(texts, placed), gather, f"id {kind}, grams binary", chunk=256)
     grown = (placed.join(sets, "id").select("key", "part", "other", "id", "grams")
              .repartition("key", "part", "other").sortWithinPartitions("key", "part", "other"))
 
