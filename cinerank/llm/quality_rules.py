@@ -75,7 +75,7 @@ def _judge(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> Da
         """sort_array(transform(
              filter(_placed, (x, k) -> x.w <=> get(_placed, k - 1).w or x.w <=> get(_placed, k + 1).w),
              x -> x.i))"""))
-    return repeated.withColumn("_ratios", ratios).select(
+    judged = repeated.withColumn("_ratios", ratios).select(
         "_row",
         F.expr("cast(size(_words) as long)").alias("n_words"),
         F.expr("cast(length(array_join(_words, '')) as long)").alias("word_chars"),
@@ -88,6 +88,9 @@ def _judge(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> Da
     ).withColumn("base_failed", F.expr(
         f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")) \
         .withColumn("kept", F.expr(f"not base_failed and coalesce(log_ratio >= {MIN_RATIO}, false)"))
+    # A filter on the result must not be pushed below: it would split the text anew for
+    # every word. Nothing is pushed through a generator.
+    return judged.select(F.explode_outer(F.array(F.struct("*"))).alias("_one")).select("_one.*")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
