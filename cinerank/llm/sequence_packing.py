@@ -28,7 +28,8 @@ from cinerank.session import materialize
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEPARATOR = 0
 GROUP_PIECES = 8192
-# Source bins in a row that the search may fail to empty before it stops.
+# Bins that the search looks at, and passes in a row that may empty none before it stops.
+SEARCHED = 64
 PATIENCE = 8
 
 
@@ -111,25 +112,30 @@ def best_exchange(source: list[int], target: list[int], room: int, lengths: list
 
 
 def drain_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Moves and exchanges pieces between underfull bins until no emptiest bin drains."""
+    """Moves and exchanges pieces between underfull bins while the sum of squared fills grows.
+
+    Tokens only move from an emptier bin to a fuller one. The search goes over the SEARCHED
+    emptiest bins and ends when no exchange is left, when PATIENCE passes have emptied no
+    bin, or when fewer bins are impossible.
+    """
     fill = [sum(lengths[i] for i in members) for members in bins]
     fewest = max(-(-sum(fill) // capacity), sum(length > capacity // 2 for length in lengths))
-    open_bins = sorted((b for b in range(len(bins)) if fill[b] < capacity), key=lambda b: (fill[b], b))
-    left, failures = len(bins), 0
-    for source in open_bins:
-        if left <= fewest or failures >= PATIENCE:
-            break
-        for target in reversed(open_bins):
-            while bins[source] and target != source and fill[source] <= fill[target] < capacity:
-                gain, given, taken = best_exchange(bins[source], bins[target], capacity - fill[target], lengths)
-                if not gain:
-                    break
+    left, idle, moved = len(bins), 0, True
+    while moved and left > fewest and idle < PATIENCE:
+        moved, before = False, left
+        open_bins = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (fill[b], b))[:SEARCHED]
+        for source, target in itertools.product(open_bins, reversed(open_bins)):
+            if source == target or not 0 < fill[source] <= fill[target] < capacity:
+                continue
+            gain, given, taken = best_exchange(bins[source], bins[target], capacity - fill[target], lengths)
+            if gain:
                 bins[source] = [i for i in bins[source] if i not in given] + list(taken)
                 bins[target] = [i for i in bins[target] if i not in taken] + list(given)
                 fill[source] -= gain
                 fill[target] += gain
-        left -= not bins[source]
-        failures = 0 if not bins[source] else failures + 1
+                left -= not bins[source]
+                moved = True
+        idle = 0 if left < before else idle + 1
     return [members for members in bins if members]
 
 
