@@ -26,7 +26,7 @@ UNKNOWN_PENALTY = 10.0
 # is such a stretch itself. The finest of these that fits the vocabulary is used.
 CHUNKS = [regex.compile(pattern.replace("_", SPACE), regex.DOTALL)
           for pattern in (r"_*\p{L}+|_*[^\p{L}_]+|_+", r"_*[^_]+|_+", r".+")]
-CACHE_CHUNKS = 1_000_000
+CACHE_CHUNKS = 1_500_000
 
 
 class DoubleArrayTrie:
@@ -151,8 +151,8 @@ def encode_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text
     def convert(rows):
         model.known = worker_memory(vocabulary)
         for key, text in rows:
-            ids = model.encode(text or "").tolist()
-            yield key, len(ids), ids, model.decode(ids) == (text or "")
+            ids = model.encode(text or "")
+            yield key, len(ids), ids, model.decode(ids.tolist()) == (text or "")
 
     kind = docs.schema[id_col].dataType.simpleString()
     return map_rows(docs.select(id_col, text_col), convert,
