@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java's String.trim removes every code point up to U+0020 (controls and space) at both ends.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Search tokens: maximal runs of Unicode letters and digits.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
@@ -30,8 +30,8 @@ def split_java_list(col: Column, delimiter: str = ",") -> Column:
     An empty text gives one empty item and a text made only of delimiters gives none.
     """
     d = re.escape(delimiter)
-    return (F.when(col.rlike(f"^({d})+$"), F.array().cast("array<string>"))
-            .otherwise(F.split(F.regexp_replace(col, f"({d})+$", ""), d, -1)))
+    return (F.when(col.rlike(rf"^({d})+\z"), F.array().cast("array<string>"))
+            .otherwise(F.split(F.regexp_replace(col, rf"({d})+\z", ""), d, -1)))
 
 
 def text_tokens(col: Column) -> Column:

@@ -17,7 +17,7 @@ from cinerank.schemas import MOVIE_COLUMNS
 MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September",
           "October", "November", "December"]
 # A release date: full English month name, day of one or two digits, comma, four-digit year.
-RELEASE_DATE_PATTERN = r"^(" + "|".join(MONTHS) + r") [0-9]{1,2}, [0-9]{4}$"
+RELEASE_DATE_PATTERN = r"^(" + "|".join(MONTHS) + r") [0-9]{1,2}, [0-9]{4}\z"
 
 
 def averages_for(ratings: DataFrame, mids: DataFrame) -> DataFrame:

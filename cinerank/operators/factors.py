@@ -13,14 +13,15 @@ import math
 
 from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions import dot
 from cinerank.operators.pairs import (bands_for_recall, cosine_pairs, grouped_cosine_pairs,
                                       hyperplane_bands, top_products, unit_vectors)
 from cinerank.operators.ranking import SCORE_DECIMALS, top_scored
+from cinerank.session import materialize
 
 # Offline training settings of the recommender: rank, alternating iterations, regularization.
 ALS_RANK, ALS_ITERATIONS, ALS_REG = 50, 5, 0.1
@@ -28,7 +29,6 @@ ALS_RANK, ALS_ITERATIONS, ALS_REG = 50, 5, 0.1
 TUNING_RANKS, TUNING_REGS = (100, 200, 250), (1.0, 0.1, 0.01, 0.001)
 # List length per user and the prediction / cosine cut-off.
 TOP_K, MIN_SCORE = 20, 0.6
-INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
 def predict_scores(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
@@ -91,10 +91,11 @@ def split_ratings(ratings: DataFrame, seed: int = 42, test_fraction: float = 0.2
 
 
 def user_recs(user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_K,
-              min_score: float = MIN_SCORE, exclude: DataFrame | None = None) -> DataFrame:
-    """(uid, rank, mid, score): each user's k best items by rounded dot product above
-    ``min_score``; ``exclude`` pairs (uid, mid) are removed before ranking."""
-    return top_products(user_factors, item_factors, k=k, min_score=min_score, exclude=exclude)
+              min_score: float = MIN_SCORE, exclude: DataFrame | None = None, rounded: bool = True) -> DataFrame:
+    """(uid, rank, mid, score): each user's k best items by dot product above ``min_score``,
+    compared after rounding unless ``rounded`` is off; ``exclude`` pairs (uid, mid) are
+    removed before ranking."""
+    return top_products(user_factors, item_factors, k=k, min_score=min_score, exclude=exclude, rounded=rounded)
 
 
 def item_similarity(item_factors: DataFrame, threshold: float = MIN_SCORE) -> DataFrame:
@@ -103,7 +104,7 @@ def item_similarity(item_factors: DataFrame, threshold: float = MIN_SCORE) -> Da
     return cosine_pairs(item_factors, key="mid", vec="features", threshold=threshold)
 
 
-def approx_item_similarity(item_factors: DataFrame, threshold: float = MIN_SCORE, bits: int | None = None,
+def approx_item_similarity(item_factors: DataFrame, threshold: float = MIN_SCORE, bits: int = 8,
                            recall: float = 0.97, seed: int = 7, block_size: int = 2048) -> DataFrame:
     """Approximate ``item_similarity`` for large catalogues.
 
@@ -114,16 +115,14 @@ def approx_item_similarity(item_factors: DataFrame, threshold: float = MIN_SCORE
     number of bands is chosen so that a pair at the threshold is found with probability
     ``recall``. A pair found in several bands is kept once.
 
-    By default ``bits`` grows with the catalogue so that a band key holds about one
-    block (``log2(n / block_size)``, kept within 4..12): more bits mean fewer products
-    per band but more bands, each a full copy of the vectors in the shuffle.
+    More bits mean fewer products per band but more bands, each a full copy of the vectors
+    in the shuffle; the number is fixed, so which pairs are found never depends on the size
+    of the catalogue.
     """
     unit = unit_vectors(item_factors, "mid", "features")
     stats = unit.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_v")).alias("d")).first()
     if not stats["n"]:
         return item_factors.sparkSession.createDataFrame([], "mid long, sim_mid long, score double")
-    if bits is None:
-        bits = min(12, max(4, round(math.log2(max(1.0, stats["n"] / block_size)))))
     bands = bands_for_recall(threshold, bits, recall)
     banded = hyperplane_bands(unit, int(stats["d"]), bands, bits, seed)
     pairs = grouped_cosine_pairs(banded, ["_band", "_key"], threshold, block_size)
@@ -137,10 +136,9 @@ def approx_user_recs(user_factors: DataFrame, item_factors: DataFrame, k: int =
     """Approximate per-user top k for catalogues too large to score exhaustively.
 
     Users and items are embedded so that a dot product becomes a Euclidean distance
-    (items padded to a common norm bound ``M``: ``x = [i, sqrt(M^2 - |i|^2)]`` and
-    ``y = [u / |u|, 0]``, so ``|x - y|^2 = M^2 + 1 - 2 u.i / |u|``). Random-projection LSH
-    proposes, per user, the items within the distance that a score of ``min_score``
-    implies; candidates are re-scored with the exact dot product and ranked. Rows may be
+    (with ``M`` the largest item norm, ``x = [i / M, sqrt(1 - |i|^2 / M^2)]`` and
+    ``y = [u / |u|, 0]``, so ``|x - y|^2 = 2 - 2 u.i / (|u| M)``). Random-projection LSH
+    proposes, per user, the items on the near side; candidates are re-scored with the exact dot product and ranked. Rows may be
     missing, but every returned score is exact and above the cut-off.
     """
     items = item_factors.select("mid", F.col("features").cast("array<double>").alias("f"))
@@ -149,9 +147,10 @@ def approx_user_recs(user_factors: DataFrame, item_factors: DataFrame, k: int =
     bound = items.agg(F.max(F.sqrt(sq)).alias("m")).first()["m"] or 0.0
     if bound <= 0:
         return user_factors.sparkSession.createDataFrame([], "uid long, rank int, mid long, score double")
-    m2 = float(bound) ** 2
+    longest = float(bound)
     item_vec = items.select("mid", "f", array_to_vector(F.concat(
-        "f", F.array(F.sqrt(F.greatest(F.lit(0.0), F.lit(m2) - sq))))).alias("vec"))
+        F.transform("f", lambda v: v / longest),
+        F.array(F.sqrt(F.greatest(F.lit(0.0), 1.0 - sq / longest ** 2))))).alias("vec"))
     gnorm = F.sqrt(F.aggregate("g", F.lit(0.0), lambda acc, v: acc + v * v))
     user_vec = users.where(gnorm > 0).select("uid", "g", gnorm.alias("_gn")).select(
         "uid", "g", "_gn", array_to_vector(F.concat(F.transform("g", lambda v: v / F.col("_gn")),
@@ -159,10 +158,9 @@ def approx_user_recs(user_factors: DataFrame, item_factors: DataFrame, k: int =
     lsh = BucketedRandomProjectionLSH(inputCol="vec", outputCol="hashes", bucketLength=bucket_length,
                                       numHashTables=num_tables, seed=seed)
     model = lsh.fit(item_vec.select("vec"))
-    # |x - y|^2 <= M^2 + 1 - 2 * min_score / |u|: the radius depends on the user, so join
-    # at the largest radius (the smallest |u| gives the largest) and filter exactly after.
-    smallest = user_vec.agg(F.min("_gn").alias("n")).first()["n"]
-    radius = math.sqrt(max(0.0, m2 + 1.0 - 2.0 * min_score / smallest)) + 1e-9
+    # A pair with a positive score has |x - y|^2 < 2, whatever the length of the user's
+    # vector; the exact score decides afterwards.
+    radius = math.sqrt(2.0)
     joined = model.approxSimilarityJoin(user_vec, item_vec, radius, distCol="_dist")
     cand = joined.select(F.col("datasetA.uid").alias("uid"), F.col("datasetB.mid").alias("mid"),
                          dot(F.col("datasetA.g"), F.col("datasetB.f")).alias("score"))
@@ -171,18 +169,19 @@ def approx_user_recs(user_factors: DataFrame, item_factors: DataFrame, k: int =
     return ranked.select("uid", F.col("rank").cast("int").alias("rank"), "mid", "score")
 
 
-def _ids_fit_int(ratings: DataFrame) -> bool:
-    bounds = ratings.agg(F.min("uid").alias("u0"), F.max("uid").alias("u1"),
-                         F.min("mid").alias("m0"), F.max("mid").alias("m1")).first()
-    return all(v is None or INT_MIN <= v <= INT_MAX for v in bounds)
-
-
 def _dense_ids(ids: DataFrame, col: str) -> DataFrame:
-    """(col, _ix): consecutive int indices for the distinct ids, assigned partition by
-    partition (``zipWithIndex``), so no single task sees all ids."""
-    distinct = ids.select(col).distinct()
-    indexed = distinct.rdd.zipWithIndex().map(lambda p: (p[0][0], int(p[1])))
-    return indexed.toDF([col, "_ix"]).select(col, F.col("_ix").cast("int").alias("_ix"))
+    """(col, _ix): consecutive int numbers for the distinct ids.
+
+    The ids are written with their partition and place in it, so the numbers stay the same
+    whenever they are read again; partitions then follow each other.
+    """
+    place = materialize(ids.select(col).distinct().withColumn("_at", F.monotonically_increasing_id()), "als_ids")
+    part = F.shiftright("_at", 33)
+    sizes = place.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return (place.withColumn("_part", part).join(starts, "_part")
+            .select(col, (F.col("_start") + F.col("_at").bitwiseAND((1 << 33) - 1)).cast("int").alias("_ix")))
 
 
 def train_als(ratings: DataFrame, rank: int = ALS_RANK, iterations: int = ALS_ITERATIONS,
@@ -190,37 +189,22 @@ def train_als(ratings: DataFrame, rank: int = ALS_RANK, iterations: int = ALS_IT
     """Explicit-feedback ALS on every rating row, with the score as given.
 
     Returns ``(model, user_factors, item_factors)``, the factor tables keyed by the
-    original 64-bit ids with ``features`` as ``array<double>``. ALS needs int ids; when
-    some id does not fit, ids are re-indexed densely and mapped back afterwards.
+    original 64-bit ids with ``features`` as ``array<double>``. ALS needs int ids, so ids are
+    numbered for the training and mapped back afterwards.
     """
-    data = ratings.select("uid", "mid", F.col("score").cast("float").alias("score"))
-    remap = not _ids_fit_int(data)
-    if remap:
-        users_ix, items_ix = _dense_ids(data, "uid"), _dense_ids(data, "mid")
-        data = (data.join(users_ix, "uid").withColumnRenamed("_ix", "_u")
-                .join(items_ix, "mid").withColumnRenamed("_ix", "_i")
-                .select(F.col("_u").alias("uid"), F.col("_i").alias("mid"), "score"))
-    else:
-        data = data.select(F.col("uid").cast("int"), F.col("mid").cast("int"), "score")
-    als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="uid", itemCol="mid",
+    users, items = _dense_ids(ratings, "uid"), _dense_ids(ratings, "mid")
+    data = (ratings.join(users.withColumnRenamed("_ix", "_u"), "uid").join(items.withColumnRenamed("_ix", "_i"), "mid")
+            .select("_u", "_i", F.col("score").cast("float").alias("score")))
+    als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="_u", itemCol="_i",
               ratingCol="score", implicitPrefs=False, coldStartStrategy="drop", seed=seed,
               checkpointInterval=checkpoint_interval, nonnegative=False)
     model = als.fit(data)
-    uf = model.userFactors.select(F.col("id").alias("uid"), F.col("features").cast("array<double>").alias("features"))
-    itf = model.itemFactors.select(F.col("id").alias("mid"), F.col("features").cast("array<double>").alias("features"))
-    if remap:
-        uf = uf.join(users_ix.withColumnRenamed("uid", "_orig"), uf["uid"] == F.col("_ix")).select(
-            F.col("_orig").alias("uid"), "features")
-        itf = itf.join(items_ix.withColumnRenamed("mid", "_orig"), itf["mid"] == F.col("_ix")).select(
-            F.col("_orig").alias("mid"), "features")
-    else:
-        uf = uf.select(F.col("uid").cast("bigint"), "features")
-        itf = itf.select(F.col("mid").cast("bigint"), "features")
-    return model, uf, itf
-
-
-def load_als(path: str) -> ALSModel:
-    return ALSModel.load(path)
+
+    def named(factors: DataFrame, ids: DataFrame, col: str) -> DataFrame:
+        return factors.join(ids, factors["id"] == ids["_ix"]).select(
+            col, F.col("features").cast("array<double>").alias("features"))
+
+    return model, named(model.userFactors, users, "uid"), named(model.itemFactors, items, "mid")
 
 
 def factor_table(user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:

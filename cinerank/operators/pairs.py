@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions import norm
-from cinerank.operators.ranking import SCORE_DECIMALS, top_scored
+from cinerank.operators.ranking import SCORE_DECIMALS, top_k_per_group, top_scored
 
 # Raw products are kept when within this margin of a cut-off, so that the exact
 # decision (after rounding to SCORE_DECIMALS) is taken by Spark, not by the kernel.
@@ -187,10 +187,11 @@ def _top_kernel(k: int, min_score: float):
 
 def top_products(users: DataFrame, items: DataFrame, k: int | None = 20, min_score: float = 0.6,
                  exclude: DataFrame | None = None, user_key: str = "uid", item_key: str = "mid",
-                 vec: str = "features", user_block: int = 2048, item_block: int = 4096) -> DataFrame:
+                 vec: str = "features", user_block: int = 2048, item_block: int = 4096, rounded: bool = True) -> DataFrame:
     """Per user, the k items with the highest dot product whose rounded value exceeds
     ``min_score``; ranks by rounded score, then item key. ``exclude`` holds (user, item)
-    pairs removed before ranking; ``k=None`` keeps every passing item.
+    pairs removed before ranking; ``k=None`` keeps every passing item. Without ``rounded``
+    the cut-off and the ranks go by the score as it is.
 
     Each (user block, item block) task keeps at most k candidates per user (plus ties
     within the rounding margin), so the final rank window sees at most k rows per user
@@ -211,7 +212,10 @@ def top_products(users: DataFrame, items: DataFrame, k: int | None = 20, min_sco
     right = _side(i, grid, "_bi", "r", ni)
     raw = (left.groupBy("_bu", "_bi").cogroup(right.groupBy("_bu", "_bi"))
            .applyInPandas(_top_kernel(k, min_score), "uid long, mid long, score double"))
-    passing = raw.where(F.round("score", SCORE_DECIMALS) > min_score)
-    ranked = top_scored(passing, ["uid"], k)
+    if rounded:
+        ranked = top_scored(raw.where(F.round("score", SCORE_DECIMALS) > min_score), ["uid"], k)
+    else:
+        ranked = top_k_per_group(raw.where(F.col("score") > min_score), ["uid"], k,
+                                 [F.col("score").desc(), F.col("mid").asc()])
     return ranked.select(F.col("uid").alias(user_key), F.col("rank").cast("int").alias("rank"),
                          F.col("mid").alias(item_key), "score")

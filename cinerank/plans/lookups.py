@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import catalog
 from cinerank.plans.inputs import Tables
+from cinerank.session import materialize
 
 
 def movie_details(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +46,7 @@ def user_rated_movies(spark: SparkSession, root: str) -> DataFrame:
 
 def movie_search_documents(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return catalog.movies_with_tags(t.movies, t.tags)
+    return materialize(catalog.movies_with_tags(t.movies, t.tags), "search_documents")
 
 
 

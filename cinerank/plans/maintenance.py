@@ -9,25 +9,34 @@ from cinerank.operators import maintenance
 from cinerank.operators.stats import tags_per_movie
 from cinerank.plans.inputs import Tables
 from cinerank.schemas import MOVIE_COLUMNS, RATINGS
-from cinerank.session import work_folder
+from cinerank.session import materialize, work_folder
 from cinerank.sources import json_exchange, raw_files
 from cinerank.sources.tables import Store, write_table
 
 
+def _store_file(lines: DataFrame, file: str, parsed: DataFrame, name: str) -> DataFrame:
+    """Stores the parsed lines of a file, and its bad lines in quarantine; returns the stored rows."""
+    materialize(raw_files.reject_lines(lines).where(F.col("file") == file), "quarantine")
+    return materialize(parsed, name)
+
+
 def load_movie_file(spark: SparkSession, root: str) -> DataFrame:
-    return raw_files.load_movie_lines(Tables(spark, root).file_lines)
+    lines = Tables(spark, root).file_lines
+    return _store_file(lines, "movies.csv", raw_files.load_movie_lines(lines), "movies")
 
 
 def load_rating_file(spark: SparkSession, root: str) -> DataFrame:
-    return raw_files.load_rating_lines(Tables(spark, root).file_lines)
+    lines = Tables(spark, root).file_lines
+    return _store_file(lines, "ratings.csv", raw_files.load_rating_lines(lines), "ratings")
 
 
 def load_tag_file(spark: SparkSession, root: str) -> DataFrame:
-    return raw_files.load_tag_lines(Tables(spark, root).file_lines)
+    lines = Tables(spark, root).file_lines
+    return _store_file(lines, "tags.csv", raw_files.load_tag_lines(lines), "tags")
 
 
 def file_line_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return raw_files.reject_lines(Tables(spark, root).file_lines)
+    return materialize(raw_files.reject_lines(Tables(spark, root).file_lines), "quarantine")
 
 
 def loaded_documents(movie_rows: DataFrame, tag_rows: DataFrame) -> DataFrame:
@@ -36,31 +45,29 @@ def loaded_documents(movie_rows: DataFrame, tag_rows: DataFrame) -> DataFrame:
 
 
 def catalog_load_and_index(spark: SparkSession, root: str) -> DataFrame:
-    lines = Tables(spark, root).file_lines
-    return loaded_documents(raw_files.load_movie_lines(lines), raw_files.load_tag_lines(lines))
+    """Loads all raw files into stored tables, and returns the stored search documents."""
+    out = run_load(spark, Tables(spark, root).file_lines, work_folder(spark, "load"))
+    return spark.read.parquet(out["documents"])
 
 
 def run_load(spark: SparkSession, lines: DataFrame, out: Store | str) -> dict[str, str]:
     """The loader job: typed movie, rating and tag tables, the quarantine of bad lines and
-    the search documents, each replacing its table. The raw lines are persisted once."""
-    lines = lines.persist()
-    try:
-        movies = raw_files.load_movie_lines(lines)
-        tags = raw_files.load_tag_lines(lines)
-        return {
-            "movies": write_table(movies.drop("line_id"), out, "movies"),
-            "ratings": write_table(raw_files.load_rating_lines(lines).drop("line_id"), out, "ratings"),
-            "tags": write_table(tags.drop("line_id"), out, "tags"),
-            "rejects": write_table(raw_files.reject_lines(lines), out, "file_line_rejects"),
-            "documents": write_table(loaded_documents(movies, tags).drop("line_id"), out, "search_documents"),
-        }
-    finally:
-        lines.unpersist()
+    the search documents, each replacing its table."""
+    movies = raw_files.load_movie_lines(lines)
+    tags = raw_files.load_tag_lines(lines)
+    return {
+        "movies": write_table(movies.drop("line_id"), out, "movies"),
+        "ratings": write_table(raw_files.load_rating_lines(lines).drop("line_id"), out, "ratings"),
+        "tags": write_table(tags.drop("line_id"), out, "tags"),
+        "rejects": write_table(raw_files.reject_lines(lines), out, "file_line_rejects"),
+        "documents": write_table(loaded_documents(movies, tags), out, "search_documents"),
+    }
 
 
 def rating_upsert(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return maintenance.upsert_ratings(t.ratings, maintenance.web_rating_changes(t.rating_requests, t.users))
+    changed = maintenance.upsert_ratings(t.ratings, maintenance.web_rating_changes(t.rating_requests, t.users))
+    return materialize(changed, "ratings")
 
 
 def rating_requests_to_log(spark: SparkSession, root: str) -> DataFrame:
@@ -71,13 +78,13 @@ def rating_requests_to_log(spark: SparkSession, root: str) -> DataFrame:
 def user_registration(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     signups = t.account_changes.where(F.col("kind") == "register")
-    return maintenance.register_users(t.users, signups)
+    return materialize(maintenance.register_users(t.users, signups), "users")
 
 
 def preference_update(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     edits = t.account_changes.where(F.col("kind") == "pref")
-    return maintenance.update_preferences(t.users, edits)
+    return materialize(maintenance.update_preferences(t.users, edits), "users")
 
 
 def ratings_json_exchange(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import catalog, genres, ranking, stats
 from cinerank.plans.inputs import Tables
+from cinerank.session import work_folder
 from cinerank.sources.tables import Store, write_table
 
 
@@ -56,8 +57,8 @@ def genre_lists(movies: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame
 
 
 def statistics_refresh(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return genre_lists(t.movies, t.ratings)
+    """Recomputes and stores all statistics tables; returns the stored genre lists."""
+    return spark.read.parquet(run_statistics(spark, root, work_folder(spark, "statistics"))["genres_top_movies"])
 
 
 def run_statistics(spark: SparkSession, root: str, out: Store | str) -> dict[str, str]:
