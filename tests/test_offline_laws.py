@@ -93,12 +93,12 @@ def test_offline_recommendations_laws(spark, sf0001):
     assert not recs.duplicated(["uid", "rank"]).any()
     assert set(recs["mid"]) <= movies & rated
     assert set(recs["uid"]) <= raters
-    assert (recs["score"].round(6) > 0.6).all()
+    assert (recs["score"] > 0.6).all()
     for _, group in recs.groupby("uid"):
         g = group.sort_values("rank")
         assert list(g["rank"]) == list(range(1, len(g) + 1))
         assert len(g) <= 20
-        assert (np.diff(g["score"].round(6).to_numpy()) <= 0).all()
+        assert (np.diff(g["score"].to_numpy()) <= 0).all()
 
 
 def test_tuning_grid(spark, sf0001):
