@@ -1,9 +1,8 @@
 """Blocked vector products: all-pairs cosine and per-user top-k scoring.
 
 Both are quadratic in their inputs, so they are computed block against block rather
-than row against row. Rows are hashed into blocks; a small table of block pairs is
-built with ``sequence`` (no cross join) and equi-joined to each side, so a block is
-replicated once per partner block. ``cogroup().applyInPandas`` then hands each task one
+than row against row. Rows are hashed into blocks, and each row is copied once per
+partner of its block (no cross join). ``cogroup().applyInPandas`` then hands each task one
 block pair, multiplied with NumPy (BLAS), and only rows that pass the threshold (or the
 per-row top-k) leave the task. No pair becomes a Spark row unless it can be in the
 answer, and no task holds more than two blocks.
@@ -80,35 +79,39 @@ def _pair_kernel(threshold: float):
     return kernel
 
 
+def _block_products(blocked: DataFrame, groups: list[str], threshold: float) -> DataFrame:
+    """(a, b, score) of rows ``groups, _id, _v`` that carry their block ``_blk`` and the
+    number of blocks ``_nb`` of their group. Every block meets itself and each later one:
+    a row is copied once per partner, so no table of block pairs has to be joined."""
+    keys = [*groups, "_bi", "_bj"]
+    # Each side re-aliases every column, so the two sides of the cogroup do not share
+    # column ids although they come from the same rows.
+    own = [F.col(g).alias(g) for g in groups]
+    left = blocked.select(*own, F.col("_blk").alias("_bi"), F.explode(F.sequence("_blk", F.col("_nb") - 1)).alias("_bj"),
+                          F.col("_id").alias("l_id"), F.col("_v").alias("l_v"))
+    right = blocked.select(*own, F.explode(F.sequence(F.lit(0), "_blk")).alias("_bi"), F.col("_blk").alias("_bj"),
+                           F.col("_id").alias("r_id"), F.col("_v").alias("r_v"))
+    raw = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
+           .applyInPandas(_pair_kernel(threshold), "a long, b long, score double"))
+    return raw.where(F.round("score", SCORE_DECIMALS) > threshold)
+
+
 def grouped_cosine_pairs(unit: DataFrame, groups: list[str], threshold: float = 0.6,
                          block_size: int = 2048) -> DataFrame:
     """(a, b, score): ordered pairs of different rows of the same group whose cosine,
     rounded, exceeds ``threshold``. ``unit`` holds ``groups``, ``_id`` and unit ``_v``.
 
     Each group is cut into hash blocks of about ``block_size`` rows, so a group holding a
-    large share of the rows becomes many block pairs (i <= j) rather than one task. The
-    per-group block counts are one row per group; the block-pair grid is built from them
-    with ``sequence``, never by a cross join.
+    large share of the rows becomes many block pairs (i <= j) rather than one task.
     """
     # Re-aliasing gives the per-group side its own column ids, so that joining it back
     # to the rows it was counted from is not an ambiguous self-join.
     sizes = unit.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).select(
         *[F.col(g).alias(g) for g in groups],
         F.ceil(F.col("_n") / F.lit(block_size)).cast("int").alias("_nb"))
-    firsts = sizes.select(*groups, "_nb", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_bi"))
-    grid = firsts.select(*groups, "_bi", F.explode(F.sequence(F.col("_bi"), F.col("_nb") - 1)).alias("_bj"))
-    tagged = unit.join(sizes, groups, "inner").select(
-        *groups, "_id", "_v", F.pmod(F.xxhash64("_id"), F.col("_nb")).cast("int").alias("_blk"))
-    keys = [*groups, "_bi", "_bj"]
-    # Each side re-aliases every column, so the two sides of the cogroup do not share
-    # column ids although they come from the same rows.
-    left = tagged.withColumnRenamed("_blk", "_bi").join(grid, [*groups, "_bi"], "inner").select(
-        *[F.col(k).alias(k) for k in keys], F.col("_id").alias("l_id"), F.col("_v").alias("l_v"))
-    right = tagged.withColumnRenamed("_blk", "_bj").join(grid, [*groups, "_bj"], "inner").select(
-        *[F.col(k).alias(k) for k in keys], F.col("_id").alias("r_id"), F.col("_v").alias("r_v"))
-    raw = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
-           .applyInPandas(_pair_kernel(threshold), "a long, b long, score double"))
-    return raw.where(F.round("score", SCORE_DECIMALS) > threshold)
+    blocked = unit.join(sizes, groups, "inner").select(
+        *groups, "_id", "_v", "_nb", F.pmod(F.xxhash64("_id"), F.col("_nb")).cast("int").alias("_blk"))
+    return _block_products(blocked, groups, threshold)
 
 
 def cosine_pairs(vectors: DataFrame, key: str = "mid", vec: str = "features", threshold: float = 0.6,
@@ -118,9 +121,11 @@ def cosine_pairs(vectors: DataFrame, key: str = "mid", vec: str = "features", th
     Both directions are returned and there is no cap per row. Zero vectors take no
     part. Blocks i <= j are paired, so each unordered block pair is computed once.
     """
-    unit = unit_vectors(vectors, key, vec).withColumn("_g", F.lit(0))
-    pairs = grouped_cosine_pairs(unit, ["_g"], threshold, block_size)
-    return pairs.select(F.col("a").alias(out_key), F.col("b").alias(out_other), "score")
+    unit = unit_vectors(vectors, key, vec)
+    n_blocks = block_count(unit, block_size)
+    blocked = unit.withColumns({"_nb": F.lit(n_blocks), "_blk": _block_of("_id", n_blocks)})
+    return _block_products(blocked, [], threshold).select(
+        F.col("a").alias(out_key), F.col("b").alias(out_other), "score")
 
 
 def hyperplane_bands(unit: DataFrame, dim: int, bands: int, bits: int, seed: int) -> DataFrame:
