@@ -145,7 +145,8 @@ def exact_similarity(tf: DataFrame, n_docs: int, threshold: float = 0.6,
     """(mid, sim_mid, score) over exact-term TF-IDF vectors (one dimension per word).
 
     The vocabulary is open, so the dot products of distinct bags are a sparse self-join
-    on the term: unit weights are multiplied per shared term and summed per bag pair.
+    on the term: unit weights are multiplied per shared term and summed per bag pair. The
+    bags of a common word are cut into sub-blocks, whose pairs go to different tasks.
     """
     bags, members = token_bags(tf)
     weights = _bag_weights(bags, n_docs, tf)
@@ -154,7 +155,8 @@ def exact_similarity(tf: DataFrame, n_docs: int, threshold: float = 0.6,
             .select("bid", "feature", (F.col("weight") / F.col("_len")).alias("w")))
     a = unit.select(F.col("bid").alias("b1"), "feature", F.col("w").alias("w1"))
     b = unit.select(F.col("bid").alias("b2"), "feature", F.col("w").alias("w2"))
-    dots = (a.join(b, "feature", "inner").where(F.col("b1") < F.col("b2"))
+    held = unit.groupBy("feature").agg(F.count(F.lit(1)).alias("_n"))
+    dots = (split_join(a, b, "feature", "b1", "b2", held, held, expand_block).where(F.col("b1") < F.col("b2"))
             .groupBy("b1", "b2").agg(F.sum(F.col("w1") * F.col("w2")).alias("score")))
     passing = dots.where(F.round("score", SCORE_DECIMALS) > threshold)
     both = passing.unionByName(passing.select(F.col("b2").alias("b1"), F.col("b1").alias("b2"), "score"))
