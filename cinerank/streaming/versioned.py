@@ -1,18 +1,45 @@
-"""A keyed table kept as one Parquet folder per committed micro-batch.
+"""A keyed table kept as one Parquet folder per committed micro-batch, with snapshots.
 
 Version ``v`` holds the full new rows of every key touched by batch ``v``; the current
 table is, per key, the rows of its highest version. A batch reads only versions below
 its own, so a replayed batch computes the same rows and overwrites its own folder with
 them: the table never changes on replay and no job overwrites a path it is reading.
+
+Every ``SNAPSHOT_EVERY`` versions the current table is written as a snapshot, so a reader
+opens one snapshot and a few versions, however long the job has run. Snapshots are
+partitioned by a hash of the first key, so a batch reads only the buckets of its keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VERSION = "version"
+VERSION, BUCKET = "version", "bucket"
+SNAPSHOT_EVERY = 20
+BUCKETS = 64
+
+
+def bucket_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def buckets_of(rows: DataFrame, key: str) -> list[int]:
+    """The buckets that hold the keys of ``rows``: at most ``BUCKETS`` numbers."""
+    return [row[0] for row in rows.select(bucket_of(key)).distinct().collect()]
+
+
+def write_buckets(rows: DataFrame, key: str, path: str) -> None:
+    """Writes rows partitioned by the bucket of ``key``; a large bucket is shared by several tasks."""
+    (rows.withColumn(BUCKET, bucket_of(key)).repartitionByRange(BUCKET, key)
+     .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+
+
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType, buckets: list[int] | None) -> DataFrame:
+    """Rows that ``write_buckets`` wrote, of the given buckets or of all."""
+    rows = spark.read.schema(T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])).parquet(path)
+    return (rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))).drop(BUCKET)
 
 
 class VersionedTable:
@@ -20,24 +47,42 @@ class VersionedTable:
         self.spark, self.root, self.keys, self.schema = spark, root.rstrip("/"), keys, schema
 
     def path(self, version: int) -> str:
-        return f"{self.root}/{VERSION}={version}"
+        return f"{self.root}/versions/{VERSION}={version}"
+
+    def snapshot_path(self, version: int) -> str:
+        return f"{self.root}/snapshots/{version}"
 
     def create(self) -> None:
         """Writes the empty version 0, so that the folder can always be read."""
         self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self.path(0))
 
     def write(self, rows: DataFrame, version: int) -> None:
+        """Stores the new rows of the keys that batch ``version`` touched. Versions are
+        written in order, without gaps."""
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))
+        if version % SNAPSHOT_EVERY == 0:
+            write_buckets(self._since(version - SNAPSHOT_EVERY, version, None), self.keys[0],
+                          self.snapshot_path(version))
 
-    def all_versions(self) -> DataFrame:
+    def _since(self, snapshot: int, last: int, buckets: list[int] | None) -> DataFrame:
+        """Rows of each key's highest version up to ``last``, read from a snapshot on."""
         full = T.StructType(self.schema.fields + [T.StructField(VERSION, T.LongType())])
-        return self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
-
-    def current(self, before: int | None = None) -> DataFrame:
-        """Rows of each key's highest version (below ``before`` when given)."""
-        rows = self.all_versions()
-        if before is not None:
-            rows = rows.where(F.col(VERSION) < before)
-        last = rows.groupBy(*self.keys).agg(F.max(VERSION).alias("_last"))
-        return (rows.join(last, self.keys, "inner").where(F.col(VERSION) == F.col("_last"))
+        paths = [self.path(v) for v in range(snapshot + 1, last + 1)] or [self.path(0)]
+        rows = self.spark.read.schema(full).option("basePath", f"{self.root}/versions").parquet(*paths)
+        if snapshot:
+            stored = read_buckets(self.spark, self.snapshot_path(snapshot), self.schema, buckets)
+            rows = rows.unionByName(stored.withColumn(VERSION, F.lit(snapshot).cast("long")))
+        newest = F.max(VERSION).over(Window.partitionBy(*self.keys))
+        return (rows.withColumn("_last", newest).where(F.col(VERSION) == F.col("_last"))
                 .select(*self.schema.fieldNames()))
+
+    def current(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """Rows of each key's highest version (below ``before`` when given). With
+        ``buckets``, rows of keys in other buckets may be missing."""
+        if before is None:
+            versions = self.spark.read.schema(T.StructType([T.StructField(VERSION, T.LongType())])).option(
+                "basePath", f"{self.root}/versions").parquet(f"{self.root}/versions")
+            last = versions.agg(F.max(VERSION)).first()[0] or 0
+            # The newest version may still lack its snapshot, all earlier ones are complete.
+            return self._since(max(last - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, last, buckets)
+        return self._since((before - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, before - 1, buckets)
