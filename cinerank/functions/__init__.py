@@ -2,13 +2,12 @@
 so they stay inside whole-stage code generation."""
 
 from cinerank.functions.numbers import parse_decimal, parse_whole
-from cinerank.functions.text import (java_string_hash, java_trim, split_keep_empty, text_tokens,
-                                     split_java_list)
+from cinerank.functions.text import java_string_hash, java_trim, split_java_list, split_keep_empty
 from cinerank.functions.time import epoch_seconds, ntz_epoch_millis, ntz_epoch_seconds, yearmonth
-from cinerank.functions.vectors import cosine, dot, norm
+from cinerank.functions.vectors import dot, norm
 
 __all__ = [
-    "cosine", "dot", "epoch_seconds", "java_string_hash", "java_trim", "norm", "ntz_epoch_millis",
+    "dot", "epoch_seconds", "java_string_hash", "java_trim", "norm", "ntz_epoch_millis",
     "ntz_epoch_seconds", "parse_decimal", "parse_whole", "split_java_list", "split_keep_empty",
-    "text_tokens", "yearmonth",
+    "yearmonth",
 ]

@@ -34,11 +34,6 @@ def split_java_list(col: Column, delimiter: str = ",") -> Column:
             .otherwise(F.split(F.regexp_replace(col, rf"({d})+\z", ""), d, -1)))
 
 
-def text_tokens(col: Column) -> Column:
-    """Lower-cased runs of letters and digits; a null text has no tokens."""
-    return F.regexp_extract_all(F.lower(F.coalesce(col, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
-
-
 def java_string_hash(col: Column) -> Column:
     """Java's ``String.hashCode``: h = 31 * h + c over UTF-16 code units, as a signed int.
 

@@ -67,6 +67,17 @@ def find_users(users: DataFrame, names: DataFrame) -> DataFrame:
             .select("username", F.col("uid").isNotNull().alias("found"), "uid", "first"))
 
 
+def find_users_by_id(users: DataFrame, keys: DataFrame) -> DataFrame:
+    """User rows whose uid is a key; a repeated key gives one row."""
+    return users.join(keys.select("uid"), "uid", "left_semi")
+
+
+def find_ratings(ratings: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every rating row whose (uid, mid) is a key pair, duplicates kept."""
+    return (ratings.join(keys.select("uid", "mid"), ["uid", "mid"], "left_semi")
+            .select("uid", "mid", "score", "timestamp"))
+
+
 def resolve_users(requests: DataFrame, users: DataFrame, how: str = "left") -> DataFrame:
     """Adds ``uid`` by exact username match (smallest uid when several users share it)."""
     return requests.join(users_by_name(users).select("username", "uid"), "username", how)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions import java_string_hash, ntz_epoch_millis, ntz_epoch_seconds, split_java_list
 from cinerank.operators.catalog import resolve_users
+from cinerank.operators.stats import tags_per_movie
 
 RATING_MARKER = "MOVIE_RATING_PREFIX:"
 
@@ -61,12 +62,6 @@ def rating_actions_to_events(requests: DataFrame, users: DataFrame) -> DataFrame
     return events.withColumn("line", line)
 
 
-def stored_tag_text(tags: DataFrame) -> DataFrame:
-    """(mid, tags): distinct stored tags sorted by code point and joined by '|'."""
-    distinct = tags.select("mid", "tag").distinct()
-    return distinct.groupBy("mid").agg(F.concat_ws("|", F.array_sort(F.collect_list("tag"))).alias("stored"))
-
-
 def append_tags(movies: DataFrame, stored: DataFrame, new_tags: DataFrame, order: list[str]) -> DataFrame:
     """Each catalogue movie's tag text after appending new tags in arrival order.
 
@@ -74,7 +69,7 @@ def append_tags(movies: DataFrame, stored: DataFrame, new_tags: DataFrame, order
     and without de-duplication, adds '|' and the tag. NULL when a movie has no tag.
     """
     catalogue = movies.select("mid")
-    base = stored_tag_text(stored.join(catalogue, "mid", "left_semi"))
+    base = tags_per_movie(stored.join(catalogue, "mid", "left_semi")).withColumnRenamed("tags", "stored")
     entry = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(order)], F.col("tag").alias("_tag"))
     appended = (new_tags.join(catalogue, "mid", "left_semi").groupBy("mid")
                 .agg(F.array_sort(F.collect_list(entry)).alias("_new"))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from cinerank.functions import java_trim, parse_decimal, parse_whole, split_keep_empty
 from cinerank.operators.joins import split_join
+from cinerank.operators.maintenance import RATING_MARKER
 from cinerank.operators.ranking import SCORE_DECIMALS, top_k_per_group, top_scored
 
-RATING_MARKER = "MOVIE_RATING_PREFIX:"
 # History kept per user, history read when scoring, candidates per trigger, cut-off.
 HISTORY_KEPT, HISTORY_USED, CANDIDATES, MIN_SIM = 40, 20, 20, 0.6
 # Users (and neighbours) per sub-block of one trigger movie in the candidate join.
@@ -117,13 +117,3 @@ def stream_scores(candidates: DataFrame, history: DataFrame, sim: DataFrame, use
     scored = agg.select("uid", F.col("_q").alias("mid"), score.alias("score"))
     ranked = top_scored(scored, ["uid"], None)
     return ranked.select("uid", F.col("rank").cast("int").alias("rank"), "mid", "score")
-
-
-def realtime_lists(events: DataFrame, ratings: DataFrame, sim: DataFrame) -> DataFrame:
-    """(uid, rank, mid, score): each user's real-time list as of their latest event.
-
-    ``rated`` is the rating table plus the user's own events; history is the events.
-    """
-    rated = ratings.select("uid", "mid").unionByName(events.select("uid", "mid"))
-    cands = stream_candidates(latest_events(events), sim, rated)
-    return stream_scores(cands, recent_history(events, HISTORY_USED), sim)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import maintenance
+from cinerank.operators import maintenance, realtime
 from cinerank.operators.stats import tags_per_movie
 from cinerank.plans.inputs import Tables
 from cinerank.schemas import MOVIE_COLUMNS, RATINGS
@@ -64,10 +64,27 @@ def run_load(spark: SparkSession, lines: DataFrame, out: Store | str) -> dict[st
     }
 
 
+def load_files(spark: SparkSession, movies: str, ratings: str, tags: str, out: Store | str) -> dict[str, str]:
+    """The loader job over the raw files themselves; returns the paths of the stored tables."""
+    return run_load(spark, raw_files.read_lines(spark, movies, ratings, tags), out)
+
+
+def run_web_ratings(ratings: DataFrame, changes: DataFrame, out: Store | str,
+                    history: DataFrame | None = None) -> dict[str, str]:
+    """Applies ratings from the web page: writes the new rating table, and each user's
+    recent ratings with these added to the ``history`` kept so far."""
+    recent = changes.select("uid", "mid", "score", "seq")
+    if history is not None:
+        recent = history.select("uid", "mid", "score", "seq").unionByName(recent)
+    return {"ratings": write_table(maintenance.upsert_ratings(ratings, changes), out, "ratings"),
+            "history": write_table(realtime.recent_history(recent), out, "recent_ratings")}
+
+
 def rating_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The stored rating table after all valid ratings from the web page."""
     t = Tables(spark, root)
-    changed = maintenance.upsert_ratings(t.ratings, maintenance.web_rating_changes(t.rating_requests, t.users))
-    return materialize(changed, "ratings")
+    changes = maintenance.web_rating_changes(t.rating_requests, t.users)
+    return spark.read.parquet(run_web_ratings(t.ratings, changes, work_folder(spark, "web_ratings"))["ratings"])
 
 
 def rating_requests_to_log(spark: SparkSession, root: str) -> DataFrame:

@@ -41,6 +41,3 @@ TABLES = {
 
 # A ranked list stored as one nested value per key: best entry first.
 RECS = T.ArrayType(T.StructType([T.StructField("mid", L), T.StructField("score", D)]))
-
-RATING_EVENTS = T.StructType([T.StructField("seq", L), T.StructField("uid", L), T.StructField("mid", L),
-                              T.StructField("score", D), T.StructField("timestamp", L)])
