@@ -40,7 +40,7 @@ INSIDE_P = frozenset("button label select".split())
 
 BOILERPLATE_TAGS = frozenset("nav header footer aside form fieldset dialog menu select button label address".split())
 BOILERPLATE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    consent contact cookie cookies disclaimer discussion footer form header login masthead menu modal nav navbar
+    consent contact cookie cookies copyright disclaimer discussion footer form header login masthead menu modal nav navbar
     navigation newsletter notice notices pagination popup promo promoted promotion recommended related replies search
     share sharing sidebar signup skip social sponsor sponsored subscribe tags toolbar widget""".split())
 CONTENT_WORDS = frozenset("article articlebody content entry main post story text".split())

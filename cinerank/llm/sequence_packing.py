@@ -171,8 +171,9 @@ def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = 2048, id_c
         packed["sequence_id"] += key[0] << 32
         return packed
 
+    # Dealt by place in the stored table, so that repeated rows do not all meet in one group.
     part = pieces.where(F.col("length") < capacity).withColumn(
-        "_group", F.pmod(F.xxhash64(id_col, "piece", "ids_crc32"), F.lit(groups)))
+        "_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     return part.groupBy("_group").applyInPandas(pack, full.schema).unionByName(full)
 
 
