@@ -13,7 +13,6 @@ import base64
 import itertools
 import os
 import zlib
-from bisect import bisect_right
 
 import numpy as np
 import pandas as pd
@@ -28,9 +27,6 @@ from cinerank.session import materialize
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEPARATOR = 0
 GROUP_PIECES = 8192
-# Bins that the search looks at, and passes in a row that may empty none before it stops.
-SEARCHED = 64
-PATIENCE = 8
 
 
 class Encoder:
@@ -94,48 +90,62 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def best_exchange(source: list[int], target: list[int], room: int, lengths: list[int]) -> tuple:
-    """The exchange that fills ``target`` most: (tokens gained, items given, items taken)."""
-    best = (0, (), ())
-    returned = [((), 0), *(((b,), lengths[b]) for b in target)]
-    pairs = [(pair, lengths[pair[0]] + lengths[pair[1]]) for pair in itertools.combinations(target, 2)]
-    two = [(pair, lengths[pair[0]] + lengths[pair[1]]) for pair in itertools.combinations(source, 2)]
-    for given, options in (([((a,), lengths[a]) for a in source], returned + pairs), (two, returned[1:])):
-        options = sorted(options, key=lambda option: option[1])
-        sizes = [size for _, size in options]
-        for items, size in given:
-            # The smallest return that still lets the given items fit.
-            at = bisect_right(sizes, size - room - 1)
-            if at < len(options) and best[0] < size - sizes[at]:
-                best = (size - sizes[at], items, options[at][0])
-    return best
+def choices(members: list[int], lengths: list[int]) -> list[tuple[int, ...]]:
+    """One or two pieces of a bin, once for each combination of lengths."""
+    by_length: dict[int, list[int]] = {}
+    for item in members:
+        by_length.setdefault(lengths[item], []).append(item)
+    singles = [(items[0],) for items in by_length.values()]
+    twins = [(items[0], items[1]) for items in by_length.values() if len(items) > 1]
+    return singles + twins + [(a, b) for (a,), (b,) in itertools.combinations(singles, 2)]
 
 
 def drain_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Moves and exchanges pieces between underfull bins while the sum of squared fills grows.
 
-    Tokens only move from an emptier bin to a fuller one. The search goes over the SEARCHED
-    emptiest bins and ends when no exchange is left, when PATIENCE passes have emptied no
-    bin, or when fewer bins are impossible.
+    One or two pieces of an emptier bin go to a fuller one, for none, one or two shorter ones.
+    Every underfull bin takes part. The search ends when no such exchange is left, or when
+    fewer bins are impossible.
     """
     fill = [sum(lengths[i] for i in members) for members in bins]
+    home = {item: b for b, members in enumerate(bins) for item in members}
     fewest = max(-(-sum(fill) // capacity), sum(length > capacity // 2 for length in lengths))
-    left, idle, moved = len(bins), 0, True
-    while moved and left > fewest and idle < PATIENCE:
-        moved, before = False, left
-        open_bins = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (fill[b], b))[:SEARCHED]
-        for source, target in itertools.product(open_bins, reversed(open_bins)):
-            if source == target or not 0 < fill[source] <= fill[target] < capacity:
-                continue
-            gain, given, taken = best_exchange(bins[source], bins[target], capacity - fill[target], lengths)
-            if gain:
+    left, moved = len(bins), True
+    while moved and left > fewest:
+        moved = False
+        order = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (-fill[b], b))
+        waiting = set(order)
+        offers: list[list[tuple[int, ...]]] = [[] for _ in range(capacity + 1)]
+        for b in order:
+            for items in choices(bins[b], lengths):
+                offers[sum(lengths[i] for i in items)].append(items)
+        sizes = sum(1 << size for size, offered in enumerate(offers) if offered)  # bit s: some offer has size s
+        for target in order:
+            # From here on the bin only receives, so all offers left are of emptier bins.
+            waiting.discard(target)
+            while 0 < fill[target] < capacity and left > fewest:
+                best = (0, 0, ())
+                for taken in [(), *choices(bins[target], lengths)]:
+                    back = sum(lengths[i] for i in taken)
+                    size = (sizes & ((1 << min(capacity, back + capacity - fill[target]) + 1) - 1)).bit_length() - 1
+                    best = max(best, (size - back, size, taken))
+                gain, size, taken = best
+                if not gain:
+                    break
+                given = offers[size].pop()
+                if not offers[size]:
+                    sizes ^= 1 << size
+                source = home[given[0]]
+                # Offers outdated by an earlier exchange of this pass are made anew in the next.
+                if source not in waiting or home[given[-1]] != source or fill[target] + gain <= fill[source]:
+                    continue
                 bins[source] = [i for i in bins[source] if i not in given] + list(taken)
                 bins[target] = [i for i in bins[target] if i not in taken] + list(given)
+                home.update(dict.fromkeys(given, target) | dict.fromkeys(taken, source))
                 fill[source] -= gain
                 fill[target] += gain
                 left -= not bins[source]
                 moved = True
-        idle = 0 if left < before else idle + 1
     return [members for members in bins if members]
 
 

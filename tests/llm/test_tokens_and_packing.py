@@ -108,6 +108,15 @@ def test_search_empties_a_bin_that_best_fit_leaves():
     assert all(sum(lengths[i] for i in members) <= 60 for members in final)
 
 
+def test_search_reaches_beyond_the_emptiest_bins():
+    # Best fit pairs the longest pieces; three pieces fit into nearly every bin.
+    lengths = [600 + i * 37 % 161 for i in range(2048)]
+    final = drain_bins(best_fit(lengths, 2048), lengths, 2048)
+    assert len(final) <= 1.02 * len(lengths) / 3
+    assert sorted(i for members in final for i in members) == list(range(len(lengths)))
+    assert all(sum(lengths[i] for i in members) <= 2048 for members in final)
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     texts, known = ODD_TEXTS[:7] + SPECIAL + ["🦙 new\nline"], unigram_library()
     file = f"{FOLDER}/piece_bpe_32k.model"
