@@ -2,9 +2,10 @@
 
 Counting rules reject very short and very repetitive texts. For the others a log-likelihood
 ratio decides: how much more likely the text's n-grams are in trusted documents than in the
-raw corpus. The n-grams are the last three characters of each word, hashed into a fixed
-number of buckets, so both multinomials have a fixed size, cover every document and also
-score words never seen before. The ratio is averaged over the words of a text.
+raw corpus. The n-grams are all runs of three characters of each word, its edges included,
+hashed into a fixed number of buckets, so both multinomials have a fixed size, cover every
+document and also score words never seen before. The ratio is averaged over the n-grams of
+a text.
 """
 
 from __future__ import annotations
@@ -17,16 +18,20 @@ BUCKETS = 1 << 16
 TRUSTED_SAMPLE = 20_000
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# Mean log ratio per word below which a text is rejected. Ordinary prose lies near 0;
-# mark-up debris, shouting and symbol noise lie below -2.
-MIN_RATIO = -1.0
+# Mean log ratio per n-gram below which a text is rejected. Ordinary prose lies near 0, also
+# where their labels were held out; random letters and symbol noise lie below -0.7.
+MIN_RATIO = -0.5
 
 WORDS = r"array_remove(split(coalesce({text}, ''), '[\\x20\\x09-\\x0D]+'), '')"
 
 
-def bucket_of(word: Column) -> Column:
-    """Bucket of a word's last three characters."""
-    return F.pmod(F.xxhash64(F.right(word, F.lit(3))), F.lit(BUCKETS)).cast("int")
+def word_grams(words: Column) -> Column:
+    """All runs of three characters of each word, where a word has a space on either side."""
+    return F.regexp_extract_all(F.concat(F.lit(" "), words, F.lit(" ")), F.lit(r"(?s)(?=(.[^\x20].))"), F.lit(1))
+
+
+def bucket_of(gram: Column) -> Column:
+    return F.pmod(F.xxhash64(gram), F.lit(BUCKETS)).cast("int")
 
 
 def trusted_ids(labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -45,8 +50,11 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     counts = (docs.select(F.col(id_col).alias("_id"), F.expr(WORDS.format(text=f"`{text_col}`")).alias("_words"))
               .join(F.broadcast(marks), F.col("_id") == F.col("_trusted"), "left")
               .select("_trusted", F.explode_outer("_words").alias("word")).where("word is not null")
-              .groupBy(bucket_of(F.col("word")).alias("bucket"))
-              .agg(F.count("_trusted").alias("target"), F.count(F.lit(1)).alias("raw")))
+              # Each distinct word is taken apart once.
+              .groupBy("word").agg(F.count("_trusted").alias("target"), F.count(F.lit(1)).alias("raw"))
+              .select("target", "raw", F.explode(word_grams(F.col("word"))).alias("gram"))
+              .groupBy(bucket_of(F.col("gram")).alias("bucket"))
+              .agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")))
     every = docs.sparkSession.range(BUCKETS).selectExpr("cast(id as int) as bucket", "0L as target", "0L as raw")
     return (counts.unionByName(every).groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("raw").alias("raw"))
             .agg(F.sort_array(F.collect_list(F.struct("bucket", "target", "raw"))).alias("all"),
@@ -83,8 +91,10 @@ def _judge(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> Da
         F.expr("cast(size(_lines) - size(array_distinct(_lines)) as long)").alias("n_dup_lines"),
         F.expr("""aggregate(transform(_repeated, (p, k) -> least(3, coalesce(get(_repeated, k + 1) - p, 3))),
                             0L, (total, covered) -> total + covered)""").alias("n_repeat_words"),
-        (F.aggregate("_words", F.lit(0.0), lambda total, word: total + F.get("_ratios", bucket_of(word)))
-         / F.expr("nullif(size(_words), 0)")).alias("log_ratio"),
+        # A word has as many n-grams as characters.
+        (F.aggregate(word_grams(F.array_join("_words", " ")), F.lit(0.0),
+                     lambda total, gram: total + F.get("_ratios", bucket_of(gram)))
+         / F.expr("nullif(length(array_join(_words, '')), 0)")).alias("log_ratio"),
     ).withColumn("base_failed", F.expr(
         f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")) \
         .withColumn("kept", F.expr(f"not base_failed and coalesce(log_ratio >= {MIN_RATIO}, false)"))
