@@ -226,10 +226,29 @@ class SecretField:
         return found
 
 
+def uncovered(text: str, secret: Secret, fixed: list[Secret]) -> list[Secret]:
+    """The parts of a finding that no finding of ``fixed`` covers, without quotes and space around them."""
+    parts, at = [], secret.start
+    for known in [*sorted(fixed, key=lambda s: s.start), Secret("", secret.end, secret.end, secret.end)]:
+        if known.end < at or known.start > secret.end:
+            continue
+        end = known.start
+        while known.kind == "assign" and end > at and not text[end - 1].isspace():
+            end -= 1  # the front of the name that the value is assigned to
+        part = text[at:end]
+        start = at + len(part) - len(part.lstrip(" \t\r\n\"'\\"))
+        end = at + len(part.rstrip(" \t\r\n\"'\\"))
+        if start < end:
+            parts.append(Secret(secret.kind, start, end, start))
+        at = max(at, known.end)
+    return parts
+
+
 def all_secrets(text: str, field: SecretField) -> list[Secret]:
-    """Pattern findings and those of the field that touch none of them, by start, then kind."""
+    """Pattern findings and what the field finds outside of them, by start, then kind."""
     fixed = pattern_secrets(text)
-    added = [s for s in field.secrets(text) if all(s.end <= f.start or f.end <= s.start for f in fixed)]
+    added = [part for s in field.secrets(text)
+             for part in uncovered(text, s, [f for f in fixed if f.start < s.end and s.start < f.end])]
     return sorted(fixed + added, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
