@@ -32,7 +32,7 @@ BLOCKS = frozenset("""html body article main section div nav header footer aside
     address details summary hr center select button label""".split())
 VOID = frozenset("hr".split())
 # Elements whose text is never shown, or shown outside the page's body.
-HIDDEN = frozenset("script style title textarea template noscript iframe svg math object".split())
+HIDDEN = frozenset("script style title textarea template noscript iframe svg object annotation annotation-xml".split())
 # An element on the left closes an open one of those on the right that it directly follows.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}}
@@ -147,7 +147,7 @@ class PageTree:
                                       or self.tags[self.open[-1]] == "p" and tag not in INSIDE_P):
             self.open.pop()
         names = " ".join(filter(None, (x for m in NAMES.finditer(attributes) for x in m.groups())))
-        self._add(tag, element_evidence(tag, names[:200]))
+        self._add(tag, element_evidence(tag, names))
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
 
