@@ -15,24 +15,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.texts import map_rows
+from cinerank.llm.texts import map_rows, word_grams, word_hashes
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_SHIFT = np.uint64(29)
-
-
-def word_grams(words: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of all runs of ``size`` neighbours of ``words``, themselves 64-bit hashes."""
-    count = max(0, len(words) - size + 1)
-    grams = np.zeros(count, dtype=np.uint64)
-    for k in range(size):
-        grams = (grams ^ words[k:k + count]) * _ODD
-        grams ^= grams >> _SHIFT
-    return grams
 
 
 def recurring_stretches(words: np.ndarray, size: int, shortest: int) -> list[tuple[int, int]]:
@@ -223,7 +211,7 @@ def periodic_runs(docs: DataFrame, shortest: int = 24, repeats: int = 3, id_col:
     def convert(rows):
         for key, text in rows:
             words = (text or "").encode().split()
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+            hashes = word_hashes(words)
             runs = find_runs(hashes, shortest, repeats) if len(words) >= shortest else []
             if runs:
                 keep = np.ones(len(words), dtype=bool)

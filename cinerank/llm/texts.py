@@ -7,7 +7,9 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +33,21 @@ def text_slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
     yield text[start:] if start else text
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash for each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+
+
+def word_grams(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all sequences of ``size`` neighbouring words, given by their hashes."""
+    count = max(0, len(words) - size + 1)
+    grams = np.zeros(count, dtype=np.uint64)
+    for k in range(size):
+        grams = (grams ^ words[k:k + count]) * np.uint64(0x9E3779B97F4A7C15)
+        grams ^= grams >> np.uint64(29)
+    return grams
+
+
 @lru_cache(maxsize=4)
 def worker_memory(name: str) -> dict:
     """A dictionary that lives as long as the Python process, so that tasks which follow each
