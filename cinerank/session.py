@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -47,12 +50,38 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/cinerank/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df, name: str):
+# Folders to delete, one list for each open block of temporary_tables.
+_open_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes at the end of the block what :func:`materialize` wrote inside it.
+
+    Results that read these tables must be used or written before the block ends.
+    """
+    folders: list[str] = []
+    token = _open_blocks.set((*_open_blocks.get(), folders))
+    try:
+        yield
+    finally:
+        _open_blocks.reset(token)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(df, name: str, outlive: bool = False):
     """Writes ``df`` below the shared work folder and returns the re-read table.
 
     Used for a result that several later steps read (a similarity table), so that its
-    lineage is cut on shared storage rather than recomputed or kept on one machine.
+    lineage is cut on shared storage rather than recomputed or kept on one machine. The table
+    stays until the block of :func:`temporary_tables` around the call ends; with ``outlive``
+    until the one around that block does.
     """
     path = work_folder(df.sparkSession, name)
+    blocks = _open_blocks.get()
+    if len(blocks) > outlive:
+        blocks[-1 - outlive].append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
