@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.texts import map_rows, word_grams, word_hashes
-from cinerank.session import materialize
+from cinerank.session import materialize, temporary_tables
 
 # Sequences at the first level have at least this many words; shorter ones repeat everywhere.
 FIRST_WORDS = 6
@@ -54,11 +54,13 @@ def stand_ins(words: np.ndarray, length: int, window: int) -> np.ndarray:
 def _sequences(words: np.ndarray, lengths: list[int], level: int, repeated: np.ndarray | None) -> np.ndarray:
     """Distinct sequences of a document to look at on a level, given the repeated ones of the level before."""
     length = lengths[level]
-    asked = stand_ins(words, length, lengths[min(level + 1, len(lengths) - 1)])
+    whole = None
     if repeated is not None:
         whole = word_grams(words, length)[np.isin(stand_ins(words, lengths[level - 1], length), repeated)]
-        asked = whole if level + 1 == len(lengths) else asked[np.isin(asked, whole)]
-    return np.unique(asked)
+        if level + 1 == len(lengths) or not len(whole):
+            return np.unique(whole)
+    asked = np.unique(stand_ins(words, length, lengths[min(level + 1, len(lengths) - 1)]))
+    return asked if whole is None else asked[np.isin(asked, whole)]
 
 
 def _compare_block(ids: list[int], found: list[np.ndarray], last: bool) -> Iterator[tuple[pa.Array, ...]]:
@@ -109,13 +111,15 @@ def _look_up(docs: DataFrame, lengths: list[int], level: int) -> DataFrame:
         if size:
             yield from (pa.RecordBatch.from_arrays(list(rows), names) for rows in _compare_block(ids, found, last))
 
-    compared = materialize(docs.mapInArrow(compare, "id long, sequence long, known array<long>"), "passage_sequences")
-    same = Window.partitionBy("sequence")
-    other = F.min("id").over(same) < (F.col("id") if last else F.max("id").over(same))
-    answered = (compared.where("sequence is not null").select("id", "sequence", other.alias("other")).where("other")
-                .groupBy("id").agg(F.collect_list("sequence").alias("known")))
-    return materialize(compared.where("known is not null").select("id", "known").unionByName(answered)
-                       .groupBy("id").agg(F.flatten(F.collect_list("known")).alias("repeated")), "repeated_sequences")
+    with temporary_tables(docs.sparkSession):
+        compared = materialize(docs.mapInArrow(compare, "id long, sequence long, known array<long>"), "passage_sequences")
+        same = Window.partitionBy("sequence")
+        other = F.min("id").over(same) < (F.col("id") if last else F.max("id").over(same))
+        answered = (compared.where("sequence is not null").select("id", "sequence", other.alias("other")).where("other")
+                    .groupBy("id").agg(F.collect_list("sequence").alias("known")))
+        return materialize(compared.where("known is not null").select("id", "known").unionByName(answered)
+                           .groupBy("id").agg(F.flatten(F.collect_list("known")).alias("repeated")),
+                           "repeated_sequences", outlive=True)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
