@@ -3,16 +3,12 @@ top lists and item similarity over factor tables.
 
 Factor tables are ``(id, features array<double>)``. Exhaustive scoring and all-pairs
 similarity go through the blocked products of ``pairs``. The approximate item similarity
-multiplies only vectors that share a random-hyperplane band key; the approximate user
-lists use random-projection LSH from ``pyspark.ml``. Both score every pair exactly.
+multiplies only vectors that share a random-hyperplane band key and scores every pair exactly.
+User lists over large catalogues are in ``reach``.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,45 +126,6 @@ def approx_item_similarity(item_factors: DataFrame, threshold: float = MIN_SCORE
     return found.select(F.col("a").alias("mid"), F.col("b").alias("sim_mid"), "score")
 
 
-def approx_user_recs(user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_K,
-                     min_score: float = MIN_SCORE, bucket_length: float = 1.0, num_tables: int = 6,
-                     seed: int = 11) -> DataFrame:
-    """Approximate per-user top k for catalogues too large to score exhaustively.
-
-    Users and items are embedded so that a dot product becomes a Euclidean distance
-    (with ``M`` the largest item norm, ``x = [i / M, sqrt(1 - |i|^2 / M^2)]`` and
-    ``y = [u / |u|, 0]``, so ``|x - y|^2 = 2 - 2 u.i / (|u| M)``). Random-projection LSH
-    proposes, per user, the items on the near side; candidates are re-scored with the exact dot product and ranked. Rows may be
-    missing, but every returned score is exact and above the cut-off.
-    """
-    items = item_factors.select("mid", F.col("features").cast("array<double>").alias("f"))
-    users = user_factors.select("uid", F.col("features").cast("array<double>").alias("g"))
-    sq = F.aggregate("f", F.lit(0.0), lambda acc, v: acc + v * v)
-    bound = items.agg(F.max(F.sqrt(sq)).alias("m")).first()["m"] or 0.0
-    if bound <= 0:
-        return user_factors.sparkSession.createDataFrame([], "uid long, rank int, mid long, score double")
-    longest = float(bound)
-    item_vec = items.select("mid", "f", array_to_vector(F.concat(
-        F.transform("f", lambda v: v / longest),
-        F.array(F.sqrt(F.greatest(F.lit(0.0), 1.0 - sq / longest ** 2))))).alias("vec"))
-    gnorm = F.sqrt(F.aggregate("g", F.lit(0.0), lambda acc, v: acc + v * v))
-    user_vec = users.where(gnorm > 0).select("uid", "g", gnorm.alias("_gn")).select(
-        "uid", "g", "_gn", array_to_vector(F.concat(F.transform("g", lambda v: v / F.col("_gn")),
-                                                    F.array(F.lit(0.0)))).alias("vec"))
-    lsh = BucketedRandomProjectionLSH(inputCol="vec", outputCol="hashes", bucketLength=bucket_length,
-                                      numHashTables=num_tables, seed=seed)
-    model = lsh.fit(item_vec.select("vec"))
-    # A pair with a positive score has |x - y|^2 < 2, whatever the length of the user's
-    # vector; the exact score decides afterwards.
-    radius = math.sqrt(2.0)
-    joined = model.approxSimilarityJoin(user_vec, item_vec, radius, distCol="_dist")
-    cand = joined.select(F.col("datasetA.uid").alias("uid"), F.col("datasetB.mid").alias("mid"),
-                         dot(F.col("datasetA.g"), F.col("datasetB.f")).alias("score"))
-    passing = cand.where(F.round("score", SCORE_DECIMALS) > min_score)
-    ranked = top_scored(passing, ["uid"], k)
-    return ranked.select("uid", F.col("rank").cast("int").alias("rank"), "mid", "score")
-
-
 def _dense_ids(ids: DataFrame, col: str) -> DataFrame:
     """(col, _ix): consecutive int numbers for the distinct ids.
 
