@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from cinerank.functions import java_trim, parse_decimal, parse_whole, split_keep_empty
 from cinerank.operators.joins import split_join
 from cinerank.operators.maintenance import RATING_MARKER
-from cinerank.operators.ranking import SCORE_DECIMALS, top_k_per_group, top_scored
+from cinerank.operators.ranking import SCORE_DECIMALS, pack_recs, top_k_per_group, top_scored
+from cinerank.schemas import RECS
 
 # History kept per user, history read when scoring, candidates per trigger, cut-off.
 HISTORY_KEPT, HISTORY_USED, CANDIDATES, MIN_SIM = 40, 20, 20, 0.6
@@ -77,6 +78,22 @@ def latest_events(events: DataFrame) -> DataFrame:
     return last.select("uid", "_e.mid", "_e.seq")
 
 
+def stored_similarity(movie_recs: DataFrame) -> DataFrame:
+    """(mid, sim_mid, score) of stored similar-movie lists (mid, recs), at any score. Of entries that
+    repeat a movie the last counts; entries with a null part are left out."""
+    entries = movie_recs.select("mid", F.posexplode("recs").alias("_pos", "_e")).where(
+        "_e.mid IS NOT NULL AND _e.score IS NOT NULL")
+    return entries.groupBy("mid", F.col("_e.mid").alias("sim_mid")).agg(F.max_by("_e.score", "_pos").alias("score"))
+
+
+def replayed_lists(events: DataFrame, ratings: DataFrame, sim: DataFrame) -> DataFrame:
+    """(uid, recs): the real-time list of every user with an event, computed in one go from all events."""
+    rated = ratings.select("uid", "mid").unionByName(events.select("uid", "mid"))
+    scores = stream_scores(stream_candidates(latest_events(events), sim, rated), recent_history(events), sim)
+    return events.select("uid").distinct().join(pack_recs(scores, "uid"), "uid", "left").select(
+        "uid", F.coalesce("recs", F.array().cast(RECS)).alias("recs"))
+
+
 def stream_candidates(triggers: DataFrame, sim: DataFrame, rated: DataFrame, k: int = CANDIDATES,
                       block_size: int = NEIGHBOUR_BLOCK) -> DataFrame:
     """(uid, mid, sim): the k most similar neighbours of each trigger's movie that the

@@ -26,6 +26,11 @@ ACCOUNT_CHANGES = T.StructType([T.StructField("change_id", L), T.StructField("us
                                 T.StructField("changed_at", TS)])
 SEARCH_REQUESTS = T.StructType([T.StructField("query_id", L), T.StructField("kind", S),
                                 T.StructField("text", S), T.StructField("requested_at", TS)])
+MOVIE_CHANGES = T.StructType([T.StructField("change_id", L), T.StructField("kind", S), T.StructField("mid", L),
+                              T.StructField("uid", L), T.StructField("tag", S), T.StructField("changed_at", TS)])
+# A ranked list stored as one nested value per key.
+RECS = T.ArrayType(T.StructType([T.StructField("mid", L), T.StructField("score", D)]))
+MOVIE_RECS = T.StructType([T.StructField("mid", L), T.StructField("recs", RECS)])
 
 TABLES = {
     "movies": MOVIES,
@@ -37,7 +42,6 @@ TABLES = {
     "rating_requests": RATING_REQUESTS,
     "account_changes": ACCOUNT_CHANGES,
     "search_requests": SEARCH_REQUESTS,
+    "movie_recs": MOVIE_RECS,
+    "movie_changes": MOVIE_CHANGES,
 }
-
-# A ranked list stored as one nested value per key: best entry first.
-RECS = T.ArrayType(T.StructType([T.StructField("mid", L), T.StructField("score", D)]))

@@ -1,20 +1,20 @@
 """The stream jobs over several micro-batches, with a stop and a restart, give what one
-batch gives; a replayed version changes nothing. The log lines are made up for the tests."""
+batch gives; a batch done again changes nothing. The log lines are made up for the tests."""
 
 from __future__ import annotations
 
 import datetime
+import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from cinerank.schemas import APP_LOG
-from cinerank.streaming import jobs, versioned
-
-
-@pytest.fixture(autouse=True)
-def frequent_snapshots(monkeypatch):
-    monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 2)
+from cinerank.plans.streams import realtime_replay
+from cinerank.schemas import APP_LOG, MOVIE_RECS
+from cinerank.session import materialize
+from cinerank.streaming import jobs
+from cinerank.streaming.buckets import buckets_of, read_buckets, write_buckets
 
 
 def _log(spark, folder: str, first: int, count: int) -> None:
@@ -37,7 +37,7 @@ def test_batches_and_a_restart_give_the_result_of_one_batch(spark):
                                 "mid long, sim_mid long, score double")
     results = []
     for name, batches in (("many", 1), ("one", None)):
-        store, log = jobs.RealtimeStore(f"{folder}/{name}/store"), f"{folder}/{name}/log"
+        store, log = jobs.UserStore(f"{folder}/{name}/store"), f"{folder}/{name}/log"
         opts = jobs.StreamOptions(f"{folder}/{name}/checkpoint", max_files_per_trigger=batches)
         _log(spark, log, 0, 20)
         _log(spark, log, 20, 20)
@@ -45,27 +45,57 @@ def test_batches_and_a_restart_give_the_result_of_one_batch(spark):
             jobs.run_to_end(jobs.start_realtime(spark, log, base, sim, store, opts))
         _log(spark, log, 40, 20)
         jobs.run_to_end(jobs.start_realtime(spark, log, base, sim, store, opts))
-        results.append([_rows(jobs.realtime_table(spark, store)), _rows(jobs.history_table(spark, store.history)),
-                        _rows(jobs.upserted_ratings(spark, base, store.overrides)),
-                        _rows(jobs.read_batches(spark, store.events, jobs.EVENTS))])
+        results.append([_rows(jobs.realtime_table(spark, store)), _rows(jobs.history_table(spark, store)),
+                        _rows(jobs.ratings_table(spark, store))])
     assert results[0] == results[1]
     assert all(results[0])
 
 
-def test_a_replayed_version_changes_nothing(spark):
-    folder = tempfile.mkdtemp(prefix="versions-", dir="/tmp")
-    table = versioned.VersionedTable(spark, folder, ["uid"], jobs.RATED)
-    table.create()
-    assert table.current().count() == 0
-    expected = {}
-    for version in range(1, 6):
-        rows = [(version, version * 10), (version, version * 10 + 1), (1, version)]
-        rows = rows[2:] if version == 1 else rows
-        expected.update({uid: {m for u, m in rows if u == uid} for uid, _ in rows})
-        for _ in range(2):
-            table.write(spark.createDataFrame(rows, jobs.RATED), version)
-        stored = {(row.uid, row.mid) for row in table.current().collect()}
-        assert stored == {(uid, mid) for uid, mids in expected.items() for mid in mids}
-    assert {row.uid for row in table.current(before=3).collect()} == {1, 2}
-    buckets = versioned.buckets_of(spark.createDataFrame([(3, 0)], jobs.RATED), "uid")
-    assert {row.mid for row in table.current(buckets=buckets).where("uid = 3").collect()} == {30, 31}
+def test_a_batch_done_again_changes_nothing(spark):
+    """The commit of the last batch is taken back, as if the job had died just before it."""
+    folder = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    store, opts = jobs.UserStore(f"{folder}/store"), jobs.StreamOptions(f"{folder}/checkpoint", max_files_per_trigger=1)
+    base = spark.createDataFrame([(1, 5, 3.0, 7), (1, 5, 4.0, 9), (9, 9, 1.0, 1)], jobs.RATINGS)
+    for first in (0, 20, 40):
+        _log(spark, f"{folder}/log", first, 20)
+    jobs.run_to_end(jobs.start_rating_upserts(spark, f"{folder}/log", base, store, opts))
+    before = _rows(jobs.ratings_table(spark, store)), _rows(jobs.history_table(spark, store))
+    commits = sorted(int(name) for name in os.listdir(f"{folder}/checkpoint/commits") if name.isdigit())
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        if os.path.exists(f"{folder}/checkpoint/commits/{name}"):
+            os.remove(f"{folder}/checkpoint/commits/{name}")
+    jobs.run_to_end(jobs.start_rating_upserts(spark, f"{folder}/log", base, store, opts))
+    assert (_rows(jobs.ratings_table(spark, store)), _rows(jobs.history_table(spark, store))) == before
+
+
+def test_a_batch_replaces_only_the_buckets_of_its_users(spark):
+    folder = tempfile.mkdtemp(prefix="buckets-", dir="/tmp")
+    rows = spark.range(200).selectExpr("id AS uid", "id AS mid", "1D AS score", "0L AS timestamp")
+    write_buckets(rows, "uid", folder)
+    touched = buckets_of(rows.where("uid < 3"), "uid")
+    files = {file for file in spark.read.parquet(folder).inputFiles()}
+    changed = read_buckets(spark, folder, jobs.RATINGS, touched).withColumn("score", F.lit(2.0))
+    write_buckets(materialize(changed, "changed"), "uid", folder, only_given=True)
+    after = read_buckets(spark, folder, jobs.RATINGS, None)
+    assert after.count() == 200
+    assert after.where("uid < 3 AND score = 2").count() == 3
+    kept = {file for file in spark.read.parquet(folder).inputFiles()} & files
+    assert len({file.split("bucket=")[1].split("/")[0] for file in kept}) == 32 - len(touched)
+    plan = read_buckets(spark, folder, jobs.RATINGS, touched)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [bucket" in plan
+
+
+@pytest.mark.parametrize("files", [1, 2])
+def test_lists_of_every_month_match_a_replay(spark, files):
+    """Made-up log of two months, in one or several files."""
+    root = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
+    lines = [(i, datetime.datetime(2026, 10 + i // 30, 1 + i % 28), f"x MOVIE_RATING_PREFIX:{i % 5}|{i * 7 % 23}|{i % 9 / 2 + 0.5}|{i}")
+             for i in range(60)]
+    spark.createDataFrame(lines, APP_LOG).repartition(files).write.parquet(f"{root}/app_log.parquet")
+    recs = [(a, [(b, 1 - abs(a - b) / 40) for b in range(23) if b != a] + [(None, 0.9), (a + 1, None)]) for a in range(20)]
+    spark.createDataFrame([*recs, (20, None), (21, [])], MOVIE_RECS).write.parquet(f"{root}/movie_recs.parquet")
+    spark.createDataFrame([(1, 3, 4.0, 1)], jobs.RATINGS).write.parquet(f"{root}/ratings.parquet")
+    rows = realtime_replay(spark, root).collect()
+    assert sorted((row.batch, row.uid) for row in rows) == [(month, uid) for month in (202610, 202611) for uid in range(5)]
+    assert all(row.matches for row in rows)
+    assert any(row.recs for row in rows)
