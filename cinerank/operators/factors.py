@@ -9,8 +9,10 @@ User lists over large catalogues are in ``reach``.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions import dot
@@ -141,27 +143,56 @@ def _dense_ids(ids: DataFrame, col: str) -> DataFrame:
             .select(col, (F.col("_start") + F.col("_at").bitwiseAND((1 << 33) - 1)).cast("int").alias("_ix")))
 
 
-def train_als(ratings: DataFrame, rank: int = ALS_RANK, iterations: int = ALS_ITERATIONS,
-              reg: float = ALS_REG, seed: int = 42, checkpoint_interval: int = 10):
-    """Explicit-feedback ALS on every rating row, with the score as given.
+@dataclass(frozen=True)
+class NumberedRatings:
+    """Ratings with the int ids that ALS needs, and the tables that lead back to the own ids."""
 
-    Returns ``(model, user_factors, item_factors)``, the factor tables keyed by the
-    original 64-bit ids with ``features`` as ``array<double>``. ALS needs int ids, so ids are
-    numbered for the training and mapped back afterwards.
-    """
+    data: DataFrame
+    users: DataFrame
+    items: DataFrame
+
+
+def number_ratings(ratings: DataFrame) -> NumberedRatings:
+    """Numbers the users and movies of the ratings, once for any number of fits."""
     users, items = _dense_ids(ratings, "uid"), _dense_ids(ratings, "mid")
     data = (ratings.join(users.withColumnRenamed("_ix", "_u"), "uid").join(items.withColumnRenamed("_ix", "_i"), "mid")
             .select("_u", "_i", F.col("score").cast("float").alias("score")))
+    return NumberedRatings(data, users, items)
+
+
+def train_als(ratings: DataFrame | NumberedRatings, rank: int = ALS_RANK, iterations: int = ALS_ITERATIONS,
+              reg: float = ALS_REG, seed: int = 42, checkpoint_interval: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Explicit-feedback ALS on every rating row, with the score as given.
+
+    Returns (user factors, item factors), keyed by the original 64-bit ids with ``features`` as
+    ``array<double>``.
+    """
+    numbered = ratings if isinstance(ratings, NumberedRatings) else number_ratings(ratings)
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="_u", itemCol="_i",
               ratingCol="score", implicitPrefs=False, coldStartStrategy="drop", seed=seed,
               checkpointInterval=checkpoint_interval, nonnegative=False)
-    model = als.fit(data)
+    model = als.fit(numbered.data)
 
     def named(factors: DataFrame, ids: DataFrame, col: str) -> DataFrame:
         return factors.join(ids, factors["id"] == ids["_ix"]).select(
             col, F.col("features").cast("array<double>").alias("features"))
 
-    return model, named(model.userFactors, users, "uid"), named(model.itemFactors, items, "mid")
+    return named(model.userFactors, numbered.users, "uid"), named(model.itemFactors, numbered.items, "mid")
+
+
+def save_factors(user_factors: DataFrame, item_factors: DataFrame, path: str, **setting: float) -> None:
+    """Saves a trained model: its factors under the ids of the rating table, and how it was trained."""
+    user_factors.write.mode("overwrite").parquet(f"{path}/user_factors")
+    item_factors.write.mode("overwrite").parquet(f"{path}/item_factors")
+    rows = [(name, float(value)) for name, value in setting.items()]
+    user_factors.sparkSession.createDataFrame(rows, "name string, value double").coalesce(1).write.mode("overwrite").parquet(
+        f"{path}/setting")
+
+
+def load_factors(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, dict[str, float]]:
+    """(user factors, item factors, setting) of a saved model."""
+    setting = {row.name: row.value for row in spark.read.parquet(f"{path}/setting").collect()}
+    return spark.read.parquet(f"{path}/user_factors"), spark.read.parquet(f"{path}/item_factors"), setting
 
 
 def factor_table(user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
@@ -177,10 +208,11 @@ def tune_grid(train: DataFrame, test: DataFrame, ranks=TUNING_RANKS, regs=TUNING
     Each fit is a distributed job; the loop only collects the one-row RMSE of each.
     Returns ``[(rank, reg, rmse, n_test)]``.
     """
-    out = []
+    out, numbered = [], number_ratings(train)
+    numbered = replace(numbered, data=materialize(numbered.data, "numbered_ratings"))
     for rank in ranks:
         for reg in regs:
-            _, uf, itf = train_als(train, rank=rank, iterations=iterations, reg=reg, seed=seed)
+            uf, itf = train_als(numbered, rank=rank, iterations=iterations, reg=reg, seed=seed)
             pred = predict_scores(test, uf, itf)
             row = rmse(test, pred).first()
             out.append((int(rank), float(reg), float(row["rmse"]), int(row["n"])))

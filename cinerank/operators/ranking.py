@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.schemas import RECS
+
 # Scores are compared after rounding to this many decimals so that sums computed in a
 # different order rank the same way.
 SCORE_DECIMALS = 6
@@ -52,9 +54,18 @@ def pack_recs(df: DataFrame, key: str, rank: str = "rank", mid: str = "mid",
         e["mid"].alias("mid"), e["score"].alias("score"))).alias("recs"))
 
 
+def best_entries(recs: Column, n: int) -> Column:
+    """The ``n`` best entries of a stored list in any order: by score descending, then mid. Entries
+    with a null part are left out; a null list gives an empty one."""
+    whole = F.filter(F.coalesce(recs, F.array().cast(RECS)),
+                     lambda e: e["mid"].isNotNull() & e["score"].isNotNull())
+    ordered = F.array_sort(F.transform(whole, lambda e: F.struct((-e["score"]).alias("_order"), e["mid"].alias("mid"))))
+    return F.transform(F.slice(ordered, 1, n), lambda e: F.struct(e["mid"].alias("mid"), (-e["_order"]).alias("score")))
+
+
 def unpack_recs(df: DataFrame, key: str, n: int | None = None) -> DataFrame:
-    """Long form ``(key, rank, mid, score)`` of a nested list; ``n`` keeps the first n."""
-    out = df.select(key, F.posexplode("recs").alias("_pos", "_e")).select(
+    """Long form ``(key, rank, mid, score)`` of a nested list: all entries as stored, or the best ``n``."""
+    recs = F.col("recs") if n is None else best_entries(F.col("recs"), n)
+    return df.select(key, F.posexplode(recs).alias("_pos", "_e")).select(
         key, (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_e.mid").alias("mid"),
         F.col("_e.score").alias("score"))
-    return out if n is None else out.where(F.col("rank") <= n)

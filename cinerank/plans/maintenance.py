@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinerank.operators import maintenance, realtime
 from cinerank.operators.stats import tags_per_movie
 from cinerank.plans.inputs import Tables
-from cinerank.schemas import MOVIE_COLUMNS, RATINGS
+from cinerank.schemas import MOVIE_COLUMNS, RATINGS, TAGS, USERS
 from cinerank.session import materialize, work_folder
 from cinerank.sources import json_exchange, raw_files
 from cinerank.sources.tables import Store, write_table
@@ -69,6 +69,17 @@ def load_files(spark: SparkSession, movies: str, ratings: str, tags: str, out: S
     return run_load(spark, raw_files.read_lines(spark, movies, ratings, tags), out)
 
 
+def import_files(spark: SparkSession, movies: str, ratings: str, tags: str, out: Store | str) -> DataFrame:
+    """Loads three raw files by path and returns, for each good movie line, (mid, name, ratings,
+    avg_score, tags) from the stored tables."""
+    paths = load_files(spark, movies, ratings, tags, out)
+    scores = spark.read.parquet(paths["ratings"]).groupBy("mid").agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg("score").alias("avg_score"))
+    return spark.read.parquet(paths["documents"]).join(scores, "mid", "left").select(
+        "mid", "name", F.coalesce("ratings", F.lit(0)).cast("long").alias("ratings"),
+        F.coalesce("avg_score", F.lit(0.0)).alias("avg_score"), "tags")
+
+
 def run_web_ratings(ratings: DataFrame, changes: DataFrame, out: Store | str,
                     history: DataFrame | None = None) -> dict[str, str]:
     """Applies ratings from the web page: writes the new rating table, and each user's
@@ -92,16 +103,47 @@ def rating_requests_to_log(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.rating_actions_to_events(t.rating_requests, t.users)
 
 
-def user_registration(spark: SparkSession, root: str) -> DataFrame:
+def run_registration(users: DataFrame, signups: DataFrame, out: Store | str) -> dict[str, str]:
+    """Writes the accepted sign-ups, and the user table with them added."""
+    spark = users.sparkSession
+    accepted = write_table(maintenance.register_users(users, signups), out, "accepted_signups")
+    added = spark.read.parquet(accepted).select(USERS.fieldNames())
+    return {"accepted": accepted, "users": write_table(users.select(USERS.fieldNames()).unionByName(added), out, "users")}
+
+
+def user_registration(spark: SparkSession, root: str, out: Store | str | None = None) -> DataFrame:
+    """The accepted sign-ups, which the stored user table now has too."""
     t = Tables(spark, root)
     signups = t.account_changes.where(F.col("kind") == "register")
-    return materialize(maintenance.register_users(t.users, signups), "users")
+    return spark.read.parquet(run_registration(t.users, signups, out or work_folder(spark, "registration"))["accepted"])
+
 
+def run_preferences(users: DataFrame, edits: DataFrame, out: Store | str) -> dict[str, str]:
+    """Writes the users with an edit, and the whole user table with their new preferences."""
+    spark = users.sparkSession
+    edited = write_table(maintenance.update_preferences(users, edits), out, "edited_users")
+    new = spark.read.parquet(edited).select("uid", "username", F.col("first").alias("_first"), F.col("prefgenres").alias("_new"))
+    # The owner of an edit may share the uid with another name, and the name with another uid.
+    updated = users.join(new, ["uid", "username"], "left").select(
+        "uid", "username", F.coalesce("_first", "first").alias("first"), "timestamp",
+        F.when(F.col("_first").isNull(), F.col("prefgenres")).otherwise(F.col("_new")).alias("prefgenres"))
+    return {"edited": edited, "users": write_table(updated, out, "users")}
 
-def preference_update(spark: SparkSession, root: str) -> DataFrame:
+
+def preference_update(spark: SparkSession, root: str, out: Store | str | None = None) -> DataFrame:
+    """The users with an edit, as the stored user table now has them."""
     t = Tables(spark, root)
     edits = t.account_changes.where(F.col("kind") == "pref")
-    return materialize(maintenance.update_preferences(t.users, edits), "users")
+    return spark.read.parquet(run_preferences(t.users, edits, out or work_folder(spark, "preferences"))["edited"])
+
+
+def run_tag_append(movies: DataFrame, stored: DataFrame, new_tags: DataFrame, order: list[str],
+                   out: Store | str) -> dict[str, str]:
+    """Writes the tag table with the new rows added, and the search documents with the tag text that
+    they extend."""
+    texts = maintenance.append_tags(movies, stored, new_tags, order)
+    return {"tags": write_table(stored.select(TAGS.fieldNames()).unionByName(new_tags.select(TAGS.fieldNames())), out, "tags"),
+            "documents": write_table(movies.join(texts, "mid", "left"), out, "search_documents")}
 
 
 def ratings_json_exchange(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -111,8 +153,6 @@ def ratings_json_exchange(spark: SparkSession, root: str, folder: str | None = N
     return json_exchange.read_json(spark, folder, RATINGS)
 
 
-
-
 # Reference SQL (DuckDB dialect) of the loaders and table updates.
 
 _TRIM = r"lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"

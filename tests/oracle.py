@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["movies", "ratings", "tags", "users", "file_lines", "app_log", "rating_requests",
-          "account_changes", "search_requests"]
+          "account_changes", "search_requests", "movie_recs", "movie_changes"]
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
