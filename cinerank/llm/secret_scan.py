@@ -1,11 +1,11 @@
 """Finds credentials in texts by fixed patterns and by a linear-chain random field.
 
 The patterns know assignments to telling names, cloud access ids and long hexadecimal
-strings. The random field reads every other long string with a digit in it. Its states are
-outside, begin and inside of a secret, so a key wrapped over lines is one secret; evidence
-comes from a string's shape, the words around it and the file it stands in; Viterbi finds
-the best states. Strings without a digit and short ones are always outside, which cuts a
-text into short independent chains.
+strings. The random field tags the words of a text as outside, begin or inside of a secret,
+so a key wrapped over lines is one secret. Evidence comes from a word's shape, the words
+around it and the file it stands in; Viterbi finds the best states. A plain word (under twenty
+letters, all capital or small but for the first) with no telling name or assignment before it
+speaks for nothing but outside. The field learns so, and such words part a text into independent chains.
 
 The field is trained on each run: on a bounded sample of the texts, labelled by the
 patterns, and on generated lines that show forms the sample may lack.
@@ -13,7 +13,6 @@ patterns, and on generated lines that show forms the sample may lack.
 
 from __future__ import annotations
 
-import hashlib
 import random
 import re
 import string
@@ -30,9 +29,14 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-LONG = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
-DIGIT = re.compile(r"[0-9]")
+WORD = re.compile(r"[A-Za-z0-9+/_.-]++=*")
+# A word that is not plain by itself, and what makes the words after it worth a look.
+ODD = re.compile(r"(?<![A-Za-z0-9+/_.-])(?![A-Z]{1,19}+[.]?+(?![A-Za-z0-9+/_.-]))"
+                 r"(?:[A-Za-z][a-z]{19}|[A-Za-z]?+[a-z]*+(?=[A-Z0-9+/_-]|[.][A-Za-z0-9]))[A-Za-z0-9+/_.-]*+=*")
 HINT = re.compile(r"(?i)passw|pwd|secret|token|key|auth|bearer|credential|private")
+LEAD = re.compile(HINT.pattern + "|[:=]")
+# Characters after a telling name in which it counts.
+NEAR = 32
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 # Texts of each sort, with and without a known secret, and characters of one that train the field.
@@ -42,8 +46,9 @@ GENERATED = 600
 STEPS = 150
 FORBIDDEN = -1e4
 
-EVIDENCE = ("any len8 len12 len16 len24 len40 digits hex upper_digits lower_digits mixed base64 dotted scrambled "
-            "hint assigned address whole_line code_file").split()
+EVIDENCE = ("any len0 len4 len8 len12 len16 len24 len40 digits hex upper_digits lower_digits mixed letters capitals camel "
+            "unspeakable base64 dotted scrambled hint assigned hint_assigned address whole_line code_file "
+            "hinted_long hinted_letters named dashed_letters path").split()
 INDEX = {name: i for i, name in enumerate(EVIDENCE)}
 
 
@@ -66,28 +71,47 @@ def pattern_secrets(text: str) -> list[Secret]:
     return found
 
 
-def chains(text: str) -> list[list[tuple[int, int]]]:
-    """Spans of long strings with a digit; neighbours with only white space or quotes
-    between them share a chain."""
+def chains(text: str, every: bool = False) -> list[list[tuple[int, int]]]:
+    """Spans of the words to tag. Plain words part chains; with ``every`` they are in them too."""
+    if every:
+        return [[match.span() for match in WORD.finditer(text)]]
+    spans = dict(match.span() for match in ODD.finditer(text))
+    read = 0
+    for lead in LEAD.finditer(text):
+        # From the word that the name is part of, or follows, to the last that starts near it.
+        at = max(read, lead.end())
+        while (match := WORD.search(text, at, lead.end() + 2 * NEAR)) and match.start() <= lead.end() + NEAR:
+            if match.start() not in spans and (match.start() == 0 or not WORD.match(text[match.start() - 1])):
+                spans[match.start()] = WORD.match(text, match.start()).end()
+            at = read = max(match.end(), spans.get(match.start(), 0))
     result: list[list[tuple[int, int]]] = []
-    for match in LONG.finditer(text):
-        if not match[0].isalpha() and DIGIT.search(match[0]):
-            start = match.start()
-            if result and start - result[-1][-1][1] <= 4 and not text[result[-1][-1][1]:start].strip(" \r\n\t\"'\\"):
-                result[-1].append(match.span())
-            else:
-                result.append([match.span()])
+    last = None
+    for span in sorted(spans.items()):
+        if last is not None and not WORD.search(text, last, span[0]):
+            result[-1].append(span)
+        else:
+            result.append([span])
+        last = span[1]
     return result
 
 
 def evidence(text: str, start: int, end: int, code_file: bool) -> list[int]:
-    """What speaks for or against the string at ``start`` being part of a secret."""
-    value, before = text[start:end].rstrip("."), text[max(0, start - 32):start]
+    """What speaks for or against the word at ``start`` being part of a secret."""
+    value, before = text[start:end].rstrip("."), text[max(0, start - NEAR):start]
     size = len(value)
-    found = ["any", "len8" if size < 12 else "len12" if size < 16 else "len16" if size < 24 else
-             "len24" if size < 40 else "len40"]
+    found = ["any", next(name for limit, name in ((4, "len0"), (8, "len4"), (12, "len8"), (16, "len12"), (24, "len16"),
+                                                  (40, "len24"), (1 << 62, "len40")) if size < limit)]
     upper, lower = value.lower() != value, value.upper() != value
-    if not (upper or lower):
+    digits = re.search("[0-9]", value)
+    if not digits:
+        found.append("letters" if lower else "capitals")
+        if re.search("[a-z][A-Z]", value):
+            found.append("camel")
+        if re.search("(?i)[bcdfghjklmnpqrstvwxz]{5}", value):
+            found.append("unspeakable")
+        if re.fullmatch("[a-zA-Z]+([-_][a-zA-Z]+){2,}", value):
+            found.append("dashed_letters")
+    elif not (upper or lower):
         found.append("digits")
     elif re.fullmatch("[0-9a-f]+", value):
         found.append("hex")
@@ -95,14 +119,19 @@ def evidence(text: str, start: int, end: int, code_file: bool) -> list[int]:
         found.append("mixed" if upper and lower else "upper_digits" if upper else "lower_digits")
     if re.search("[+/=]", value):
         found.append("base64")
+    if value.count("/") >= 2 and not digits:
+        found.append("path")
     if value.count(".") + value.count("-") >= 2:
         found.append("dotted")
-    if len(re.findall("[0-9]+", value)) >= 3 and (upper or lower) and "." not in value:
+    if digits and len(re.findall("[0-9]+", value)) >= 3 and (upper or lower) and "." not in value:
         found.append("scrambled")
-    if HINT.search(before) or HINT.search(value[:12]):
-        found.append("hint")
-    if re.search(r"""[:=]\s*["']?$""", before):
-        found.append("assigned")
+    hint, assigned = HINT.search(before), re.search(r"""[:=]\s*["']?$""", before)
+    if hint:
+        found += ["hint"] + ["hinted_long"] * (size >= 12) + ["hinted_letters"] * (not digits)
+    if assigned:
+        found += ["assigned"] + ["hint_assigned"] * bool(hint)
+    if HINT.search(value[:12]):
+        found.append("named")
     if before[-1:] == "@" or text[end:end + 1] == "@" or "://" in before[-10:]:
         found.append("address")
     if before[-1:] in ("", "\n") and text[end:end + 1] in ("", "\n"):
@@ -124,23 +153,41 @@ def generated_lines(count: int = GENERATED, seed: int = 7) -> list[tuple[str, li
     def some(alphabet: str, size: int) -> str:
         return "".join(rng.choices(alphabet, k=size - 1)) + rng.choice(string.digits)
 
+    def word() -> str:
+        return "".join(rng.choice("bcdfghklmnprstvw") + rng.choice("aeiou") for _ in range(rng.randrange(1, 5))) + rng.choice(
+            ["", "n", "s", "r", "ing"])
+
     base64 = string.ascii_letters + string.digits + "+/"
     lines = []
     for _ in range(count // 2):
         name = rng.choice(["pwd", "auth", "private_key", "credential", "access key", "Authorization: Bearer", "client key"])
-        value = some(rng.choice([base64[:62], base64, string.ascii_lowercase + string.digits]), rng.randrange(16, 64))
-        head = f"{rng.choice(['set', 'the', 'use'])} {name}{rng.choice([' = ', ': ', ' ', '="'])}"
+        sort = rng.random()
+        if sort < 0.2:
+            value = rng.choice("-_").join(word() + word() for _ in range(rng.randrange(3, 6)))
+        elif sort < 0.4:
+            value = "".join(rng.choices(rng.choice([string.ascii_letters, string.ascii_lowercase]), k=rng.randrange(16, 48)))
+        else:
+            value = some(rng.choice([base64[:62], base64, string.ascii_lowercase + string.digits]), rng.randrange(16, 64))
+        head = f"{rng.choice(['set', 'the', 'use'])} {name}{rng.choice([' = ', ': ', ' ', '=' + chr(34)])}"
+        if sort < 0.4 and name != "Authorization: Bearer":
+            head = head.rstrip(' "=:') + rng.choice([" = ", ": ", "="])
         if rng.random() < 0.3:
             value = "\n".join(some(base64, 64) for _ in range(rng.randrange(2, 6)))
             head = "-----BEGIN PRIVATE KEY-----\n"
-        lines.append((f"{head}{value}\n", [(len(head), len(head) + len(value))]))
+        lines.append((f"{head}{value}\n{word()} {word()}", [(len(head), len(head) + len(value))]))
         plain = rng.choice([
             f"call 555-{rng.randrange(1000, 9999)}-{rng.randrange(1000, 9999)} today",
             f"see https://example.org/{some(string.ascii_lowercase, 9)}/page-{rng.randrange(99)}.html",
             f"released 20{rng.randrange(10, 30)}-{rng.randrange(10, 12)}-{rng.randrange(10, 28)} as version {rng.randrange(9)}.12.{rng.randrange(99)}-beta",
             f"host{rng.randrange(99)}.example.com has address 10.{rng.randrange(99, 256)}.{rng.randrange(99)}.17",
             f"order {rng.randrange(10**9, 10**12)} shipped", f"key figures for quarter{rng.randrange(1, 5)}-2020 rose",
-            f"write to {some(string.ascii_lowercase, 9)}@mail{rng.randrange(9)}.example.com"])
+            f"write to {some(string.ascii_lowercase, 9)}@mail{rng.randrange(9)}.example.com",
+            f"the {rng.choice(['key', 'secret', 'token', 'author', 'private'])} {word()} {word()}: {word()} {word()} {word()}",
+            f"{rng.choice(['password', 'secret', 'key', 'auth'])}: {word()} {word()} {word()}",
+            f"state-of-the-art {word()}-{word()} and {word()}-{word()}-{word()}, {word().upper()} {word().title()}{word().title()}",
+            f"{word()}_{word()}_{word()} = {word()}({word()}.{word()}, key={word()})",
+            " ".join(word() + word() + word() + word() + word() for _ in range(3)),
+            " ".join(word() for _ in range(12)).capitalize() + "."])
         lines.append((plain, []))
     return lines
 
@@ -158,7 +205,9 @@ class SecretField:
         by_length: dict[int, list] = {}
         for text, spans in examples:
             code = is_code(text)
-            for chain in chains(text):
+            for chain in chains(text, every=len(text) < 500):
+                if not chain:
+                    continue
                 states, last = [], None
                 for start, end in chain:
                     owner = next((span for span in spans if start < span[1] and span[0] < end), None)
@@ -201,23 +250,26 @@ class SecretField:
             pairs = np.exp(ahead[:, t - 1, :, None] + self.move[:3] + (scores + behind)[:, t, None, :] - whole[..., None])
             slopes[1][:3] += (np.einsum("ra,rb->ab", truth[:, t - 1], truth[:, t]) - pairs.sum(axis=0)) / total
 
-    def secrets(self, text: str) -> list[Secret]:
-        """Spans that the best states mark as secrets."""
+    def secrets(self, text: str, every: bool = False) -> list[Secret]:
+        """Spans that the best states mark as secrets; ``every`` has all words tagged in one chain."""
         found: list[Secret] = []
         code = None
-        for chain in chains(text):
+        for chain in chains(text, every):
+            if not chain:
+                continue
             code = is_code(text) if code is None else code
             scores = [self.emit[evidence(text, start, end, code)].sum(axis=0) for start, end in chain]
-            best, back = scores[0] + self.move[3], []
-            for score in scores[1:]:
-                options = best[:, None] + self.move[:3]
-                back.append(options.argmax(axis=0))
-                best = options.max(axis=0) + score
-            state = int(best.argmax())
-            states = [state]
-            for came_from in reversed(back):
-                state = int(came_from[state])
-                states.append(state)
+            if len(chain) == 1:
+                states = [int((scores[0] + self.move[3]).argmax())]
+            else:
+                best, back = scores[0] + self.move[3], []
+                for score in scores[1:]:
+                    options = best[:, None] + self.move[:3]
+                    back.append(options.argmax(axis=0))
+                    best = options.max(axis=0) + score
+                states = [int(best.argmax())]
+                for came_from in reversed(back):
+                    states.append(int(came_from[states[-1]]))
             for (start, end), state in zip(chain, reversed(states), strict=True):
                 if state == BEGIN:
                     found.append(Secret("model", start, end, start))
@@ -247,8 +299,20 @@ def uncovered(text: str, secret: Secret, fixed: list[Secret]) -> list[Secret]:
 def all_secrets(text: str, field: SecretField) -> list[Secret]:
     """Pattern findings and what the field finds outside of them, by start, then kind."""
     fixed = pattern_secrets(text)
-    added = [part for s in field.secrets(text)
-             for part in uncovered(text, s, [f for f in fixed if f.start < s.end and s.start < f.end])]
+    # Findings of one kind do not overlap, so those that touch a span follow each other.
+    kinds = [sorted((s for s in fixed if s.kind == kind), key=lambda s: s.start) for kind in KINDS[:3]]
+    at = [0] * len(kinds)
+    added = []
+    for secret in field.secrets(text):
+        near = []
+        for k, known in enumerate(kinds):
+            while at[k] < len(known) and known[at[k]].end <= secret.start:
+                at[k] += 1
+            after = at[k]
+            while after < len(known) and known[after].start < secret.end:
+                near.append(known[after])
+                after += 1
+        added += uncovered(text, secret, near)
     return sorted(fixed + added, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
