@@ -8,7 +8,7 @@ grouped by an ordinary shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.session import materialize
@@ -54,9 +54,27 @@ def group_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def drop_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay when of equal texts only the largest id is kept."""
-    dropped = group_equal_texts(docs, id_col, text_col).where("not kept").select(id_col)
-    return docs.join(dropped, id_col, "left_anti")
+    """The rows of ``docs`` that stay when of equal texts only the largest id is kept.
+
+    A null text counts as empty. A row without an id stays only where no equal text has one.
+    Rows are told apart by id and text, so an id that stands on two texts loses neither; of rows
+    that repeat both, one stays.
+    """
+    groups = group_equal_texts(docs, id_col, text_col)
+    same = [F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha")]
+    dropped = groups.where("not kept").select(same).distinct()
+    repeated = (groups.where("kept and group_size > 1").select(same).groupBy("_id", "_sha")
+                .agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
+
+    def matches(rows: DataFrame) -> Column:
+        digest = F.sha2(F.coalesce(docs[text_col], F.lit("")).cast("binary"), 256)
+        return docs[id_col].eqNullSafe(rows["_id"]) & (digest == rows["_sha"])
+
+    # Only rows that repeat are shuffled to drop all but one of them.
+    some = docs.join(repeated, matches(repeated), "left_semi")
+    once = some.withColumn("_text", F.coalesce(text_col, F.lit(""))).dropDuplicates([id_col, "_text"]).select(*docs.columns)
+    gone = dropped.unionByName(repeated)
+    return docs.join(gone, matches(gone), "left_anti").unionByName(once)
 
 
 def equal_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -4,8 +4,12 @@ Equal sets are first folded into one. Each remaining set enters a number of sign
 trees, chosen by small groups of its minimum hashes, so that sets as similar as asked meet
 in one of them except with a probability of MISS. A tree's nodes hold the combined bitmap
 and the range of sizes of the sets below. Two nodes are compared only while their bitmaps
-and sizes allow an overlap large enough, and documents already linked are not compared
-again. Every link rests on an exact count of the common n-grams.
+and sizes allow an overlap large enough, and not at all once everything below them is
+linked. Every link rests on an exact count of the common n-grams.
+
+A group too large for one tree is dealt into parts that have some members in common. What
+these tie together needs no further comparison, so only sets outside the group's largest
+component meet the other parts, and the cost of near copies grows with their number.
 """
 
 from __future__ import annotations
@@ -26,10 +30,17 @@ from cinerank.session import materialize
 MISS = 1e-10
 HASHES_PER_TREE = 3
 LEAF = 16
-# Sets in a tree; larger groups are dealt into parts, and every two parts share a tree.
+# Sets and n-grams in a part of a tree; larger groups are dealt into several.
 TREE_SETS = 4096
-# Bits of the filter for documents that share a tree: 4 MB at any number of documents.
-FILTER_BITS = 1 << 25
+TREE_GRAMS = 1 << 23
+# Sets that all parts of a group have in common, on average.
+SHARED_SETS = 64
+# Bytes of the bitmaps of a tree at most; smaller bitmaps only prune less.
+BITMAP_BYTES = 1 << 26
+# Bits for each document in the filter for documents that share a tree, and in all: 64 MB.
+# A fuller filter lets through more texts than needed.
+BITS_EACH = 8
+FILTER_BITS = 1 << 29
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 
@@ -71,11 +82,14 @@ def tree_keys(grams: np.ndarray, count: int) -> list[int]:
 def probably_in(texts: DataFrame, members: DataFrame) -> DataFrame:
     """The rows of ``texts`` whose id is in ``members``, and a few others.
 
-    The ids are hashed into a bitmap of FILTER_BITS bits, which is broadcast, so no text is
-    shuffled to find out that it is not needed.
+    The ids are hashed into a bitmap of FILTER_BITS bits at most, which is broadcast, so no
+    text is shuffled to find out that it is not needed.
     """
+    count = members.agg(F.approx_count_distinct("id")).first()[0]
+    bits = min(FILTER_BITS, 1 << (BITS_EACH * count + 1).bit_length())
+
     def place(id_col: str) -> Column:
-        return F.pmod(F.xxhash64(id_col), F.lit(FILTER_BITS))
+        return F.pmod(F.xxhash64(id_col), F.lit(bits))
 
     bitmaps = (members.groupBy(F.bitmap_bucket_number(place("id")).alias("bucket"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place("id"))).alias("bitmap")))
@@ -110,12 +124,20 @@ class SignatureTree:
         return start, end, bits, int(sizes.min()), int(sizes.max()), int(self.hidden[start:end].max()), inner
 
 
-def tree_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between sets that overlap enough, as few as keep the same sets connected."""
-    order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), int(sets[i][0]), ids[i]))
+def tree_links(ids: list[int], sets: list[np.ndarray], percent: int, known: list | None = None) -> list[tuple[int, int]]:
+    """Links between sets that overlap enough, as few as keep the same sets connected.
+
+    ``known`` names for each set the component it is already in; links inside one are left out.
+    """
+    names = {name: i for i, name in enumerate(dict.fromkeys(known or ids))}
+    group = [names[name] for name in known or ids]
+    order = sorted(range(len(sets)), key=lambda i: (known is not None and group[i], len(sets[i]), int(sets[i][0]), ids[i]))
     ids, sets = [ids[i] for i in order], [sets[i] for i in order]
-    tree = SignatureTree(sets, 64 << max(0, (len(sets[-1]) // 16).bit_length()))
-    group = np.arange(len(sets))
+    group = np.array([group[i] for i in order])
+    width = 64 << max(0, (max(map(len, sets)) // 16).bit_length())
+    # A tree holds one bitmap for each set, and compares all pairs of two leaves at once.
+    affordable = 8 * BITMAP_BYTES // max(len(sets), LEAF * LEAF)
+    tree = SignatureTree(sets, max(64, min(width, 1 << affordable.bit_length() - 1)))
     links = []
 
     def possible(common, sizes):
@@ -127,6 +149,9 @@ def tree_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tup
         b_start, b_end, b_bits, b_low, b_high, b_hidden, b_inner = b
         if percent * b_low > 100 * a_high or percent * a_low > 100 * b_high:
             return
+        one = group[a_start]
+        if group[b_end - 1] == one and (group[a_start:a_end] == one).all() and (group[b_start:b_end] == one).all():
+            return
         if not possible(int(np.bitwise_count(a_bits & b_bits).sum()) + min(a_hidden, b_hidden), a_low + b_low):
             return
         if a_inner or b_inner:
@@ -156,71 +181,135 @@ def tree_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tup
     return links
 
 
-def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``id_col``, n_shingles, component_id.
-
-    Two documents link when ``100 * common >= percent * union`` of their n-gram sets;
-    component_id is the smallest id that links lead to. A null or empty text, and one
-    without words, has no n-grams and no links. A document without an id takes the component
-    of an equal set, if there is one. Rows with the same id are one document. Other columns
-    are ignored.
-    """
+def parts_of(sets: str, grams: str) -> Column:
+    """Parts into which a number of sets with a number of n-grams in all are dealt."""
+    return F.greatest(F.ceil(F.col(sets) / TREE_SETS), F.ceil(F.col(grams) / TREE_GRAMS)).cast("int")
+
+
+def across_parts(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Deals the sets of large groups over trees in which all of them meet but those that are
+    already in the group's largest component: id, digest, key, part, other, component."""
+    named = materialize(members.join(components.withColumnRenamed("node", "digest"), "digest", "left")
+                        .withColumn("component", F.coalesce("component", "digest")), "tree_components")
+    sizes = (named.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("grams"))
+             .groupBy("key").agg(F.max(F.struct("size", "grams", "component")).alias("largest"),
+                                 F.sum("size").alias("size"), F.sum("grams").alias("grams"))
+             .select("key", F.col("largest.component").alias("largest"), (F.col("size") - F.col("largest.size")).alias("size"),
+                     (F.col("grams") - F.col("largest.grams")).alias("grams"))
+             .where("size > 0").select("key", "largest", parts_of("size", "grams").alias("others")))
+    # The largest component takes the parts from 0, all other sets those from ``parts``.
+    linked, parts, others = F.col("component") == F.col("largest"), F.col("parts"), F.col("others")
+    place = F.xxhash64("digest")
+    return materialize(
+        named.drop("size").join(sizes, "key")
+        .withColumn("own", F.when(linked, F.pmod(place, parts)).otherwise(parts + F.pmod(place, others)).cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.when(linked, parts).otherwise(F.lit(0)), parts + others - 1)))
+        .select("id", "digest", "key", F.least("own", "with").alias("part"), F.greatest("own", "with").alias("other"),
+                "component"), "tree_members")
+
+
+def compare_texts(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """One row per row of ``docs``: its id, a hash of its text, n (size of its set), and first,
+    the id and hash of the first document of its group; null for a text without words."""
     trees = tree_count(percent)
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
+    def digest_of(grams: np.ndarray) -> bytes | None:
+        return xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None
+
     def describe(rows):
-        for key, text in rows:
+        for key, text, known_as in rows:
             grams = ngram_set(text or "", words)
-            yield (key, len(grams), xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None,
-                   tree_keys(grams, trees) if len(grams) else [])
+            yield key, known_as, len(grams), digest_of(grams), tree_keys(grams, trees) if len(grams) else []
 
-    described = materialize(map_rows(texts, describe, f"id {kind}, n long, digest binary, keys array<long>"),
-                            "ngram_sets")
+    described = materialize(map_rows(texts.withColumn("hash", text_hash("text")), describe,
+                                     f"id {kind}, hash long, n long, digest binary, keys array<long>"), "ngram_sets")
+    # Rows without an id come last.
+    rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "hash")
     classes = materialize(described.where("digest is not null").groupBy("digest")
-                          .agg(F.min("id").alias("id"), F.any_value("keys").alias("keys")), "ngram_classes")
+                          .agg(F.min(rank).alias("first"), F.any_value("keys").alias("keys"), F.any_value("n").alias("n")),
+                          "ngram_classes")
 
-    entries = classes.where("id is not null").select("id", F.explode("keys").alias("key"))
+    entries = classes.select("first.id", "digest", "n", F.explode("keys").alias("key"))
     # Trees with the same members are the same tree; one of them is enough.
-    shared = (entries.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("low"), F.max("id").alias("high"),
-                                         F.bit_xor(F.xxhash64("id")).alias("members"))
-              .where("size > 1").groupBy("size", "low", "high", "members").agg(F.min("key").alias("key")))
-    parts = F.ceil(F.col("size") / TREE_SETS)
-    placed = materialize(entries.join(shared.select("key", "size"), "key")
-                         .withColumn("parts", parts.cast("int"))
-                         .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-                         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-                         .select("id", "key", F.least("part", "other").alias("part"),
-                                 F.greatest("part", "other").alias("other")), "tree_members")
+    shared = (entries.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("grams"),
+                                         F.bit_xor(F.xxhash64("digest")).alias("members"),
+                                         F.sum(F.xxhash64("digest", F.lit(1)).cast("decimal(38)")).alias("sum"))
+              .where("size > 1").groupBy("size", "grams", "members", "sum").agg(F.min("key").alias("key")))
+    members = materialize(entries.join(shared.select("key", "size", parts_of("size", "grams").alias("parts")), "key"),
+                          "tree_members")
 
     def gather(rows):
-        for key, text in rows:
-            yield key, ngram_set(text or "", words).tobytes()
-
-    sets = map_rows(probably_in(texts, placed), gather, f"id {kind}, grams binary", chunk=256)
-    grown = (placed.join(sets, "id").select("key", "part", "other", "id", "grams")
-             .repartition("key", "part", "other").sortWithinPartitions("key", "part", "other"))
+        for _, text in rows:
+            grams = ngram_set(text or "", words)
+            yield digest_of(grams), grams.tobytes()
 
     def link(rows):
-        for _, members in itertools.groupby(rows, key=lambda row: row[:3]):
-            found = {row[3]: np.frombuffer(row[4], dtype=np.uint64) for row in members if row[4]}
+        for _, tree in itertools.groupby(rows, key=lambda row: row[:3]):
+            found = {row[3]: (np.frombuffer(row[5], dtype=np.uint64), row[4]) for row in tree}
             if len(found) > 1:
-                yield from tree_links(list(found), list(found.values()), percent)
+                sets, known = zip(*found.values(), strict=True)
+                yield from tree_links(list(found), list(sets), percent, None if None in known else list(known))
+
+    def links(placed: DataFrame) -> DataFrame:
+        sets = map_rows(probably_in(texts, placed), gather, "digest binary, grams binary", chunk=256)
+        grown = (placed.join(sets, "digest").select("key", "part", "other", "digest", "component", "grams")
+                 .repartition("key", "part", "other").sortWithinPartitions("key", "part", "other"))
+        return map_rows(grown, link, "a binary, b binary")
 
-    components = connected_components(map_rows(grown, link, f"a {kind}, b {kind}"))
-    named = classes.join(components, F.col("id") == F.col("node"), "left").select(
-        "digest", F.coalesce("component", "id").alias("component"))
-    return described.join(named, "digest", "left").select(
+    all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
+    in_all = F.pmod(F.xxhash64("digest", F.lit(1)), F.ceil(F.col("size") / SHARED_SETS)) == 0
+    own_part = F.array(F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int"))
+    components = connected_components(links(
+        members.withColumn("part", F.explode(F.when(in_all, all_parts).otherwise(own_part)))
+        .select("id", "digest", "key", "part", F.lit(0).alias("other"), F.lit(None).cast("binary").alias("component"))))
+
+    dealt = members.where("parts > 1")
+    if not dealt.isEmpty():
+        components = connected_components(components.unionByName(
+            links(across_parts(dealt, components)).toDF("node", "component")))
+
+    named = materialize(classes.select("digest", "first").join(components.withColumnRenamed("node", "digest"), "digest", "left")
+                        .withColumn("component", F.coalesce("component", "digest")), "ngram_components")
+    firsts = named.groupBy("component").agg(F.min("first").alias("first"))
+    return described.join(named.select("digest", "component").join(firsts, "component"), "digest", "left").select(
+        "id", "hash", "n", "first")
+
+
+def text_hash(text_col: Column | str) -> Column:
+    """Tells texts with the same id apart; a null text counts as empty."""
+    return F.xxhash64(F.coalesce(text_col, F.lit("")))
+
+
+def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: ``id_col``, n_shingles, component_id.
+
+    Two documents link when ``100 * common >= percent * union`` of their n-gram sets;
+    component_id is the smallest id that links lead to. A null or empty text, and one
+    without words, has no n-grams and no links. A very long text is compared as a whole. Rows
+    without an id link like others; a group of such rows alone has a null component_id. Rows
+    that repeat an id are compared each by its own text. Other columns are ignored; an empty
+    table gives an empty result.
+    """
+    return compare_texts(docs, words, percent, id_col, text_col).select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.coalesce("component", "id").alias("component_id"))
+        F.when(F.col("first").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("component_id"))
 
 
 def keep_one_of_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that link, directly or not, to one with a smaller id."""
-    dropped = similar_groups(docs, words, percent, id_col, text_col).where(f"component_id <> `{id_col}`").select(id_col)
-    return docs.join(dropped, id_col, "left_anti")
+    """The rows of ``docs`` without those that link, directly or not, to one with a smaller id.
+
+    Texts without words stay. Rows without an id go first; where an id stands on several
+    texts, each is judged by itself. Rows that repeat both id and text stay or go together.
+    """
+    first = F.col("first")
+    dropped = (compare_texts(docs, words, percent, id_col, text_col)
+               .where(first.isNotNull() & ~(first["id"].eqNullSafe(F.col("id")) & (first["hash"] == F.col("hash"))))
+               .select(F.col("id").alias("_id"), F.col("hash").alias("_hash")).distinct())
+    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_id")) & (text_hash(docs[text_col]) == F.col("_hash")), "left_anti")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

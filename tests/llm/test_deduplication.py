@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import time
 
 import duckdb
+import numpy as np
 from cinerank.llm import exact_dedup, similar_texts
 from cinerank.llm.components import connected_components
 
@@ -27,6 +29,7 @@ def test_a_frequent_text_and_odd_rows(spark):
     assert (got[None].keep_id, got[None].group_size, got[None].kept) == (4, 3, False)
     kept = exact_dedup.drop_equal_texts(docs)
     assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 4, 5, 6, 7, 8, last, *range(last + 1, len(texts))]
     assert exact_dedup.group_equal_texts(docs.limit(0)).count() == 0
 
 
@@ -67,6 +70,50 @@ def test_a_large_group_is_dealt_over_several_trees(spark, monkeypatch):
     assert {got[i].component_id for i in range(len(texts))} == {0}
 
 
+def test_repeated_and_missing_ids_lose_no_text(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, long), (5, long + " more"), (5, "a text of its own under the same id"), (7, "twice"), (7, "twice"),
+            (None, "twice"), (None, "no id"), (None, "no id"), (8, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = exact_dedup.drop_equal_texts(docs)
+    assert sorted(map(str, exact.collect())) == sorted(map(str, spark.createDataFrame(
+        [*rows[:4], rows[6], rows[9]], docs.schema).collect()))
+    near = similar_texts.keep_one_of_similar(docs)
+    assert sorted(map(str, near.collect())) == sorted(map(str, spark.createDataFrame(
+        [rows[0], *rows[2:5], *rows[6:]], docs.schema).collect()))
+    assert similar_texts.similar_groups(docs.limit(0)).count() == 0
+
+
+def test_large_groups_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "TREE_SETS", 8)
+    monkeypatch.setattr(similar_texts, "SHARED_SETS", 2)
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(150):
+        copy = list(base)
+        for _ in range(rng.choice([0, 1, 2, 3, 5, 8])):
+            copy[rng.randrange(60)] = f"n{rng.randrange(99)}"
+        texts.append(" ".join(copy))
+    for words, percent in ((3, 90), (3, 70)):
+        got = by_id(similar_texts.similar_groups(table(spark, texts), words, percent))
+        assert [tuple(got[i])[1:] for i in range(len(texts))] == brute_force(texts, words, percent)
+
+
+def test_near_copies_in_one_tree_take_time_in_proportion():
+    rng = np.random.default_rng(1)
+    base = rng.integers(1, 2**63, 200, dtype=np.uint64)
+
+    def seconds(count: int) -> float:
+        sets = [np.unique(np.append(base, np.uint64(i))) for i in range(count)]
+        started = time.process_time()
+        assert len(similar_texts.tree_links(list(range(count)), sets, 90)) == count - 1
+        return time.process_time() - started
+
+    seconds(100)
+    assert seconds(4000) < 8 * max(seconds(1000), 0.05)
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "x long, y long")).collect()}
