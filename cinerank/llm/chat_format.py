@@ -12,6 +12,7 @@ import hashlib
 import itertools
 import re
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +33,20 @@ class ChatTemplate:
         START: {"system", "user"}, "system": {"user"}, "user": {"assistant"}, "assistant": {"user"}})
     closing: frozenset = frozenset({"assistant"})
     trained: frozenset = frozenset({"assistant"})
+    # Beginnings of other control strings that a model knows; texts must not hold them either.
+    reserved: tuple = ("<|",)
+
+    def __post_init__(self):
+        if any(len(control) < 2 or "\\" in control for control in self.controls()):
+            raise ValueError("control strings have at least two characters and no backslash")
+
+    def controls(self) -> tuple[str, ...]:
+        return self.open_turn, self.close_turn, *self.reserved
 
     def turn_text(self, role: str, text: str) -> tuple[str, int, int]:
         """The formatted turn and the span of the (escaped) text in it."""
-        head = f"{self.open_turn}{escape(role, line=True)}\n"
-        body = escape(text)
+        head = f"{self.open_turn}{escape(role, self.controls(), line=True)}\n"
+        body = escape(text, self.controls())
         return f"{head}{body}{self.close_turn}\n", len(head), len(head) + len(body)
 
     def read_turn(self, formatted: str) -> tuple[str, str]:
@@ -46,9 +56,16 @@ class ChatTemplate:
         return unescape(role), unescape(text)
 
 
-def escape(text: str, line: bool = False) -> str:
-    """Breaks up every ``<|`` with a backslash; with ``line`` also escapes line feeds."""
-    text = text.replace("\\", "\\\\").replace("<|", "<\\|")
+@lru_cache
+def starts(controls: tuple[str, ...]) -> re.Pattern:
+    """Matches the first character of each of the given strings."""
+    shortest = [c for c in set(controls) if not any(c != other and c.startswith(other) for other in controls)]
+    return re.compile("|".join(f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in sorted(shortest)))
+
+
+def escape(text: str, controls: tuple[str, ...], line: bool = False) -> str:
+    """Breaks up every control string with a backslash; with ``line`` also escapes line feeds."""
+    text = starts(controls).sub(r"\g<0>\\", text.replace("\\", "\\\\"))
     return text.replace("\n", "\\\n") if line else text
 
 
@@ -64,7 +81,8 @@ def format_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     trained. ``accepted`` tells whether the role may follow the one before it. Turns with
     an unexpected role are formatted all the same. A null role or text counts as empty;
     turns with the same number follow by role and text; turns without a conversation id form
-    one conversation. Other columns are ignored.
+    one conversation. Very long texts are formatted whole. Other columns are ignored; an empty
+    table gives an empty result.
     """
     ordered = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                             F.coalesce("text", F.lit("")).alias("text"))

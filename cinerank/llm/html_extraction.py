@@ -45,7 +45,8 @@ BOILERPLATE_WORDS = frozenset("""ad ads advert advertisement adverts banner brea
     share sharing sidebar signup skip social sponsor sponsored subscribe tags toolbar widget""".split())
 CONTENT_WORDS = frozenset("article articlebody content entry main post story text".split())
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*(?:>|\Z)"""
+# A quote opens a value only directly after an equals sign; elsewhere in a tag it means nothing.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*(?:>|\Z)"""
                  r"""|<(?=/?[a-zA-Z])[^>]*\Z""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
@@ -147,7 +148,9 @@ class PageTree:
                                       or self.tags[self.open[-1]] == "p" and tag not in INSIDE_P):
             self.open.pop()
         names = " ".join(filter(None, (x for m in NAMES.finditer(attributes) for x in m.groups())))
-        self._add(tag, element_evidence(tag, names))
+        # The header of an article holds its headline, unlike that of the page.
+        headline = tag == "header" and any(self.tags[node] in ("article", "main") for node in self.open)
+        self._add(tag, () if headline else element_evidence(tag, names))
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
 
@@ -231,8 +234,9 @@ def extract_text(page: str, weights: list[float], coupling: float) -> str:
 def extract_pages(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages``: page_id, url, text, n_chars (code points of text).
 
-    A null or empty page, and a page without content, gives an empty text. Null ids and
-    repeated rows are passed through; other columns are ignored.
+    A null or empty page, and a page without content, gives an empty text; a very long page is
+    read whole. Null ids and repeated rows are passed through; other columns are ignored. An
+    empty table gives an empty result.
     """
     labelled = pages.where(F.col("html").contains("<article") & (F.length("html") < TRAINING_CHARS))
     weights, coupling = fit_weights([row.html for row in labelled.select("html").limit(TRAINING_PAGES).collect()])
