@@ -15,14 +15,29 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Month names in English (full and short), German, French and Spanish.
+MONTHS = [names.split() for names in (
+    "January February March April May June July August September October November December",
+    "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec",
+    "Januar Februar März April Mai Juni Juli August September Oktober November Dezember",
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre")]
+MONTH = "(?:" + "|".join(sorted({name for names in MONTHS for name in names}, key=lambda name: (-len(name), name))) + ")"
+YEAR, DAY = "(?:1[89]|2[01])[0-9]{2}", "(?:0?[1-9]|[12][0-9]|3[01])"
+# Country calling codes of one and two digits; all others have three.
+COUNTRY = "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 # Values that are looked for, in order of preference at the same place.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "address": rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9]|\.[0-9])",
-    "date": r"(?<![0-9-])(?:1[89]|2[01])[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])",
-    "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?<![A-Za-z0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![A-Za-z0-9])",
+    "date": (r"(?<![0-9./-])(?:" + "|".join(f"{YEAR}{gap}{DAY}{gap}{DAY}|{DAY}{gap}{DAY}{gap}{YEAR}" for gap in ("-", "/", r"\."))
+             + r")(?![0-9]|[./-][0-9])"
+             rf"|(?<![\p{{L}}0-9]){MONTH}\.? {DAY}(?:st|nd|rd|th)?,? {YEAR}(?![0-9])"
+             rf"|(?<![\p{{L}}0-9]){DAY}(?:\.|st|nd|rd|th|er)? (?:de )?{MONTH}\.?,?(?: de)? {YEAR}(?![0-9])"),
+    "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?<![A-Za-z0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![A-Za-z0-9])"
+             r"|(?<![A-Za-z0-9+])\+[1-9](?:[0-9]{7,14}|(?:[ .()/-]{0,2}[0-9]){7,14})(?![A-Za-z0-9])",
     "social": r"(?<![A-Za-z0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![A-Za-z0-9-])",
     "card": r"(?<![A-Za-z0-9])[0-9](?:[ -]?[0-9]){12,18}(?![A-Za-z0-9])",
 }
@@ -91,17 +106,18 @@ def check_digit(digits: Column) -> Column:
     return F.pmod(-F.aggregate(doubled, F.lit(0), lambda total, x: total + x), F.lit(10)).cast("string")
 
 
-def permute_digits(value: Column, key: str, kind: str, undo: bool, fixed: int | None = None,
+def permute_digits(value: Column, key: str, kind: str, undo: bool, head: Column | None = None,
                    checked: bool = False) -> Column:
     """Permutes the digits of a value and leaves its other characters in place.
 
-    All digits but the last ``fixed`` stay, if that is given. With ``checked`` the last digit
+    The digits of ``head``, with which the value begins, stay. With ``checked`` the last digit
     is computed anew. The same digits map alike however they are grouped.
     """
+    head = F.lit("") if head is None else head
+
     def build(digits: Column) -> Column:
         size = F.length(digits)
-        head = F.left(digits, size - fixed) if fixed else F.lit("")
-        body = F.right(digits, F.lit(fixed)) if fixed else F.left(digits, size - 1) if checked else digits
+        body = F.left(digits, size - 1) if checked else F.right(digits, size - F.length(head))
         changed = permute_characters(body, key, kind, undo)
         return let(F.concat(head, changed, check_digit(changed)) if checked else F.concat(head, changed), refill)
 
@@ -113,24 +129,71 @@ def permute_digits(value: Column, key: str, kind: str, undo: bool, fixed: int |
     return let(F.regexp_replace(value, "[^0-9]", ""), build)
 
 
+def move_day(day: Column, key: str, undo: bool) -> Column:
+    """Permutes a number of days since FIRST_DAY among the days up to the twelfth of a month, or
+    among the later ones, so that day and month of a written date stay as easy to tell apart."""
+    def once(known: Column) -> Column:
+        parts = F.array(F.floor(known / DAY_PARTS[1]).cast("int"), (known % DAY_PARTS[1]).cast("int"))
+        return let(feistel(parts, F.array(*map(F.lit, DAY_PARTS)), key, "date", undo),
+                   lambda moved: moved[0] * DAY_PARTS[1] + moved[1])
+
+    def late(known: Column) -> Column:
+        return F.dayofmonth(F.date_add(F.lit(FIRST_DAY).cast("date"), known)) > 12
+
+    # Walks on until the day is of the same sort; far fewer steps than these are ever needed.
+    return let(day, lambda known: F.aggregate(F.sequence(F.lit(1), F.lit(150)), once(known), lambda moved, _: F.when(
+        late(moved) == late(known), moved).otherwise(once(moved))))
+
+
+def move_date(value: Column, key: str, undo: bool) -> Column:
+    """The pseudonym of a date in the same spelling; null for a date that does not exist.
+
+    Of two numbers before a year the first is the day, unless only the second can be.
+    """
+    name = F.regexp_extract(value, MONTH, 0)
+    names = F.get(F.filter(F.array(*[F.array(*map(F.lit, names)) for names in MONTHS]),
+                           lambda names: F.array_contains(names, name)), F.lit(0))
+
+    def build(numbers: Column) -> Column:
+        first, second, third = (F.get(numbers, F.lit(i)) for i in range(3))
+        named, year_first = name != "", F.length(first) == 4
+        month_first = (first.cast("int") <= 12) & (second.cast("int") > 12)
+        parts = (F.when(named, F.array(second, F.array_position(names, name).cast("string"), first))
+                 .when(year_first, F.array(first, second, third))
+                 .when(month_first, F.array(third, first, second)).otherwise(F.array(third, second, first)))
+        start = F.lit(FIRST_DAY).cast("date")
+        day = F.date_diff(F.try_to_date(F.array_join(parts, "-"), "y-M-d"), start)
+        padded = F.when(named, first.startswith("0")).otherwise(~F.exists(numbers, lambda n: F.length(n) == 1))
+
+        def write(date: Column) -> Column:
+            year = F.date_format(date, "yyyy")
+            month, day = (F.when(padded, F.date_format(date, form * 2)).otherwise(F.date_format(date, form)) for form in "Md")
+            spelled = F.regexp_replace(F.regexp_replace(value, F.lit("(?<![0-9])[0-9]{1,2}(?![0-9])"), day), F.lit("[0-9]{4}"), year)
+            order = (F.when(year_first, F.array(year, month, day)).when(month_first, F.array(month, day, year))
+                     .otherwise(F.array(day, month, year)))
+            return (F.when(named, F.replace(spelled, name, F.get(names, F.month(date) - 1)))
+                    .otherwise(F.array_join(F.transform(order, lambda part, i: F.when(i == 0, part).otherwise(
+                        F.concat(F.regexp_extract(value, "[./-]", 0), part))), "")))
+
+        return F.when(day.isNotNull(), let(F.date_add(start, move_day(day, key, undo)), write))
+
+    return let(F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0)), build)
+
+
 def pseudonym(value: Column, key: str, undo: bool = False) -> Column:
     """The pseudonym of a value that matches one of PATTERNS; an invalid value stays."""
     def is_kind(kind: str) -> Column:
         return value.rlike(f"^(?:{PATTERNS[kind]})$")
 
-    start = F.lit(FIRST_DAY).cast("date")
-    day = F.date_diff(F.try_to_date(value, "yyyy-MM-dd"), start)
-    moved = let(feistel(F.array(F.floor(day / DAY_PARTS[1]).cast("int"), day % DAY_PARTS[1]),
-                        F.array(*map(F.lit, DAY_PARTS)), key, "date", undo),
-                lambda parts: F.date_add(start, parts[0] * DAY_PARTS[1] + parts[1]).cast("string"))
     octets = feistel(F.split(value, r"\.").cast("array<int>"), F.array(*[F.lit(256)] * 4), key, "address", undo)
     digits = F.regexp_replace(value, "[^0-9]", "")
+    country = F.when(value.startswith("+"), F.regexp_extract(digits, f"^(?:{COUNTRY})", 0)).otherwise("")
     valid_card = check_digit(F.left(digits, F.length(digits) - 1)) == F.right(digits, F.lit(1))
     return (F.when(value.contains("@"), F.concat(permute_characters(F.substring_index(value, "@", 1), key, "email", undo),
                                                  F.lit("@"), F.substring_index(value, "@", -1)))
             .when(is_kind("address"), F.array_join(octets.cast("array<string>"), "."))
-            .when(is_kind("date"), F.coalesce(moved, value))
-            .when(is_kind("phone"), permute_digits(value, key, "phone", undo, fixed=10))
+            .when(is_kind("date"), F.coalesce(move_date(value, key, undo), value))
+            .when(is_kind("phone"), permute_digits(value, key, "phone", undo, head=country))
             .when(is_kind("social"), permute_digits(value, key, "social", undo))
             .when(valid_card, permute_digits(value, key, "card", undo, checked=True))
             .otherwise(value))
@@ -140,8 +203,11 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
                  undo: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``id_col``, the text with pseudonyms, n_replaced.
 
-    ``undo`` with the same key restores the original texts. A null text stays null and has
-    no replacement. Null ids and repeated rows are passed through; other columns are ignored.
+    ``undo`` with the same key restores the original values. Their spelling comes back too, but
+    for two cases: a date with one-digit numbers can gain leading zeros, and a short month name
+    can become a full one. A null text stays null and has no replacement; a very long text is
+    searched whole. Null ids and repeated rows are passed through; other columns are ignored. An
+    empty table gives an empty result.
     """
     found = (docs.select(F.col(id_col), F.col(text_col).alias("_text"))
              # Most texts have neither a digit nor an address and skip the longer search.
