@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 MILLIS_CUTOFF = 100_000_000_000
 
 
-def epoch_seconds(col: Column) -> Column:
-    """Epoch seconds from a value in seconds or milliseconds (rounded down)."""
-    return F.when(col >= MILLIS_CUTOFF, F.floor(col / 1000)).otherwise(col).cast("bigint")
+def epoch_seconds(col: Column, unit: str = "either") -> Column:
+    """Epoch seconds, rounded down, from a value in "seconds", in "milliseconds" or in "either"."""
+    millis = {"seconds": F.lit(False), "milliseconds": F.lit(True), "either": col >= MILLIS_CUTOFF}[unit]
+    return F.when(millis, F.floor(col / 1000)).otherwise(col).cast("bigint")
 
 
 def yearmonth(seconds: Column) -> Column:

@@ -7,10 +7,10 @@ place; callers write the result as a new version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.functions import java_string_hash, ntz_epoch_millis, ntz_epoch_seconds, split_java_list
+from cinerank.functions import epoch_seconds, java_string_hash, ntz_epoch_millis, ntz_epoch_seconds, split_java_list
 from cinerank.operators.catalog import resolve_users
 from cinerank.operators.stats import tags_per_movie
 
@@ -35,6 +35,22 @@ def upsert_ratings(ratings: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.select("uid", "mid", "score", "timestamp").unionByName(updated)
 
 
+def on_scale() -> Column:
+    """Whether a rating's score is one of the ten half-star steps."""
+    return F.col("score").between(0.5, 5) & (F.col("score") * 2 == F.floor(F.col("score") * 2))
+
+
+def repair_ratings(ratings: DataFrame, unit: str = "either") -> DataFrame:
+    """One row per (uid, mid), as if every rating had been an upsert: the score of the latest row,
+    the highest one if several share its second, and the time of the earliest, in seconds.
+
+    Scores off the half-star scale are left out. ``unit`` is that of the stored times.
+    """
+    seconds = ratings.where(on_scale()).select("uid", "mid", "score", epoch_seconds(F.col("timestamp"), unit).alias("timestamp"))
+    return seconds.groupBy("uid", "mid").agg(
+        F.max(F.struct("timestamp", "score"))["score"].alias("score"), F.min("timestamp").alias("timestamp"))
+
+
 def web_rating_changes(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Rating-page requests with a known username and a 1..10 star value, as changes:
     score = stars / 2, timestamp = request time in epoch seconds, seq = request_id."""

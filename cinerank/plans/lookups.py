@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import catalog
+from cinerank.operators import catalog, realtime
 from cinerank.plans.inputs import Tables
+from cinerank.plans.streams import RATING_EVENT_STREAM_SQL
+from cinerank.schemas import RATINGS
 from cinerank.session import materialize
 
 
@@ -39,6 +41,18 @@ def rating_exists(spark: SparkSession, root: str) -> DataFrame:
     return catalog.ratings_exist(resolved, t.ratings).select("request_id", "uid", "mid", "rated")
 
 
+def rating_event_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The stored ratings behind the rating events of the application log, with the user's name.
+
+    Rows come as often as they are stored, however many events their user and movie have.
+    """
+    t = Tables(spark, root)
+    events = realtime.good_events(realtime.judge_events(realtime.log_payloads(t.app_log)))
+    names = t.users.groupBy("uid").agg(F.min("username").alias("username"))
+    return catalog.find_ratings(t.ratings, events.select("uid", "mid").distinct()).join(names, "uid", "left").select(
+        *RATINGS.fieldNames(), "username")
+
+
 def user_rated_movies(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return catalog.user_rated_movies(t.ratings, t.movies)
@@ -56,6 +70,12 @@ def movie_search_documents(spark: SparkSession, root: str) -> DataFrame:
 _BY_NAME = "(SELECT username, min(uid) AS uid, arg_min(first, uid) AS first FROM users GROUP BY username)"
 _AVERAGES = "(SELECT mid, avg(score) AS avg FROM ratings GROUP BY mid)"
 
+RATING_EVENT_LOOKUP_SQL = f"""
+SELECT r.uid, r.mid, r.score, r.timestamp, u.username
+FROM ratings r SEMI JOIN ({RATING_EVENT_STREAM_SQL}) e ON r.uid = e.uid AND r.mid = e.mid
+LEFT JOIN (SELECT uid, min(username) AS username FROM users GROUP BY uid) u ON r.uid = u.uid
+"""
+
 MOVIE_DETAILS_SQL = f"""
 SELECT m.mid, m.name, m.descri, m.timelong, m.issue, m.shoot, m.language, m.genres, m.actors, m.directors,
        coalesce(a.avg, 0.0) AS avg_score

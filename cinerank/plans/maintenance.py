@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import maintenance, realtime
 from cinerank.operators.stats import tags_per_movie
 from cinerank.plans.inputs import Tables
-from cinerank.schemas import MOVIE_COLUMNS, RATINGS, TAGS, USERS
+from cinerank.schemas import MOVIE_COLUMNS, MOVIES, RATINGS, TAGS, USERS
 from cinerank.session import materialize, work_folder
 from cinerank.sources import json_exchange, raw_files
 from cinerank.sources.tables import Store, write_table
@@ -50,23 +52,50 @@ def catalog_load_and_index(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out["documents"])
 
 
-def run_load(spark: SparkSession, lines: DataFrame, out: Store | str) -> dict[str, str]:
+def run_load(spark: SparkSession, lines: DataFrame, out: Store | str, on_error: str = "skip",
+             unit: str = "seconds") -> dict[str, str]:
     """The loader job: typed movie, rating and tag tables, the quarantine of bad lines and
-    the search documents, each replacing its table."""
-    movies = raw_files.load_movie_lines(lines)
-    tags = raw_files.load_tag_lines(lines)
+    the search documents, each replacing its table. Options as in ``sources.raw_files``."""
+    movies = raw_files.load_movie_lines(lines, on_error)
+    tags = raw_files.load_tag_lines(lines, on_error, unit)
     return {
         "movies": write_table(movies.drop("line_id"), out, "movies"),
-        "ratings": write_table(raw_files.load_rating_lines(lines).drop("line_id"), out, "ratings"),
+        "ratings": write_table(raw_files.load_rating_lines(lines, on_error, unit).drop("line_id"), out, "ratings"),
         "tags": write_table(tags.drop("line_id"), out, "tags"),
         "rejects": write_table(raw_files.reject_lines(lines), out, "file_line_rejects"),
         "documents": write_table(loaded_documents(movies, tags), out, "search_documents"),
     }
 
 
-def load_files(spark: SparkSession, movies: str, ratings: str, tags: str, out: Store | str) -> dict[str, str]:
+def load_files(spark: SparkSession, movies: str, ratings: str, tags: str, out: Store | str, on_error: str = "skip",
+               unit: str = "seconds") -> dict[str, str]:
     """The loader job over the raw files themselves; returns the paths of the stored tables."""
-    return run_load(spark, raw_files.read_lines(spark, movies, ratings, tags), out)
+    return run_load(spark, raw_files.read_lines(spark, movies, ratings, tags), out, on_error, unit)
+
+
+def import_whole_files(lines: DataFrame, out: Store | str, parts: tuple[str, ...] = (), unit: str = "either") -> DataFrame:
+    """Loads files of which every line is good, and refuses the others as a whole.
+
+    Lines with equal values of the columns ``parts`` belong to one delivered file of their kind.
+    Writes the tables and a report with one row per delivered file: file, ``parts``, lines, loaded
+    (rows it brought), first_bad (its first bad line), newest (its latest time). Returns the report.
+    """
+    spark, reports = lines.sparkSession, []
+    for file, name, schema in ((raw_files.MOVIE_FILE, "movies", MOVIES), (raw_files.RATING_FILE, "ratings", RATINGS),
+                               (raw_files.TAG_FILE, "tags", TAGS)):
+        judged = raw_files.judge_lines(lines, file, parts, unit)
+        time = F.col("timestamp") if "timestamp" in judged.columns else F.lit(None).cast("long")
+        report = judged.groupBy("file", *parts).agg(
+            F.count(F.lit(1)).alias("lines"), F.min(F.when(F.col("reason").isNotNull(), F.col("line_id"))).alias("first_bad"),
+            F.max(time).alias("newest"))
+        good = F.col("first_bad").isNull()
+        report = materialize(report.select("file", *parts, "lines", F.when(good, F.col("lines")).otherwise(0).alias("loaded"),
+                                           "first_bad", F.when(good, F.col("newest")).alias("newest")), "delivered_files")
+        refused = report.where(~good).select("file", *(F.col(part).alias(f"_{part}") for part in parts))
+        same = [judged["file"] == refused["file"], *(judged[part].eqNullSafe(refused[f"_{part}"]) for part in parts)]
+        write_table(judged.join(refused, same, "left_anti").select(schema.fieldNames()), out, name)
+        reports.append(report)
+    return spark.read.parquet(write_table(reduce(DataFrame.unionByName, reports), out, "delivered_files"))
 
 
 def import_files(spark: SparkSession, movies: str, ratings: str, tags: str, out: Store | str) -> DataFrame:
@@ -98,6 +127,17 @@ def rating_upsert(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(run_web_ratings(t.ratings, changes, work_folder(spark, "web_ratings"))["ratings"])
 
 
+def run_rating_repair(ratings: DataFrame, out: Store | str, unit: str = "either") -> dict[str, str]:
+    """Writes the repaired rating table, and the rows with a score off the scale as they were."""
+    return {"off_scale": write_table(ratings.where(~maintenance.on_scale()), out, "ratings_off_scale"),
+            "ratings": write_table(maintenance.repair_ratings(ratings, unit), out, "ratings")}
+
+
+def rating_table_repair(spark: SparkSession, root: str, out: Store | str | None = None) -> DataFrame:
+    """The rating table with each user's opinion of a movie once and all times in seconds."""
+    return spark.read.parquet(run_rating_repair(Tables(spark, root).ratings, out or work_folder(spark, "rating_repair"))["ratings"])
+
+
 def rating_requests_to_log(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return maintenance.rating_actions_to_events(t.rating_requests, t.users)
@@ -241,6 +281,12 @@ UNION ALL
 SELECT t.uid, t.mid, t.score, coalesce(s.st, t.first_ts) AS timestamp FROM t LEFT JOIN s USING (uid, mid)
 """
 
+RATING_TABLE_REPAIR_SQL = """
+WITH s AS (SELECT uid, mid, score, CASE WHEN timestamp >= 100000000000 THEN timestamp // 1000 ELSE timestamp END AS ts
+           FROM ratings WHERE score IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5))
+SELECT uid, mid, first(score ORDER BY ts DESC, score DESC) AS score, min(ts) AS timestamp FROM s GROUP BY uid, mid
+"""
+
 RATING_REQUESTS_TO_LOG_SQL = f"""
 WITH e AS (SELECT r.request_id AS seq, u.uid, r.mid, round(CAST(r.ui_score AS DOUBLE) / 2, 2) AS score,
                   CAST(floor(epoch(r.requested_at)) AS BIGINT) AS timestamp

@@ -6,8 +6,11 @@ from __future__ import annotations
 import tempfile
 from pathlib import Path
 
+import pytest
+
 from cinerank.operators import catalog, factors
 from cinerank.plans import maintenance
+from cinerank.sources import raw_files
 
 
 def test_raw_files_are_loaded_from_their_paths(spark):
@@ -53,3 +56,19 @@ def test_item_similarity_plans_no_nested_loop(spark):
     items = spark.createDataFrame([(i, [1.0, i / 9]) for i in range(9)], "mid long, features array<double>")
     plan = factors.item_similarity(items)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_strict_loading_fails_and_refuses_whole_files(spark):
+    # Made-up rating lines; the last of the second delivery is broken.
+    rows = [(1, "1,2,4.5,1700000000000", 0), (2, "1,3,4.5,1700000000", 0), (3, "1,4,4.5,7", 1), (4, "broken", 1)]
+    lines = spark.createDataFrame([(i, "ratings.csv", line, part) for i, line, part in rows],
+                                  "line_id long, file string, line string, delivery long")
+    assert raw_files.load_rating_lines(lines).count() == 3
+    assert [row.timestamp for row in raw_files.load_rating_lines(lines.limit(1), "fail", "milliseconds").collect()] == [1700000000]
+    with pytest.raises(Exception, match="ratings.csv, line 4: fewer than 4 fields"):
+        raw_files.load_rating_lines(lines, "fail").collect()
+    out = tempfile.mkdtemp(prefix="strict-", dir="/tmp")
+    report = maintenance.import_whole_files(lines, out, ("delivery",))
+    assert sorted(map(tuple, report.collect())) == [("ratings.csv", 0, 2, 2, None, 1700000000), ("ratings.csv", 1, 2, 0, 4, None)]
+    assert sorted(row.mid for row in spark.read.parquet(f"{out}/ratings.parquet").collect()) == [2, 3]
+    assert spark.read.parquet(f"{out}/movies.parquet").count() == 0

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cinerank.plans import lookups
 from cinerank.plans import maintenance as m
 from tests.oracle import assert_same_rows
 
@@ -17,6 +18,8 @@ CASES = [
     (m.rating_requests_to_log, m.RATING_REQUESTS_TO_LOG_SQL),
     (m.preference_update, m.PREFERENCE_UPDATE_SQL),
     (m.user_registration, m.USER_REGISTRATION_SQL),
+    (m.rating_table_repair, m.RATING_TABLE_REPAIR_SQL),
+    (lookups.rating_event_lookup, lookups.RATING_EVENT_LOOKUP_SQL),
     (m.ratings_json_exchange, m.RATINGS_JSON_EXCHANGE_SQL),
 ]
 

@@ -10,7 +10,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.plans.streams import realtime_replay
+from cinerank.operators import realtime
+from cinerank.operators.maintenance import web_rating_changes
+from cinerank.plans.inputs import Tables
+from cinerank.plans.maintenance import rating_upsert
+from cinerank.plans.streams import follow_web_ratings, realtime_replay, web_rating_cycle
 from cinerank.schemas import APP_LOG, MOVIE_RECS
 from cinerank.session import materialize
 from cinerank.streaming import jobs
@@ -99,3 +103,25 @@ def test_lists_of_every_month_match_a_replay(spark, files):
     assert sorted((row.batch, row.uid) for row in rows) == [(month, uid) for month in (202610, 202611) for uid in range(5)]
     assert all(row.matches for row in rows)
     assert any(row.recs for row in rows)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_web_ratings_reach_table_history_and_lists(spark, name):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    t = Tables(spark, root)
+    requests = t.rating_requests.repartition(7)
+    store = follow_web_ratings(requests, t.users, t.ratings, t.movie_recs, tempfile.mkdtemp(prefix="cycle-", dir="/tmp"), 2)
+    assert _rows(jobs.ratings_table(spark, store)) == _rows(rating_upsert(spark, root))
+    events = web_rating_changes(t.rating_requests, t.users)
+    assert _rows(jobs.history_table(spark, store)) == _rows(realtime.recent_history(events))
+    lists = {row.uid: row.recs for row in jobs.realtime_table(spark, store).collect()}
+    replayed = {row.uid: row.recs for row in realtime.replayed_lists(
+        events, t.ratings, realtime.stored_similarity(t.movie_recs)).collect()}
+    assert lists.keys() == replayed.keys() and any(lists.values())
+    for uid, recs in lists.items():
+        assert [entry.mid for entry in recs] == [entry.mid for entry in replayed[uid]]
+        assert [entry.score for entry in recs] == pytest.approx([entry.score for entry in replayed[uid]])
+    if name == "sf0.001":
+        whole = {row.uid: row.recs for row in web_rating_cycle(spark, root).collect()}
+        assert {uid: [entry.mid for entry in recs] for uid, recs in whole.items()} == {
+            uid: [entry.mid for entry in recs] for uid, recs in lists.items()}
