@@ -110,8 +110,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     n_dup_lines the lines with a word that repeat an earlier line; n_repeat_words the words
     inside three-word windows that occur more than once in the text. A null text counts as
     empty, has a null log_ratio and fails. Without trusted documents every ratio measures
-    only distance from an even spread, and still has a value. Null ids and repeated rows are
-    judged row by row.
+    only distance from an even spread, and still has a value. In a corpus of fewer n-grams than
+    BUCKETS, smoothing lowers the ratio of all texts unless most documents are trusted. Null ids
+    and repeated rows are judged row by row, very long texts as a whole. An empty table gives an
+    empty result.
     """
     return _judge(docs, labels, id_col, text_col).select(F.col(f"_row.{id_col}"), "n_words", "word_chars", "n_symbols",
                                                          "n_dup_lines", "n_repeat_words", "log_ratio", "base_failed",
