@@ -12,11 +12,12 @@ from cinerank.operators import catalog, genres, maintenance, search, stats
 from cinerank.operators.ranking import best_entries
 from cinerank.plans.inputs import Tables
 from cinerank.plans.maintenance import run_web_ratings
-from cinerank.plans.search import run_search_index, write_index
+from cinerank.plans.search import BUILD_SEARCH_INDEX_SQL, refresh_index, run_search_index, write_index, write_index_by_movie
 from cinerank.plans.statistics import genre_lists
-from cinerank.schemas import TAGS
+from cinerank.schemas import POSTINGS, TAGS
 from cinerank.session import work_folder
 from cinerank.sources.tables import Store, read_table, write_table
+from cinerank.streaming.buckets import read_buckets
 
 SIMILAR_SHOWN = 6
 
@@ -89,6 +90,27 @@ def home_page_refresh(spark: SparkSession, root: str, out: Store | str | None =
     return spark.read.parquet(write_table(reduce(DataFrame.unionByName, shown), out, "home_page"))
 
 
+def changed_catalogue(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The movie and tag tables after the deletions and new tags in ``movie_changes``."""
+    changes = t.movie_changes
+    added = changes.where("kind = 'tag' AND tag IS NOT NULL").select(
+        "uid", "mid", "tag", F.floor(ntz_epoch_millis(F.col("changed_at")) / 1000).cast("long").alias("timestamp"))
+    return (maintenance.delete_by_key(t.movies, changes.where("kind = 'delete'"), ["mid"]),
+            t.tags.select(TAGS.fieldNames()).unionByName(added))
+
+
+def search_index_upkeep(spark: SparkSession, root: str, out: Store | str | None = None) -> DataFrame:
+    """(field, term, mid, tf, dl): the postings of a stored search index that was brought up to date with
+    ``movie_changes``, reading only the changed movies anew."""
+    t = Tables(spark, root)
+    index = write_index_by_movie(catalog.movies_with_tags(t.movies, t.tags), out or work_folder(spark, "search_upkeep"))
+    movies, tags = changed_catalogue(t)
+    changed = t.movie_changes.where("kind IN ('tag', 'delete')").select("mid").distinct()
+    documents = catalog.movies_with_tags(*(table.join(changed, "mid", "left_semi") for table in (movies, tags)))
+    refresh_index(index, changed, documents, movies.count())
+    return read_buckets(spark, index["postings"], POSTINGS, None)
+
+
 def tag_search_documents(spark: SparkSession, root: str, out: Store | str | None = None) -> DataFrame:
     """(mid, tags, terms, tokens): each movie's tag text and the size of its part of the search index,
     after the tags and deletions in ``movie_changes``.
@@ -98,11 +120,8 @@ def tag_search_documents(spark: SparkSession, root: str, out: Store | str | None
     """
     t = Tables(spark, root)
     out = out or work_folder(spark, "tag_search")
-    changes = t.movie_changes
-    added = changes.where("kind = 'tag' AND tag IS NOT NULL").select(
-        "uid", "mid", "tag", F.floor(ntz_epoch_millis(F.col("changed_at")) / 1000).cast("long").alias("timestamp"))
-    write_table(t.tags.select(TAGS.fieldNames()).unionByName(added), out, "tags")
-    write_table(maintenance.delete_by_key(t.movies, changes.where("kind = 'delete'"), ["mid"]), out, "movies")
+    for name, table in zip(("movies", "tags"), changed_catalogue(t), strict=True):
+        write_table(table, out, name)
     movies = read_table(spark, out, "movies")
     documents = spark.read.parquet(write_table(
         catalog.movies_with_tags(movies, read_table(spark, out, "tags")), out, "search_documents"))
@@ -133,6 +152,13 @@ FROM movies m LEFT JOIN a USING (mid) LEFT JOIN t USING (mid) LEFT JOIN s USING
 WHERE m.mid IN (SELECT mid FROM rating_requests)
 """
 
+SEARCH_INDEX_UPKEEP_SQL = f"""
+WITH movies AS (SELECT * FROM main.movies WHERE mid NOT IN (SELECT mid FROM movie_changes WHERE kind = 'delete')),
+tags AS (SELECT mid, tag FROM main.tags
+         UNION ALL SELECT mid, tag FROM movie_changes WHERE kind = 'tag' AND tag IS NOT NULL)
+{BUILD_SEARCH_INDEX_SQL}
+"""
+
 TAG_DOCUMENTS_SQL = """
 WITH t AS (SELECT mid, tag FROM tags UNION ALL SELECT mid, tag FROM movie_changes WHERE kind = 'tag' AND tag IS NOT NULL)
 SELECT m.mid, d.tags FROM movies m LEFT JOIN (

@@ -29,6 +29,8 @@ SEARCH_REQUESTS = T.StructType([T.StructField("query_id", L), T.StructField("kin
 MOVIE_CHANGES = T.StructType([T.StructField("change_id", L), T.StructField("kind", S), T.StructField("mid", L),
                               T.StructField("uid", L), T.StructField("tag", S), T.StructField("changed_at", TS)])
 # A ranked list stored as one nested value per key.
+POSTINGS = T.StructType([T.StructField("field", S), T.StructField("term", S), T.StructField("mid", L),
+                         T.StructField("tf", T.IntegerType()), T.StructField("dl", T.IntegerType())])
 RECS = T.ArrayType(T.StructType([T.StructField("mid", L), T.StructField("score", D)]))
 MOVIE_RECS = T.StructType([T.StructField("mid", L), T.StructField("recs", RECS)])
 

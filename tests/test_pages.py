@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.operators import factors, ranking
+from cinerank.operators.search import FIELDS
 from cinerank.plans import lookups, maintenance, offline, pages, search, statistics
 from cinerank.schemas import MOVIE_RECS, TAGS
+from cinerank.streaming.buckets import buckets_of
 from tests.oracle import assert_same_rows
 
 
@@ -100,3 +104,31 @@ def test_search_documents_follow_tags_and_deletions(spark, name):
     assert rows.agg(F.sum("terms"), F.sum("tokens")).first() == postings.agg(F.count("*"), F.sum("tf")).first()
     untouched = lookups.movie_search_documents(spark, out)
     assert untouched.exceptAll(spark.read.parquet(f"{out}/search_documents.parquet").select(untouched.columns)).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_a_refreshed_index_equals_a_new_one(spark, name):
+    assert_same_rows(pages.search_index_upkeep(spark, data(name)), pages.SEARCH_INDEX_UPKEEP_SQL, data(name))
+
+
+def test_refreshing_an_index_leaves_other_movies_alone(spark):
+    def documents(rows: list) -> DataFrame:
+        return spark.createDataFrame([(mid, text, *[None] * 5) for mid, text in rows],
+                                     "mid long, " + ", ".join(f"{field} string" for field in FIELDS))
+
+    def files(index: dict) -> set:
+        return {str(path) for path in Path(index["postings"]).glob("bucket=*/*.parquet")}
+
+    before = [(i, f"movie number {i}") for i in range(8)]
+    index = search.write_index_by_movie(documents(before), folder())
+    old = files(index)
+    changed, after = spark.createDataFrame([(2,), (3,), (50,)], "mid long"), [(3, "new name"), (50, "late")]
+    rebuilt = search.write_index_by_movie(documents([row for row in before if row[0] not in (2, 3)] + after), folder())
+    for _ in range(2):
+        search.refresh_index(index, changed, documents(after), 8)
+        for table in ("postings", "statistics"):
+            got, expected = (sorted(map(repr, spark.read.parquet(paths[table]).collect())) for paths in (index, rebuilt))
+            assert got == expected
+    touched = {f"bucket={bucket}" for bucket in buckets_of(changed, "mid")}
+    assert {path for path in old if Path(path).parent.name not in touched} <= files(index)
+    assert not any(path in files(index) for path in old if Path(path).parent.name in touched)
