@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators.joins import split_join
 from cinerank.operators.pairs import cosine_pairs
-from cinerank.operators.ranking import SCORE_DECIMALS
+from cinerank.operators.ranking import SCORE_DECIMALS, most_similar
 from cinerank.session import materialize
 
 # Number of hash buckets of the content recommender's genre features.
@@ -121,9 +121,10 @@ def _bag_weights(bags: DataFrame, n_docs: int, tf: DataFrame) -> DataFrame:
 
 
 def hashed_similarity(tf: DataFrame, n_docs: int, num_features: int = NUM_FEATURES,
-                      threshold: float = 0.6, expand_block: int = EXPAND_BLOCK) -> DataFrame:
+                      threshold: float = 0.6, expand_block: int = EXPAND_BLOCK, top_k: int | None = None) -> DataFrame:
     """(mid, sim_mid, score): ordered pairs of different movies whose hashed TF-IDF
-    vectors have a cosine above ``threshold`` after rounding; both must be non-zero.
+    vectors have a cosine above ``threshold`` after rounding; both must be non-zero. With
+    ``top_k`` only the best of each movie are kept.
 
     Distinct bags become dense vectors of ``num_features`` doubles and go through the
     blocked NumPy product; movies with the same bag pair with each other at cosine 1.
@@ -137,16 +138,17 @@ def hashed_similarity(tf: DataFrame, n_docs: int, num_features: int = NUM_FEATUR
         lambda i: F.coalesce(F.try_element_at("_m", i), F.lit(0.0))).alias("features"))
     between = cosine_pairs(vectors, key="bid", vec="features", threshold=threshold,
                            out_key="b1", out_other="b2")
-    return _expand(between.unionByName(_same_bag_pairs(weights)), members, expand_block)
+    return most_similar(_expand(between.unionByName(_same_bag_pairs(weights)), members, expand_block), top_k)
 
 
 def exact_similarity(tf: DataFrame, n_docs: int, threshold: float = 0.6,
-                     expand_block: int = EXPAND_BLOCK) -> DataFrame:
+                     expand_block: int = EXPAND_BLOCK, top_k: int | None = None) -> DataFrame:
     """(mid, sim_mid, score) over exact-term TF-IDF vectors (one dimension per word).
 
     The vocabulary is open, so the dot products of distinct bags are a sparse self-join
     on the term: unit weights are multiplied per shared term and summed per bag pair. The
-    bags of a common word are cut into sub-blocks, whose pairs go to different tasks.
+    bags of a common word are cut into sub-blocks, whose pairs go to different tasks. With
+    ``top_k`` only the best of each movie are kept.
     """
     bags, members = token_bags(tf)
     weights = _bag_weights(bags, n_docs, tf)
@@ -160,4 +162,4 @@ def exact_similarity(tf: DataFrame, n_docs: int, threshold: float = 0.6,
             .groupBy("b1", "b2").agg(F.sum(F.col("w1") * F.col("w2")).alias("score")))
     passing = dots.where(F.round("score", SCORE_DECIMALS) > threshold)
     both = passing.unionByName(passing.select(F.col("b2").alias("b1"), F.col("b1").alias("b2"), "score"))
-    return _expand(both.unionByName(_same_bag_pairs(weights)), members, expand_block)
+    return most_similar(_expand(both.unionByName(_same_bag_pairs(weights)), members, expand_block), top_k)

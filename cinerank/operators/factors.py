@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cinerank.functions import dot
 from cinerank.operators.pairs import (bands_for_recall, cosine_pairs, grouped_cosine_pairs,
                                       hyperplane_bands, top_products, unit_vectors)
-from cinerank.operators.ranking import SCORE_DECIMALS, top_scored
+from cinerank.operators.ranking import SCORE_DECIMALS, most_similar, top_scored
 from cinerank.session import materialize
 
 # Offline training settings of the recommender: rank, alternating iterations, regularization.
@@ -96,10 +96,10 @@ def user_recs(user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_K,
     return top_products(user_factors, item_factors, k=k, min_score=min_score, exclude=exclude, rounded=rounded)
 
 
-def item_similarity(item_factors: DataFrame, threshold: float = MIN_SCORE) -> DataFrame:
+def item_similarity(item_factors: DataFrame, threshold: float = MIN_SCORE, top_k: int | None = None) -> DataFrame:
     """(mid, sim_mid, score): every ordered pair of different movies with rounded cosine
-    above ``threshold``, both directions, no cap."""
-    return cosine_pairs(item_factors, key="mid", vec="features", threshold=threshold)
+    above ``threshold``, both directions; with ``top_k`` only the best of each movie."""
+    return most_similar(cosine_pairs(item_factors, key="mid", vec="features", threshold=threshold), top_k)
 
 
 def approx_item_similarity(item_factors: DataFrame, threshold: float = MIN_SCORE, bits: int = 8,

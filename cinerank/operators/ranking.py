@@ -35,6 +35,11 @@ def top_scored(df: DataFrame, keys: list[str], k: int | None, score: str = "scor
     return top_k_per_group(df, keys, k, [rank_key(score).desc(), F.col(tie).asc()], rank_col)
 
 
+def most_similar(pairs: DataFrame, top_k: int | None) -> DataFrame:
+    """Of pairs (mid, sim_mid, score) the ``top_k`` best of each mid, or all if that is None."""
+    return pairs if top_k is None else top_scored(pairs, ["mid"], top_k, tie="sim_mid", rank_col="_rank").drop("_rank")
+
+
 def top_n(df: DataFrame, n: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Global first n rows in ``order`` with their position as ``rank``.
 

@@ -54,11 +54,12 @@ def write_lists(pairs: DataFrame, out: Store | str) -> str:
     return write_table(packed, out, "content_movie_recs")
 
 
-def run_content(spark: SparkSession, root: str, out: Store | str) -> str:
-    """The content job: per-movie similarity lists, best first, replacing the table."""
+def run_content(spark: SparkSession, root: str, out: Store | str, top_k: int | None = None) -> str:
+    """The content job: per-movie similarity lists, best first, replacing the table. With ``top_k``
+    no list grows with the catalogue."""
     movies = Tables(spark, root).movies
     tf = content.term_frequencies(content.genre_tokens(movies))
-    return write_lists(content.hashed_similarity(tf, movies.count()), out)
+    return write_lists(content.hashed_similarity(tf, movies.count(), top_k=top_k), out)
 
 
 # Reference SQL (DuckDB dialect). The hashed variants need Spark's Murmur3 and have none.

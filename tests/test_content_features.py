@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cinerank.operators.ranking import most_similar
 from cinerank.plans import content
 
 M32 = 0xFFFFFFFF
@@ -161,3 +162,10 @@ def test_similarity_with_hot_bags_split(spark, root):
         assert split.keys() == whole.keys() and len(whole) > 0
         for key, s in whole.items():
             assert split[key] == pytest.approx(s, abs=1e-12)
+
+
+def test_only_the_most_similar_movies_are_kept(spark):
+    pairs = [(1, 2, 0.9), (1, 3, 0.9), (1, 4, 0.95), (2, 1, 0.9)]
+    df = spark.createDataFrame(pairs, "mid long, sim_mid long, score double")
+    assert sorted(map(tuple, most_similar(df, 2).collect())) == [(1, 2, 0.9), (1, 4, 0.95), (2, 1, 0.9)]
+    assert most_similar(df, None).count() == 4
