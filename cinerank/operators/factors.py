@@ -2,8 +2,8 @@
 top lists and item similarity over factor tables.
 
 Factor tables are ``(id, features array<double>)``. Exhaustive scoring and all-pairs
-similarity go through the blocked products of ``pairs``. The approximate item similarity
-multiplies only vectors that share a random-hyperplane band key and scores every pair exactly.
+similarity go through the blocked products of ``pairs``; exact item similarity leaves out blocks
+whose directions lie too far apart (``angles``). The approximate item similarity multiplies only vectors that share a random-hyperplane band key and scores every pair exactly.
 User lists over large catalogues are in ``reach``.
 """
 
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions import dot
-from cinerank.operators.pairs import (bands_for_recall, cosine_pairs, grouped_cosine_pairs,
-                                      hyperplane_bands, top_products, unit_vectors)
+from cinerank.operators.angles import close_pairs
+from cinerank.operators.pairs import bands_for_recall, grouped_cosine_pairs, hyperplane_bands, top_products, unit_vectors
 from cinerank.operators.ranking import SCORE_DECIMALS, most_similar, top_scored
 from cinerank.session import materialize
 
@@ -99,7 +99,7 @@ def user_recs(user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_K,
 def item_similarity(item_factors: DataFrame, threshold: float = MIN_SCORE, top_k: int | None = None) -> DataFrame:
     """(mid, sim_mid, score): every ordered pair of different movies with rounded cosine
     above ``threshold``, both directions; with ``top_k`` only the best of each movie."""
-    return most_similar(cosine_pairs(item_factors, key="mid", vec="features", threshold=threshold), top_k)
+    return most_similar(close_pairs(item_factors, threshold=threshold), top_k)
 
 
 def approx_item_similarity(item_factors: DataFrame, threshold: float = MIN_SCORE, bits: int = 8,

@@ -79,6 +79,14 @@ def _pair_kernel(threshold: float):
     return kernel
 
 
+def multiply_blocks(left: DataFrame, right: DataFrame, keys: list[str], threshold: float) -> DataFrame:
+    """(a, b, score), both ways round, of unit vectors (``l_id``, ``l_v``) and (``r_id``, ``r_v``) whose
+    ``keys`` agree. The keys include the two blocks that meet, ``_bi`` and ``_bj``."""
+    raw = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
+           .applyInPandas(_pair_kernel(threshold), "a long, b long, score double"))
+    return raw.where(F.round("score", SCORE_DECIMALS) > threshold)
+
+
 def _block_products(blocked: DataFrame, groups: list[str], threshold: float) -> DataFrame:
     """(a, b, score) of rows ``groups, _id, _v`` that carry their block ``_blk`` and the
     number of blocks ``_nb`` of their group. Every block meets itself and each later one:
@@ -91,9 +99,7 @@ def _block_products(blocked: DataFrame, groups: list[str], threshold: float) ->
                           F.col("_id").alias("l_id"), F.col("_v").alias("l_v"))
     right = blocked.select(*own, F.explode(F.sequence(F.lit(0), "_blk")).alias("_bi"), F.col("_blk").alias("_bj"),
                            F.col("_id").alias("r_id"), F.col("_v").alias("r_v"))
-    raw = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
-           .applyInPandas(_pair_kernel(threshold), "a long, b long, score double"))
-    return raw.where(F.round("score", SCORE_DECIMALS) > threshold)
+    return multiply_blocks(left, right, keys, threshold)
 
 
 def grouped_cosine_pairs(unit: DataFrame, groups: list[str], threshold: float = 0.6,

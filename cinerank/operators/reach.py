@@ -122,24 +122,33 @@ def _stack(values) -> np.ndarray:
     return np.vstack([np.asarray(value, dtype=np.float64) for value in values])
 
 
-def movie_blocks(item_factors: DataFrame, size: int = BLOCK) -> DataFrame:
-    """One row per block of movies with similar vectors: block, mids, vectors (end to end), and the
-    middle and radius of the ball that holds them."""
-    items = item_factors.select("mid", F.col("features").cast("array<double>").alias("features"))
-    count = items.count()
+def part_vectors(vectors: DataFrame, size: int = BLOCK, parter: type = VectorTree) -> DataFrame:
+    """The rows (id, vector) with ``leaf`` and ``part``: those that share both are a block of about
+    ``size`` vectors that lie close together.
+
+    ``parter`` learns from a sample where leaves part, and then places every vector.
+    """
+    key, vec = vectors.columns
+    count = vectors.count()
     size = max(size, math.ceil(count / MAX_BLOCKS) * 2)
-    sample = items.orderBy(F.xxhash64("mid")).limit(SAMPLE).select("features").toPandas()["features"]
-    tree = VectorTree(_stack(sample) if len(sample) else np.empty((0, 1)), max(1, size * len(sample) // max(1, count)))
+    sample = vectors.orderBy(F.xxhash64(key)).limit(SAMPLE).select(vec).toPandas()[vec]
+    leaves = parter(_stack(sample) if len(sample) else np.empty((0, 1)), max(1, size * len(sample) // max(1, count)))
 
     def place(frames):
         for frame in frames:
             if len(frame):
-                yield frame.assign(leaf=tree.place(_stack(frame["features"])))
+                yield frame.assign(leaf=leaves.place(_stack(frame[vec])))
 
-    placed = items.mapInPandas(place, "mid long, features array<double>, leaf long")
-    # Equal vectors cannot be parted by a plane; such a leaf is cut by id.
+    placed = vectors.mapInPandas(place, f"{key} long, {vec} array<double>, leaf long")
+    # Equal vectors always share a leaf; one that grows too large is cut by id.
     sizes = placed.groupBy(F.col("leaf").alias("leaf")).agg(F.ceil(F.count(F.lit(1)) / (2 * size)).alias("parts"))
-    parted = placed.join(sizes, "leaf").withColumn("part", F.pmod(F.xxhash64("mid"), "parts"))
+    return placed.join(sizes, "leaf").select("leaf", F.pmod(F.xxhash64(key), "parts").alias("part"), key, vec)
+
+
+def movie_blocks(item_factors: DataFrame, size: int = BLOCK) -> DataFrame:
+    """One row per block of movies with similar vectors: block, mids, vectors (end to end), and the
+    middle and radius of the ball that holds them."""
+    parted = part_vectors(item_factors.select("mid", F.col("features").cast("array<double>").alias("features")), size)
 
     def pack(key, frame):
         own = _stack(frame["features"])
@@ -147,7 +156,7 @@ def movie_blocks(item_factors: DataFrame, size: int = BLOCK) -> DataFrame:
         return pd.DataFrame({"block": [f"{key[0]}-{key[1]}"], "mids": [frame["mid"].to_numpy()], "vectors": [own.ravel()],
                              "middle": [middle], "radius": [radius]})
 
-    return parted.select("leaf", "part", "mid", "features").groupBy("leaf", "part").applyInPandas(
+    return parted.groupBy("leaf", "part").applyInPandas(
         pack, "block string, mids array<long>, vectors array<double>, middle array<double>, radius double")
 
 
