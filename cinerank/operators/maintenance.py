@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions import epoch_seconds, java_string_hash, ntz_epoch_millis, ntz_epoch_seconds, split_java_list
-from cinerank.operators.catalog import resolve_users
+from cinerank.operators.catalog import resolve_users, users_by_name
 from cinerank.operators.stats import tags_per_movie
 
 RATING_MARKER = "MOVIE_RATING_PREFIX:"
@@ -133,6 +133,30 @@ def update_preferences(users: DataFrame, edits: DataFrame) -> DataFrame:
                     F.concat(F.coalesce("prefgenres", F.array().cast("array<string>")), "_add").alias("prefgenres")))
 
 
+def apply_account_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Users that sign-ups and preference edits touch: uid, username, first, timestamp, prefgenres, added.
+
+    ``changes`` (change_id, username, kind, genres, changed_at) apply in change_id order: 'register'
+    as in ``register_users``, 'pref' as in ``update_preferences``. An edit also reaches a user added
+    before it, but does nothing without genres or for a name that is not known yet. Users whose
+    uids collide are told apart by name.
+    """
+    added = register_users(users, changes.where(F.col("kind") == "register"))
+    owners = users_by_name(users).select("username", "uid", F.lit(None).cast("long").alias("_since")).unionByName(
+        added.select("username", "uid", F.col("change_id").alias("_since")))
+    edits = changes.where((F.col("kind") == "pref") & F.col("genres").isNotNull()).join(owners, "username").where(
+        F.col("_since").isNull() | (F.col("change_id") > F.col("_since")))
+    items = F.struct("change_id", split_java_list(F.col("genres")).alias("items"))
+    appended = edits.groupBy("uid", "username").agg(F.array_sort(F.collect_list(items)).alias("_all")).select(
+        "uid", "username", F.flatten(F.transform("_all", lambda e: e["items"])).alias("_add"))
+    columns = ["uid", "username", "first", "timestamp", "prefgenres"]
+    known = users.select(*columns, F.lit(False).alias("added")).unionByName(added.select(*columns, F.lit(True).alias("added")))
+    none = F.array().cast("array<string>")
+    return known.join(appended, ["uid", "username"], "left").where(F.col("added") | F.col("_add").isNotNull()).select(
+        "uid", "username", F.when(F.col("_add").isNull(), F.col("first")).otherwise(F.lit(False)).alias("first"), "timestamp",
+        F.concat(F.coalesce("prefgenres", none), F.coalesce("_add", none)).alias("prefgenres"), "added")
+
+
 def delete_by_key(table: DataFrame, keys: DataFrame, key_cols: list[str]) -> DataFrame:
     """Rows whose key is not listed; every match goes, nothing cascades."""
     return table.join(keys.select(*key_cols).distinct(), key_cols, "left_anti")

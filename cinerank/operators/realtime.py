@@ -10,7 +10,7 @@ whole table in batch and over each micro-batch inside ``foreachBatch`` alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions import java_trim, parse_decimal, parse_whole, split_keep_empty
@@ -59,6 +59,12 @@ def good_events(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull()).select("seq", "uid", "mid", "score", "timestamp")
 
 
+def monthly_events(log: DataFrame) -> DataFrame:
+    """(seq, uid, mid, score, timestamp, month): good events with the UTC month (yyyyMM) they were logged in."""
+    months = log.select(F.col("log_offset").alias("seq"), F.date_format("logged_at", "yyyyMM").cast("int").alias("month"))
+    return good_events(judge_events(log_payloads(log))).join(months, "seq")
+
+
 def bad_payloads(judged: DataFrame) -> DataFrame:
     """(log_offset, payload, reason) of the rejected payloads."""
     return judged.where(F.col("reason").isNotNull()).select("log_offset", "payload", "reason")
@@ -94,19 +100,67 @@ def replayed_lists(events: DataFrame, ratings: DataFrame, sim: DataFrame) -> Dat
         "uid", F.coalesce("recs", F.array().cast(RECS)).alias("recs"))
 
 
+def count_events(events: DataFrame, stretch: int = 100_000) -> DataFrame:
+    """The events with ``n``, their place among the events of their user, from 1.
+
+    They are counted within stretches of the log first, so no task gets all events of a busy user.
+    """
+    part = events.withColumn("_part", F.floor(F.col("seq") / stretch))
+    sizes = part.groupBy("uid", "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("uid").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(F.col("uid").alias("uid"), F.col("_part").alias("_part"),
+                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("uid", "_part").orderBy("seq"))
+    return part.withColumn("_at", place).join(starts, ["uid", "_part"]).select(
+        *events.columns, (F.col("_start") + F.col("_at")).alias("n"))
+
+
+def lists_after_events(events: DataFrame, ratings: DataFrame, sim: DataFrame) -> DataFrame:
+    """(seq, rank, mid, score): the real-time list that each event gives its user.
+
+    ``events`` come from ``count_events``. Every event is scored as if it were the newest, from the
+    events of its user up to it; all of them at once.
+    """
+    nearby = split_triggers(events.select("seq", "uid", F.col("mid").alias("_src")), sim, "seq", NEIGHBOUR_BLOCK)
+    first = events.groupBy(F.col("uid").alias("_uid"), F.col("mid").alias("_mid")).agg(F.min("seq").alias("_first"))
+    seen = (F.col("uid") == F.col("_uid")) & (F.col("mid") == F.col("_mid")) & (F.col("_first") <= F.col("seq"))
+    unrated = nearby.join(ratings.select("uid", "mid"), ["uid", "mid"], "left_anti").join(first, seen, "left_anti")
+    candidates = top_scored(unrated, ["seq"], CANDIDATES, score="sim").select(F.col("seq").alias("uid"), "mid", "sim")
+    # An event is in the history of the next ones of its user, itself included.
+    later = events.select("uid", "mid", "score", F.posexplode(
+        F.sequence(F.col("n"), F.col("n") + HISTORY_USED - 1)).alias("_pos", "n"))
+    history = later.join(events.select("uid", "n", "seq"), ["uid", "n"]).select(
+        F.col("seq").alias("uid"), (F.col("_pos") + 1).alias("pos"), "mid", "score")
+    return stream_scores(candidates, history, sim).withColumnRenamed("uid", "seq")
+
+
+def foreseen_events(events: DataFrame, ratings: DataFrame, sim: DataFrame) -> DataFrame:
+    """(seq, uid, mid, list_size, position): where the movie of each event stood in the list that its
+    user had just before; ``events`` as in ``lists_after_events``."""
+    after = events.select("uid", (F.col("n") + 1).alias("n"), F.col("seq").alias("_seq"))
+    pairs = events.join(after, ["uid", "n"]).select(F.col("seq").alias("_next"), F.col("mid").alias("_asked"), "_seq")
+    lists = lists_after_events(events, ratings, sim)
+    found = lists.join(pairs, lists["seq"] == pairs["_seq"]).groupBy("_next").agg(
+        F.count(F.lit(1)).cast("int").alias("list_size"), F.min(F.when(F.col("mid") == F.col("_asked"), F.col("rank"))).alias("position"))
+    return events.join(found, events["seq"] == found["_next"], "left").select(
+        "seq", "uid", "mid", F.coalesce("list_size", F.lit(0)).alias("list_size"), "position")
+
+
+def split_triggers(triggers: DataFrame, sim: DataFrame, key: str, block_size: int) -> DataFrame:
+    """Triggers (``key``, ..., _src) with each neighbour (mid, sim) of their movie.
+
+    Many triggers can share one movie, so the join cuts a hot movie's triggers and neighbours into
+    sub-blocks (``split_join``) instead of emitting all of their pairs from one task."""
+    nbrs = sim.select(F.col("mid").alias("_src"), F.col("sim_mid").alias("mid"), F.col("score").alias("sim"))
+    return split_join(triggers, nbrs, "_src", key, "mid", triggers.groupBy("_src").agg(F.count(F.lit(1)).alias("_n")),
+                      nbrs.groupBy("_src").agg(F.count(F.lit(1)).alias("_n")), block_size)
+
+
 def stream_candidates(triggers: DataFrame, sim: DataFrame, rated: DataFrame, k: int = CANDIDATES,
                       block_size: int = NEIGHBOUR_BLOCK) -> DataFrame:
     """(uid, mid, sim): the k most similar neighbours of each trigger's movie that the
-    user has not rated (removed *before* the top k), ties to the smaller mid.
-
-    Many users can share one trigger movie, so the trigger-neighbour join cuts a hot
-    movie's users and neighbours into sub-blocks (``split_join``) instead of emitting
-    all of their pairs from one task."""
-    trig = triggers.select("uid", F.col("mid").alias("_src"))
-    nbrs = sim.select(F.col("mid").alias("_src"), F.col("sim_mid").alias("mid"), F.col("score").alias("sim"))
-    neighbours = split_join(trig, nbrs, "_src", "uid", "mid",
-                            trig.groupBy("_src").agg(F.count(F.lit(1)).alias("_n")),
-                            nbrs.groupBy("_src").agg(F.count(F.lit(1)).alias("_n")), block_size)
+    user has not rated (removed *before* the top k), ties to the smaller mid."""
+    neighbours = split_triggers(triggers.select("uid", F.col("mid").alias("_src")), sim, "uid", block_size)
     unrated = neighbours.join(rated.select("uid", "mid").distinct(), ["uid", "mid"], "left_anti")
     ranked = top_scored(unrated, ["uid"], k, score="sim")
     return ranked.select("uid", "mid", "sim")

@@ -177,6 +177,16 @@ def preference_update(spark: SparkSession, root: str, out: Store | str | None =
     return spark.read.parquet(run_preferences(t.users, edits, out or work_folder(spark, "preferences"))["edited"])
 
 
+def run_account_changes(users: DataFrame, changes: DataFrame, out: Store | str) -> dict[str, str]:
+    """Takes in sign-ups and preference edits in their order: writes the users they touch, and the
+    whole user table with these as they now stand."""
+    touched = write_table(maintenance.apply_account_changes(users, changes), out, "touched_users")
+    now = users.sparkSession.read.parquet(touched)
+    others = users.join(now, ["uid", "username"], "left_anti")
+    table = others.select(USERS.fieldNames()).unionByName(now.select(USERS.fieldNames()))
+    return {"touched": touched, "users": write_table(table, out, "users")}
+
+
 def run_tag_append(movies: DataFrame, stored: DataFrame, new_tags: DataFrame, order: list[str],
                    out: Store | str) -> dict[str, str]:
     """Writes the tag table with the new rows added, and the search documents with the tag text that

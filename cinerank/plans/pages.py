@@ -11,10 +11,10 @@ from cinerank.functions.time import ntz_epoch_millis
 from cinerank.operators import catalog, genres, maintenance, search, stats
 from cinerank.operators.ranking import best_entries
 from cinerank.plans.inputs import Tables
-from cinerank.plans.maintenance import run_web_ratings
+from cinerank.plans.maintenance import USER_REGISTRATION_SQL, run_account_changes, run_web_ratings
 from cinerank.plans.search import BUILD_SEARCH_INDEX_SQL, refresh_index, run_search_index, write_index, write_index_by_movie
-from cinerank.plans.statistics import genre_lists
-from cinerank.schemas import POSTINGS, TAGS
+from cinerank.plans.statistics import STATISTICS_REFRESH_SQL, genre_lists
+from cinerank.schemas import POSTINGS, RECS, TAGS
 from cinerank.session import work_folder
 from cinerank.sources.tables import Store, read_table, write_table
 from cinerank.streaming.buckets import read_buckets
@@ -66,6 +66,22 @@ def search_page(spark: SparkSession, root: str, index: dict[str, str] | None = N
         "query_id", "rank", "kind", "mid", "score", "name", "genres", "avg_score")
 
 
+def first_login_lists(spark: SparkSession, root: str, out: Store | str | None = None) -> DataFrame:
+    """(uid, username, first, prefgenres, genre, recs): every user whom a sign-up or a choice of genres
+    touches, with the best movies of a preferred genre to start from.
+
+    Writes the updated user table. Without a list for that genre, recs is empty and genre NULL.
+    """
+    t = Tables(spark, root)
+    paths = run_account_changes(t.users, t.account_changes, out or work_folder(spark, "first_login"))
+    users = spark.read.parquet(paths["touched"]).withColumn("_genre", genres.preferred_genre())
+    # One row per genre of a fixed list.
+    lists = F.broadcast(genre_lists(t.movies, t.ratings))
+    return users.join(lists, users["_genre"] == lists["genres"], "left").select(
+        "uid", "username", "first", "prefgenres", F.col("genres").alias("genre"),
+        F.coalesce("recs", F.array().cast(RECS)).alias("recs"))
+
+
 def home_page_refresh(spark: SparkSession, root: str, out: Store | str | None = None) -> DataFrame:
     """(section, rank, mid, name, avg_score): all public lists, after the ratings given on the site.
 
@@ -165,3 +181,21 @@ SELECT m.mid, d.tags FROM movies m LEFT JOIN (
     SELECT mid, string_agg(tag, '|' ORDER BY tag) AS tags FROM (SELECT DISTINCT mid, tag FROM t) GROUP BY mid) d USING (mid)
 WHERE m.mid NOT IN (SELECT mid FROM movie_changes WHERE kind = 'delete')
 """
+
+FIRST_LOGIN_LISTS_SQL = f"""
+WITH n AS ({USER_REGISTRATION_SQL}),
+o AS (SELECT uid, username, first, prefgenres, -1 AS since FROM users
+      UNION ALL SELECT uid, username, first, prefgenres, change_id FROM n),
+p AS (SELECT username, min(uid) AS uid, min(since) AS since FROM o GROUP BY username),
+e AS (SELECT p.uid, p.username, c.change_id, CASE WHEN regexp_full_match(c.genres, ',+') THEN []::VARCHAR[]
+             ELSE string_split(regexp_replace(c.genres, ',+$', ''), ',') END AS items
+      FROM account_changes c JOIN p USING (username) WHERE c.kind = 'pref' AND c.genres IS NOT NULL AND c.change_id > p.since),
+a AS (SELECT uid, username, flatten(list(items ORDER BY change_id)) AS added FROM e GROUP BY uid, username),
+u AS (SELECT o.uid, o.username, o.first AND a.added IS NULL AS first,
+             list_concat(coalesce(o.prefgenres, []::VARCHAR[]), coalesce(a.added, []::VARCHAR[])) AS prefgenres
+      FROM o LEFT JOIN a USING (uid, username) WHERE o.since >= 0 OR a.added IS NOT NULL),
+g AS (SELECT *, CASE WHEN len(prefgenres) > 0 THEN
+             split_part(prefgenres[((uid % len(prefgenres)) + len(prefgenres)) % len(prefgenres) + 1], ' ', 1) END AS key FROM u)
+SELECT g.uid, g.username, g.first, g.prefgenres, l.genres AS genre, coalesce(l.recs, []) AS recs
+FROM g LEFT JOIN ({STATISTICS_REFRESH_SQL}) l ON l.genres = g.key
+"""

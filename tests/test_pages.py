@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 from pathlib import Path
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from cinerank.operators import factors, ranking
 from cinerank.operators.search import FIELDS
 from cinerank.plans import lookups, maintenance, offline, pages, search, statistics
-from cinerank.schemas import MOVIE_RECS, TAGS
+from cinerank.schemas import ACCOUNT_CHANGES, MOVIE_RECS, TAGS, USERS
 from cinerank.streaming.buckets import buckets_of
 from tests.oracle import assert_same_rows
 
@@ -55,6 +56,30 @@ def test_registration_and_preferences_keep_all_users(spark):
         assert (row.first, row.prefgenres, row.timestamp) == (expected.first, expected.prefgenres, old[uid].timestamp)
 
 
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_first_lists_after_signups_and_choices(spark, name):
+    out = folder()
+    assert_same_rows(pages.first_login_lists(spark, data(name), out), pages.FIRST_LOGIN_LISTS_SQL, data(name))
+    before, stored = spark.read.parquet(f"{data(name)}/users.parquet"), spark.read.parquet(f"{out}/users.parquet")
+    accepted = maintenance.user_registration(spark, data(name)).count()
+    assert stored.count() == stored.select("uid", "username").distinct().count() == before.count() + accepted
+
+
+def test_account_changes_apply_in_order(spark):
+    """Made-up names; "Aa" and "BB" have the same hash, so the same uid."""
+    when = datetime.datetime(2024, 5, 1)
+    users = spark.createDataFrame([(1, "ann", True, 5, None), (2, "bob", True, 6, ["War"])], USERS)
+    changes = [(1, "Aa", "pref", "Crime"), (2, "Aa", "register", None), (3, "BB", "register", None), (4, "Aa", "pref", "War,,Tv,"),
+               (5, "Aa", "register", None), (6, "ann", "pref", None), (7, "bob", "pref", ","), (8, "ann", "close", "War"),
+               (9, "aa", "pref", "War")]
+    table = spark.createDataFrame([(*change, when) for change in changes], ACCOUNT_CHANGES)
+    paths = maintenance.run_account_changes(users, table, folder())
+    touched = {row.username: (row.uid, row.first, row.prefgenres) for row in spark.read.parquet(paths["touched"]).collect()}
+    assert touched == {"Aa": (2112, False, ["War", "", "Tv"]), "BB": (2112, True, []), "bob": (2, False, ["War"])}
+    stored = {row.username: (row.uid, row.first, row.prefgenres) for row in spark.read.parquet(paths["users"]).collect()}
+    assert stored == {**touched, "ann": (1, True, None)}
+
+
 def test_new_tags_enter_the_tag_table_and_the_documents(spark):
     movies = spark.createDataFrame([(1, "a"), (2, "b")], "mid long, name string")
     stored, new = (spark.createDataFrame(rows, TAGS) for rows in ([(1, 1, "war", 5)], [(2, 1, "old", 7), (2, 9, "x", 8)]))
@@ -75,6 +100,14 @@ def test_a_saved_model_scores_in_another_session(spark):
         assert row.prediction == pytest.approx(np.dot(returned["user", row.uid], returned["item", row.mid]))
 
 
+def test_a_stored_combined_index_answers_without_the_documents(spark):
+    root = data("sf0.001")
+    index = search.run_combined_index(spark, root, folder())
+    answers = search.more_like_this(spark, root, index)
+    assert "descri" not in answers._jdf.queryExecution().executedPlan().toString()
+    assert sorted(answers.collect()) == sorted(search.more_like_this(spark, root).collect())
+
+
 def test_search_page_gives_the_results_of_both_searches(spark):
     root = data("sf0.001")
     index = search.run_search_index(spark, root, folder())
