@@ -29,6 +29,29 @@ def average_scores(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("mid").agg(F.avg("score").alias("avg"))
 
 
+def rating_tallies(ratings: DataFrame) -> DataFrame:
+    """(mid, yearmonth, count, total): rating rows and the sum of their scores per movie and month."""
+    month = yearmonth(epoch_seconds(F.col("timestamp"))).alias("yearmonth")
+    return ratings.groupBy("mid", month).agg(F.count(F.lit(1)).alias("count"), F.sum("score").alias("total"))
+
+
+def corrected_tallies(tallies: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Tallies once the rating rows ``before`` have given way to ``after``; no other rating is read."""
+    gone = rating_tallies(before).select("mid", "yearmonth", (-F.col("count")).alias("count"), (-F.col("total")).alias("total"))
+    return tallies.unionByName(gone).unionByName(rating_tallies(after)).groupBy("mid", "yearmonth").agg(
+        F.sum("count").alias("count"), F.sum("total").alias("total")).where(F.col("count") > 0)
+
+
+def counts_of_tallies(tallies: DataFrame) -> DataFrame:
+    """``rating_counts`` from tallies."""
+    return tallies.groupBy("mid").agg(F.sum("count").alias("count"))
+
+
+def averages_of_tallies(tallies: DataFrame) -> DataFrame:
+    """``average_scores`` from tallies."""
+    return tallies.groupBy("mid").agg((F.sum("total") / F.sum("count")).alias("avg"))
+
+
 def tags_per_movie(tags: DataFrame) -> DataFrame:
     """Distinct tag strings per movie (exact comparison), sorted by code point, joined by '|'."""
     distinct = tags.select("mid", "tag").distinct()

@@ -15,7 +15,7 @@ from cinerank.plans.maintenance import USER_REGISTRATION_SQL, run_account_change
 from cinerank.plans.search import BUILD_SEARCH_INDEX_SQL, refresh_index, run_search_index, write_index, write_index_by_movie
 from cinerank.plans.statistics import STATISTICS_REFRESH_SQL, genre_lists
 from cinerank.schemas import POSTINGS, RECS, TAGS
-from cinerank.session import work_folder
+from cinerank.session import materialize, work_folder
 from cinerank.sources.tables import Store, read_table, write_table
 from cinerank.streaming.buckets import read_buckets
 
@@ -82,18 +82,27 @@ def first_login_lists(spark: SparkSession, root: str, out: Store | str | None =
         F.coalesce("recs", F.array().cast(RECS)).alias("recs"))
 
 
-def home_page_refresh(spark: SparkSession, root: str, out: Store | str | None = None) -> DataFrame:
+def home_page_refresh(spark: SparkSession, root: str, out: Store | str | None = None,
+                      tallies: str | None = None) -> DataFrame:
     """(section, rank, mid, name, avg_score): all public lists, after the ratings given on the site.
 
     Writes the updated rating table, its statistics and the lists, replacing the old ones.
+    ``tallies`` is the path of the ``rating_tallies`` that an earlier refresh stored for the rating
+    table below ``root``; they are then corrected by the changed ratings instead of counted anew.
     """
     t = Tables(spark, root)
     out = out or work_folder(spark, "home_page")
-    run_web_ratings(t.ratings, maintenance.web_rating_changes(t.rating_requests, t.users), out)
+    changes = maintenance.web_rating_changes(t.rating_requests, t.users)
+    run_web_ratings(t.ratings, changes, out)
     ratings = read_table(spark, out, "ratings")
-    for name, table in (("rate_more_movies", stats.rating_counts(ratings)),
-                        ("rate_more_recently_movies", stats.monthly_rating_counts(ratings)),
-                        ("average_movies", stats.average_scores(ratings)),
+    old = t.ratings.join(changes.select("uid", "mid"), ["uid", "mid"], "left_semi")
+    known = spark.read.parquet(tallies) if tallies else stats.rating_tallies(t.ratings)
+    # Written aside first, as the new tallies may replace the ones they are made from.
+    counted = materialize(stats.corrected_tallies(known, old, maintenance.upsert_ratings(old, changes)), "new_tallies")
+    for name, table in (("rating_tallies", counted),
+                        ("rate_more_movies", stats.counts_of_tallies(counted)),
+                        ("rate_more_recently_movies", counted.select("yearmonth", "mid", "count")),
+                        ("average_movies", stats.averages_of_tallies(counted)),
                         ("genres_top_movies", genre_lists(t.movies, ratings))):
         write_table(table, out, name)
     best = genres.genre_top_movies(t.movies, ratings).withColumnRenamed("genre", "section")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.operators import factors, ranking
+from cinerank.operators import factors, ranking, stats
 from cinerank.operators.search import FIELDS
 from cinerank.plans import lookups, maintenance, offline, pages, search, statistics
 from cinerank.schemas import ACCOUNT_CHANGES, MOVIE_RECS, TAGS, USERS
@@ -128,6 +128,33 @@ def test_home_page_lists_follow_the_updated_ratings(spark):
     assert all(row[4] == pytest.approx(means.get(row[2], 0)) for row in first)
 
 
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_corrected_statistics_equal_a_recomputation(spark, name):
+    root, out = data(name), folder()
+    before = f"{folder()}/tallies"
+    stats.rating_tallies(spark.read.parquet(f"{root}/ratings.parquet")).write.parquet(before)
+    pages.home_page_refresh(spark, root, out, before)
+    ratings = spark.read.parquet(f"{out}/ratings.parquet")
+
+    def stored(table: str, *keys: str) -> dict:
+        return {tuple(row[key] for key in keys): row[-1] for row in spark.read.parquet(f"{out}/{table}.parquet").collect()}
+
+    assert stored("rate_more_movies", "mid") == {(row.mid,): row[1] for row in stats.rating_counts(ratings).collect()}
+    assert stored("rate_more_recently_movies", "yearmonth", "mid") == {
+        (row.yearmonth, row.mid): row[2] for row in stats.monthly_rating_counts(ratings).collect()}
+    assert stored("average_movies", "mid") == pytest.approx({(row.mid,): row.avg for row in stats.average_scores(ratings).collect()})
+
+    # The same requests once more, over the refreshed ratings.
+    tables = folder()
+    for table in ("movies", "users", "rating_requests"):
+        os.symlink(f"{root}/{table}.parquet", f"{tables}/{table}.parquet")
+    os.symlink(f"{out}/ratings.parquet", f"{tables}/ratings.parquet")
+    again = folder()
+    pages.home_page_refresh(spark, tables, again, f"{out}/rating_tallies.parquet")
+    old, new = (spark.read.parquet(f"{path}/rating_tallies.parquet") for path in (out, again))
+    assert sorted(old.collect()) == sorted(new.collect())
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_search_documents_follow_tags_and_deletions(spark, name):
     out = folder()
