@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm import exact_dedup, quality_rules, secret_scan, sequence_packing, similar_texts
-from cinerank.session import materialize
+from cinerank.session import materialize, temporary_tables
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +47,14 @@ STAGES = [("quality rules", quality), ("exact dedup", exact_copies), ("n-gram Ja
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the ``documents`` table of a folder."""
+    """Applies all stages to the ``documents`` table of a folder.
+
+    What a stage wrote is deleted at the end; only the last result stays.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "_"))
-    return docs
+    with temporary_tables(spark):
+        for name, stage in STAGES[:-1]:
+            with temporary_tables(spark):
+                docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "_"), outlive=True)
+        name, stage = STAGES[-1]
+        return materialize(stage(spark, docs, sf_dir), name.replace(" ", "_"), outlive=True)
