@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 
 import numpy as np
 import pytest
@@ -169,3 +170,23 @@ def test_als_ranking_quality_laws(spark, sf0001):
     assert 0.0 <= row["precision_at_k"] <= 1.0 and 0.0 <= row["recall_at_k"] <= 1.0
     assert 0 <= row["hits"] <= 20 * row["users"]
     assert math.isclose(row["precision_at_k"], row["hits"] / (20 * row["users"]))
+
+
+def _shuffles_kept(spark) -> set[str]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    names = [files.apply(i).getName() for i in range(files.size())]
+    return {name.split("_")[1] for name in names if name.startswith("shuffle_")}
+
+
+def test_further_iterations_do_not_leave_all_shuffles_on_disk(spark):
+    ratings = spark.range(400).selectExpr("id % 40 AS uid", "id * 7 % 31 AS mid", "CAST(id % 5 AS double) AS score")
+    numbered = factors.number_ratings(ratings)
+
+    def kept(iterations: int) -> int:
+        before = _shuffles_kept(spark)
+        factors.train_als(numbered, rank=2, iterations=iterations)
+        time.sleep(2)  # Spark deletes shuffles in the background
+        return len(_shuffles_kept(spark) - before)
+
+    # Without checkpoints, each further iteration leaves two or three.
+    assert kept(8) - kept(2) < 6
