@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from cinerank.operators import top_lists
+from cinerank.operators import factors, ranking, top_lists
 from cinerank.operators.pairs import top_products
 
 
@@ -43,3 +43,14 @@ def test_only_users_within_reach_of_a_block_are_scored():
     assert lists.lists().to_pylist() == [{"uid": 0, "mids": [5], "scores": [0.9]}]
     lists.meet(np.array([7]), np.array([[0.7, 0.0]]), np.array([0.7, 0.0]), 0.0)
     assert lists.waiting == 0
+
+
+def test_whole_lists_are_packed_without_another_shuffle(spark):
+    users = spark.createDataFrame([(u, [float(u), 1.0]) for u in range(5)], "uid long, features array<double>")
+    items = spark.createDataFrame([(m, [1.0, m / 4]) for m in range(9)], "mid long, features array<double>")
+    packed = ranking.pack_recs(factors.user_recs(users, items, k=3, listed=True), "uid")
+    assert packed.schema["recs"].dataType.simpleString() == "array<struct<mid:bigint,score:double>>"
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    rows = ranking.pack_recs(factors.user_recs(users, items, k=3), "uid")
+    assert sorted(packed.collect()) == sorted(rows.collect())
