@@ -125,3 +125,9 @@ def test_web_ratings_reach_table_history_and_lists(spark, name):
         whole = {row.uid: row.recs for row in web_rating_cycle(spark, root).collect()}
         assert {uid: [entry.mid for entry in recs] for uid, recs in whole.items()} == {
             uid: [entry.mid for entry in recs] for uid, recs in lists.items()}
+
+
+def test_a_payload_is_cut_into_fields_once(spark):
+    log = spark.range(1).selectExpr("id AS log_offset", "string(id) AS value")
+    events = realtime.good_events(realtime.judge_events(realtime.log_payloads(log)))
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("transform(split(") == 1
