@@ -131,3 +131,17 @@ def test_a_payload_is_cut_into_fields_once(spark):
     log = spark.range(1).selectExpr("id AS log_offset", "string(id) AS value")
     events = realtime.good_events(realtime.judge_events(realtime.log_payloads(log)))
     assert events._jdf.queryExecution().optimizedPlan().toString().count("transform(split(") == 1
+
+
+def test_rows_are_worked_out_once_to_write_buckets(spark):
+    folder = tempfile.mkdtemp(prefix="buckets-", dir="/tmp")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    write_buckets(spark.range(1000).toDF("uid").mapInPandas(count, "uid long"), "uid", folder)
+    assert seen.value == 1000
+    assert read_buckets(spark, folder, spark.range(1).toDF("uid").schema, None).count() == 1000
